@@ -33,8 +33,9 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.workspace import checkpoint_root
@@ -83,6 +84,23 @@ def _first_valid(valid: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(first < n, first, -1)
 
 
+PART_COL = "_range_part"
+
+
+def _partition_of(batch: pa.RecordBatch, known):
+    """The range partition a batch belongs to; one task must see only one."""
+    parts = batch.column(PART_COL)
+    part = parts[0].as_py()
+    if known is not None and part != known or parts.null_count or len(set(parts.unique().to_pylist())) != 1:
+        raise RuntimeError("a task received rows of more than one range partition")
+    return part
+
+
+def _chain(first: list, rest):
+    yield from first
+    yield from rest
+
+
 def _columns(batch: pa.RecordBatch, group_col: str, value_col: str | None):
     groups = batch.column(group_col).to_numpy(zero_copy_only=False)
     if value_col is None:
@@ -96,12 +114,13 @@ def _edge_pass(group_col: str, value_col: str | None):
     """Per partition: row count, and group, row count and first non-NULL value
     of its first and of its last run of equal group keys."""
     def run(batches):
-        part = TaskContext.get().partitionId()
+        part = None
         rows = 0
         first = cur = None  # [group, count, first value]; first aliases cur while open
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            part = _partition_of(batch, part)
             groups, values, valid = _columns(batch, group_col, value_col)
             starts, ends = _runs(groups)
             firsts = _first_valid(valid, starts)
@@ -156,7 +175,14 @@ def _spanning_groups(edges: list) -> tuple[dict, dict, dict]:
 
 def _rank_pass(group_col, value_col, rank_col, size_col, first_col, spanning, carry, expected):
     def run(batches):
-        part = TaskContext.get().partitionId()
+        batches = iter(batches)
+        pending = []
+        part = None
+        for batch in batches:
+            pending.append(batch)
+            if batch.num_rows:
+                part = _partition_of(batch, None)
+                break
         base_first = carry.get(part, 0)
         state = {"first_run": True, "first_group": None, "rows": 0}
         open_run = None  # dict(slices, group, count, value, base)
@@ -185,9 +211,10 @@ def _rank_pass(group_col, value_col, rank_col, size_col, first_col, spanning, ca
             out.update(rows=[], ranks=[], sizes=[], values=[], n=0)
             return table.to_batches()
 
-        for batch in batches:
+        for batch in _chain(pending, batches):
             if batch.num_rows == 0:
                 continue
+            _partition_of(batch, part)
             groups, values, valid = _columns(batch, group_col, value_col)
             starts, ends = _runs(groups)
             firsts = _first_valid(valid, starts)
@@ -238,6 +265,8 @@ def _rank_pass(group_col, value_col, rank_col, size_col, first_col, spanning, ca
             emit_run(**open_run)
         if out["n"]:
             yield from flush()
+        if part is None:
+            return
         edge = expected.get(part)
         wanted = (edge["rows"], edge["first_group"]) if edge else (0, None)
         observed = (state["rows"], state["first_group"])
@@ -263,14 +292,15 @@ def rank_within_groups(df: DataFrame, group_col: str, order: list[Column], *,
     # Range bounds are sampled per job, so the sorted partitions are stored once
     # (a reliable checkpoint, which also cuts lineage) and both passes read them.
     checkpoint_root(spark)
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+               .withColumn(PART_COL, F.spark_partition_id()).checkpoint(eager=True))
 
-    edge_cols = [group_col] + ([first_value_col] if first_value_col else [])
+    edge_cols = [PART_COL, group_col] + ([first_value_col] if first_value_col else [])
     edges = [r.asDict() for r in ordered.select(*edge_cols)
              .mapInArrow(_edge_pass(group_col, first_value_col), _EDGE_SCHEMA).collect()]
     spanning, carry, by_part = _spanning_groups(edges)
 
-    fields = list(df.schema.fields) + [T.StructField(rank_col, T.IntegerType()),
+    fields = list(ordered.schema.fields) + [T.StructField(rank_col, T.IntegerType()),
                                        T.StructField(size_col, T.LongType())]
     if first_value_col:
         fields.append(T.StructField(first_value_name or f"first_{first_value_col}", T.StringType()))
@@ -279,4 +309,4 @@ def rank_within_groups(df: DataFrame, group_col: str, order: list[Column], *,
                    (first_value_name or f"first_{first_value_col}") if first_value_col else None,
                    spanning, carry, by_part),
         T.StructType(fields),
-    )
+    ).drop(PART_COL)
