@@ -1,5 +1,7 @@
 """Supplier name forms: display name, normalized name and match key."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,21 +24,18 @@ def normalized_name(name: Column, suffixes=None, rewrites=None) -> Column:
 
     Anything but A-Z, 0-9 and space becomes a space (so accented letters split
     a word); rewrites map whole words; suffix words are dropped at any
-    position; an empty result is NULL.
+    position; an empty result is NULL. Word-boundary regular expressions keep
+    this inside generated code (no array functions per row).
     """
     suffixes = LEGAL_SUFFIX_WORDS if suffixes is None else list(suffixes)
     rewrites = WORD_REWRITES if rewrites is None else dict(rewrites)
-    words = F.split(F.regexp_replace(F.upper(name), "[^A-Z0-9 ]", " "), " ")
-    drop = F.array(*[F.lit(w) for w in suffixes]) if suffixes else F.array().cast("array<string>")
-    kept = F.filter(words, lambda w: (w != F.lit("")) & ~F.array_contains(drop, w))
-    if rewrites:
-        def rewrite(w):
-            expr = None
-            for src, dst in rewrites.items():
-                expr = F.when(w == F.lit(src), F.lit(dst)) if expr is None else expr.when(w == F.lit(src), F.lit(dst))
-            return expr.otherwise(w)
-        kept = F.transform(kept, rewrite)
-    return F.nullif(F.array_join(kept, " "), F.lit(""))
+    text = F.regexp_replace(F.upper(name), "[^A-Z0-9 ]", " ")
+    for src, dst in rewrites.items():
+        text = F.regexp_replace(text, rf"\b{re.escape(src)}\b", dst)
+    if suffixes:
+        words = "|".join(re.escape(w) for w in suffixes)
+        text = F.regexp_replace(text, rf"\b(?:{words})\b", " ")
+    return F.nullif(F.trim(F.regexp_replace(text, " +", " ")), F.lit(""))
 
 
 def match_key(normalized: Column) -> Column:

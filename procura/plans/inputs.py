@@ -54,12 +54,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the session has cores.
+
+    A feed stored as one large file with a single row group is read by one
+    task; everything downstream of the scan (all of standardization) would
+    then run on one core. Large inputs split into many scan partitions and
+    are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_inputs(spark: SparkSession, data_dir: str, feed_sources: DataFrame | None = None) -> Inputs:
     """Read feed_sources, category_aliases, quality_rules and every configured
     feed table (``<name>.parquet``) from a folder."""
     sources = feed_sources if feed_sources is not None else spark.read.parquet(table_path(data_dir, "feed_sources"))
     specs = feed_specs(sources)
-    feeds = {s.source_name: spark.read.parquet(table_path(data_dir, s.source_name)) for s in specs}
+    feeds = {s.source_name: spread(spark.read.parquet(table_path(data_dir, s.source_name))) for s in specs}
     aliases = spark.read.parquet(table_path(data_dir, "category_aliases"))
     rules = spark.read.parquet(table_path(data_dir, "quality_rules"))
     return Inputs(spark, feeds, specs, aliases, rules)
