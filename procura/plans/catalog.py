@@ -331,3 +331,52 @@ def export_layer_extracts(spark, data_dir):
     pipeline = _pipeline(spark, data_dir, "refresh")
     pipeline.run()
     return export_extracts(pipeline, scratch_path(spark, "extracts"))
+
+
+# --- incremental -------------------------------------------------------------
+
+def upsert_order_current_state(spark, data_dir):
+    from .incremental import upsert_current_state
+    orders = _inputs(spark, data_dir).feeds["purchase_orders"]
+    return upsert_current_state(spark, orders, scratch_path(spark, "orders-current"), batches_per_job=6)
+
+
+def append_batch_history(spark, data_dir):
+    from .incremental import append_history, batch_record_counts
+    return batch_record_counts(append_history(_inputs(spark, data_dir), scratch_path(spark, "history")))
+
+
+def upsert_supplier_master(spark, data_dir):
+    from .incremental import upsert_master
+    master = upsert_master(_inputs(spark, data_dir), scratch_path(spark, "master-upsert"), BATCH_ID,
+                           batches_per_job=6)
+    return master.select("master_supplier_id", "supplier_name", "category_standardized", "state_clean",
+                         "source_system", "source_record_count", "source_system_count", "duplicate_record_count",
+                         "avg_completeness_score", "activity_count", "last_activity_date")
+
+
+# --- streaming ---------------------------------------------------------------
+
+def stream_order_arrivals(spark, data_dir):
+    from ..streaming.feeds import stream_order_totals
+    inp = _inputs(spark, data_dir)
+    spec = inp.spec("purchase_orders")
+    schema_ = inp.feeds["purchase_orders"].schema
+    return stream_order_totals(spark, data_dir, "purchase_orders.parquet", schema_, spec, inp.category_aliases,
+                               [spec.source_name], scratch_path(spark, "order-stream"), BATCH_ID)
+
+
+def stream_activity_latest(spark, data_dir):
+    from ..streaming.feeds import stream_latest_activity
+    inp = _inputs(spark, data_dir)
+    spec = inp.spec("activity_extract")
+    schema_ = inp.feeds["activity_extract"].schema
+    return stream_latest_activity(spark, data_dir, "activity_extract.parquet", schema_, spec, inp.category_aliases,
+                                  scratch_path(spark, "activity-stream"), BATCH_ID)
+
+
+# --- transitive resolution ---------------------------------------------------
+
+def supplier_contact_components(spark, data_dir):
+    from ..operators.components import contact_components
+    return contact_components(_records(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.conform import canonical_union
-from ..operators.standardize import standardize, transaction_sources
+from ..operators.standardize import alias_dictionary, standardize, transaction_sources
 from ..sources.bronze import add_lineage
 from ..sources.feeds import FeedSpec, feed_specs
 
@@ -20,7 +20,7 @@ class Inputs:
     spark: SparkSession
     feeds: dict            # feed name -> DataFrame of raw columns, src_file, landed_at
     specs: list            # FeedSpec, priority order
-    category_aliases: DataFrame | None
+    category_aliases: DataFrame | dict | None  # a dict once resolved by alias_dictionary
     quality_rules: DataFrame | None
 
     def spec(self, name: str) -> FeedSpec:
@@ -37,15 +37,17 @@ class Inputs:
         return Inputs(self.spark, {k: v.where(predicate) for k, v in self.feeds.items()},
                       self.specs, self.category_aliases, self.quality_rules)
 
-    def bronze(self, batch_id: str) -> dict:
+    def bronze(self, batch_id) -> dict:
         return {s.source_name: add_lineage(self.feeds[s.source_name], s, batch_id)
                 for s in self.specs if s.source_name in self.feeds}
 
-    def canonical(self, batch_id: str | None = None, keep_batch: bool = False) -> DataFrame:
+    def canonical(self, batch_id=None, keep_batch: bool = False) -> DataFrame:
         return canonical_union(self.bronze(batch_id), self.specs, keep_batch=keep_batch)
 
-    def silver(self, batch_id: str | None = None) -> DataFrame:
-        """The standardized silver records of every feed (not stored)."""
+    def silver(self, batch_id=None) -> DataFrame:
+        """The standardized silver records of every feed (not stored).
+
+        ``batch_id`` is a string or a Column computed per row."""
         return standardize(self.canonical(batch_id, keep_batch=True), self.category_aliases,
                            transaction_sources(self.specs))
 
@@ -74,7 +76,7 @@ def load_inputs(spark: SparkSession, data_dir: str, feed_sources: DataFrame | No
     sources = feed_sources if feed_sources is not None else spark.read.parquet(table_path(data_dir, "feed_sources"))
     specs = feed_specs(sources)
     feeds = {s.source_name: spread(spark.read.parquet(table_path(data_dir, s.source_name))) for s in specs}
-    aliases = spark.read.parquet(table_path(data_dir, "category_aliases"))
+    aliases = alias_dictionary(spark.read.parquet(table_path(data_dir, "category_aliases")))
     rules = spark.read.parquet(table_path(data_dir, "quality_rules"))
     return Inputs(spark, feeds, specs, aliases, rules)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .feeds import FeedSpec
@@ -17,15 +17,19 @@ def new_batch_id(now: datetime | None = None) -> str:
     return f"{now.strftime('%Y%m%dT%H%M%SZ')}-{secrets.token_hex(4)}"
 
 
-def add_lineage(feed: DataFrame, spec: FeedSpec, batch_id: str) -> DataFrame:
+def add_lineage(feed: DataFrame, spec: FeedSpec, batch_id) -> DataFrame:
     """All raw columns unchanged, plus source_system, ingestion_timestamp (the
-    row's landed_at), batch_id, raw_file_name (src_file) and source_priority."""
+    row's landed_at), batch_id, raw_file_name (src_file) and source_priority.
+
+    ``batch_id`` is a string, or a Column when rows belong to different batches.
+    """
     spec.format_name  # an unknown format is an error before anything is read
+    batch = batch_id if isinstance(batch_id, Column) else F.lit(batch_id).cast("string")
     return feed.select(
         "*",
         F.lit(spec.source_name).alias("source_system"),
         F.col("landed_at").alias("ingestion_timestamp"),
-        F.lit(batch_id).alias("batch_id"),
+        batch.alias("batch_id"),
         F.col("src_file").alias("raw_file_name"),
         F.lit(spec.source_priority).cast("int").alias("source_priority"),
     )
