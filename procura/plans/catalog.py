@@ -380,3 +380,18 @@ def stream_activity_latest(spark, data_dir):
 def supplier_contact_components(spark, data_dir):
     from ..operators.components import contact_components
     return contact_components(_records(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------
+
+def high_risk_classifier(spark, data_dir):
+    from ..operators.classifier import train_and_score
+    root = scratch_path(spark, "risk-model")
+    scores, auc = train_and_score(marts.ml_features(_records(spark, data_dir)), f"{root}/model")
+    spark.createDataFrame([(float(auc),)], "holdout_auc double").write.mode("overwrite").parquet(f"{root}/metrics")
+    return scores
+
+
+def fuzzy_name_pairs(spark, data_dir, threshold: float = 90.0):
+    from ..operators.fuzzy import fuzzy_name_pairs as pairs
+    return pairs(_records(spark, data_dir), threshold)
