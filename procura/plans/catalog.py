@@ -216,7 +216,7 @@ def report_earliest_orders(spark, data_dir):
 
 
 def report_duplicate_members(spark, data_dir):
-    return reports.duplicate_members(resolve(_silver(spark, data_dir)))
+    return reports.duplicate_members(records(resolve(_silver(spark, data_dir))))
 
 
 def report_master_directory(spark, data_dir):

@@ -23,7 +23,7 @@ def oracle_queries() -> dict[str, str]:
     out = {}
     for p in sorted(_HERE.glob("[!_]*.sql")):
         text = p.read_text()
-        needs = [name for name in base if f"-- uses {name}" in text]
+        needs = [line[len("-- uses "):].strip() for line in text.splitlines() if line.startswith("-- uses ")]
         if needs:
             ctes = ",\n".join(base[n].strip().rstrip(";") for n in needs)
             out[p.stem] = f"WITH {ctes}\n{_strip_uses(text)}"
