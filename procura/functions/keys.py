@@ -18,7 +18,13 @@ def record_hash(source_system: Column = None, canonical: list | None = None) ->
     source_system = F.col("source_system") if source_system is None else source_system
     canonical = [F.col(c) for c in CANONICAL_COLUMNS] if canonical is None else canonical
     parts = [F.coalesce(c.cast("string"), F.lit(HASH_NULL)) for c in [source_system, *canonical]]
-    return F.sha2(F.concat_ws(HASH_SEPARATOR, *parts), 256)
+    return _never_null(F.sha2(F.concat_ws(HASH_SEPARATOR, *parts), 256))
+
+
+def _never_null(digest: Column) -> Column:
+    """A digest of non-NULL text is never NULL; saying so lets the optimizer
+    skip inferred not-NULL filters (which would re-evaluate the digest early)."""
+    return F.coalesce(digest, F.lit(""))
 
 
 def phone_key(digits: Column, valid: Column) -> Column:
@@ -54,7 +60,7 @@ def dedupe_key(phone_digits: Column, phone_valid: Column, email_clean: Column, e
 
 def entity_id(key: Column) -> Column:
     """Stable entity id: lower-case hex SHA-256 of the UTF-8 key."""
-    return F.sha2(key, 256)
+    return _never_null(F.sha2(key, 256))
 
 
 def key_kind(key: Column) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.codes import category_lookup_value
 from ..functions.keys import key_kind
 from ..functions.text import title_case
-from ..functions.timeutil import date_month, utc_date, utc_month
-from .marts import entity_record_counts, exact_sum, survivor_records
-from .resolve import is_contact_key
+from ..functions.timeutil import utc_date, utc_month
+from .marts import exact_sum
+from .resolve import is_contact_key, survivorship_key
 
 ID = "master_supplier_id"
 
@@ -71,18 +71,23 @@ def cross_source_overlap(recs: DataFrame) -> DataFrame:
 def top_suppliers_per_category(recs: DataFrame, k: int = 5) -> DataFrame:
     """Top k entities by spend within each category, ties by entity id.
 
-    The per-category limit is applied partially before the shuffle (window
-    group limit), so a category with very many entities ships only k
-    candidates per task.
+    One pass over the records: spend and a partial survivor per (category,
+    entity); the survivor of an entity is the least of its partial
+    survivors (the survivorship order is a minimum), taken by a window over
+    that small table. The per-category
+    limit is applied partially before the shuffle (window group limit), so a
+    category with very many entities ships only k candidates per task.
     """
-    spend = recs.where(F.col("category_standardized").isNotNull()) \
-        .groupBy("category_standardized", ID) \
-        .agg(F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")).alias("_spend"))
-    spend = spend.withColumn("category_spend", F.coalesce(F.col("_spend"), F.lit(0)).cast("double"))
+    survivor = F.min(F.struct(survivorship_key().alias("k"), F.col("supplier_name_clean").alias("name")))
+    cells = recs.groupBy("category_standardized", ID).agg(
+        F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")).alias("_spend"),
+        survivor.alias("_survivor"))
+    named = cells.withColumn("supplier_name", F.min("_survivor").over(Window.partitionBy(ID))["name"])
+    spend = named.where(F.col("category_standardized").isNotNull()) \
+        .withColumn("category_spend", F.coalesce(F.col("_spend"), F.lit(0)).cast("double"))
     w = Window.partitionBy("category_standardized").orderBy(F.col("category_spend").desc(), F.col(ID).asc())
     top = spend.withColumn("spend_rank", F.row_number().over(w)).where(F.col("spend_rank") <= k)
-    names = survivor_records(recs.join(top.select(ID).distinct(), ID, "left_semi")).select(ID, "supplier_name")
-    return top.join(names, ID, "left").select(
+    return top.select(
         "category_standardized", F.col("spend_rank").cast("int").alias("spend_rank"), ID, "supplier_name",
         "category_spend")
 
@@ -127,7 +132,7 @@ def dedupe_key_kind_mix(recs: DataFrame) -> DataFrame:
     """Records, entities and multi-record entities per key kind and feed."""
     per = recs.groupBy(key_kind(F.col("dedupe_key")).alias("key_kind"), "source_system", ID) \
         .agg(F.count(F.lit(1)).alias("_records"))
-    joined = per.join(entity_record_counts(recs), ID)
+    joined = per.withColumn("_entity_records", F.sum("_records").over(Window.partitionBy(ID)))
     return joined.groupBy("key_kind", "source_system").agg(
         F.sum("_records").cast("long").alias("records"),
         F.count(F.lit(1)).alias("entities"),
@@ -137,18 +142,22 @@ def dedupe_key_kind_mix(recs: DataFrame) -> DataFrame:
 
 def entity_source_lineage(recs: DataFrame) -> DataFrame:
     """Per entity and feed: records, files, first and last arrival, and
-    whether the entity's survivor came from that feed."""
+    whether the entity's survivor came from that feed.
+
+    One pass: each (entity, feed) group also keeps its best record by
+    survivorship order; the entity's survivor is the least of those, found
+    by a window over the (entity, feed) table.
+    """
     per = recs.groupBy(ID, "source_system").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_distinct("raw_file_name").alias("files"),
         F.min("ingestion_timestamp").alias("first_landed_at"),
         F.max("ingestion_timestamp").alias("last_landed_at"),
+        F.min(survivorship_key()).alias("_best"),
     )
-    surv = survivor_records(recs).select(ID, F.col("source_system").alias("_survivor_source"))
-    return per.join(surv, ID, "left").select(
-        ID, "source_system", "record_count", "files", "first_landed_at", "last_landed_at",
-        F.coalesce(F.col("source_system") == F.col("_survivor_source"), F.lit(False)).alias("is_survivor_source"),
-    )
+    entity_best = F.min("_best").over(Window.partitionBy(ID))
+    return per.select(ID, "source_system", "record_count", "files", "first_landed_at", "last_landed_at",
+                      (F.col("_best") == entity_best).alias("is_survivor_source"))
 
 
 def late_order_arrivals(order_recs: DataFrame) -> DataFrame:
@@ -167,24 +176,26 @@ def late_order_arrivals(order_recs: DataFrame) -> DataFrame:
 
 
 def monthly_supplier_spend(order_recs: DataFrame) -> DataFrame:
-    """Spend per entity and order month with the previous calendar month's spend."""
-    monthly = order_recs.where(F.col("order_date").isNotNull()).groupBy(
-        ID, date_month(F.col("order_date")).alias("order_month"),
-    ).agg(
+    """Spend per entity and order month with the previous calendar month's spend.
+
+    Months are numbered (year * 12 + month); the previous row of an entity
+    counts only if its number is one less. The window runs over the monthly
+    table, which holds at most one row per entity and calendar month.
+    """
+    month_no = F.year("order_date") * 12 + F.month("order_date") - 1
+    monthly = order_recs.where(F.col("order_date").isNotNull()).groupBy(ID, month_no.alias("_month")).agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.coalesce(F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")), F.lit(0)).alias("_spend"),
     )
-    following = monthly.select(
-        ID, date_month(F.add_months(F.to_date(F.concat(F.col("order_month"), F.lit("-01"))), 1)).alias("order_month"),
-        F.col("_spend").alias("_prev"),
-    )
-    joined = monthly.join(following, [ID, "order_month"], "left")
-    prev = F.coalesce(F.col("_prev"), F.lit(0))
-    return joined.select(
+    w = Window.partitionBy(ID).orderBy("_month")
+    prev = F.when(F.lag("_month").over(w) == F.col("_month") - 1, F.lag("_spend").over(w)).otherwise(F.lit(0))
+    order_month = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12).cast("int"),
+                                  (F.col("_month") % 12 + 1).cast("int"))
+    return monthly.select(ID, order_month.alias("order_month"), "order_lines", "_spend", prev.alias("_prev")).select(
         ID, "order_month", "order_lines",
         F.col("_spend").cast("double").alias("spend"),
-        prev.cast("double").alias("prev_month_spend"),
-        (F.col("_spend") - prev).cast("double").alias("spend_change"),
+        F.col("_prev").cast("double").alias("prev_month_spend"),
+        (F.col("_spend") - F.col("_prev")).cast("double").alias("spend_change"),
     )
 
 

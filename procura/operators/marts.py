@@ -9,7 +9,7 @@ results do not depend on row order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .resolve import survivorship_key
@@ -53,10 +53,17 @@ def completeness_mean(c: Column = None) -> Column:
     return F.sum(c.cast("decimal(20,4)")).cast("double") / F.count(c)
 
 
+def source_count() -> Column:
+    """Distinct feeds among an entity's records. The set is bounded by the
+    number of configured feeds, so collecting it is safe, and it avoids a
+    second distinct aggregation (which would duplicate every row)."""
+    return F.size(F.collect_set("source_system")).cast("long")
+
+
 def _summary_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("source_record_count"),
-        F.count_distinct("source_system").alias("source_system_count"),
+        source_count().alias("source_system_count"),
         F.count(F.lit(1)).alias("duplicate_record_count"),
         completeness_mean().alias("avg_completeness_score"),
         F.max("activity_count").cast("int").alias("activity_count"),
@@ -105,15 +112,16 @@ def category_analytics(recs: DataFrame) -> DataFrame:
     """Per (category, state) of each record, NULL kept as a value: distinct
     entities, spend, mean completeness and the largest entity size.
 
-    Records are first combined per (cell, entity), so the entity sizes are
-    joined to an entity-grain table rather than to every record.
+    Records are combined per (cell, entity) in one pass; an entity's size is
+    the sum of its partial counts, taken by a window over that small table
+    (an entity has at most one row per cell), so records are read once.
     """
     cell = recs.groupBy("category_standardized", "state_clean", ID).agg(
         F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")).alias("_spend"),
         F.sum(F.col("completeness_score").cast("decimal(20,4)")).alias("_completeness"),
         F.count(F.lit(1)).alias("_records"),
     )
-    joined = cell.join(entity_record_counts(recs), ID)
+    joined = cell.withColumn("_entity_records", F.sum("_records").over(Window.partitionBy(ID)))
     return joined.groupBy("category_standardized", "state_clean").agg(
         F.count(F.lit(1)).alias("supplier_count"),
         F.coalesce(F.sum("_spend"), F.lit(0)).cast("double").alias("total_annual_spend"),
@@ -129,7 +137,7 @@ def ml_features(recs: DataFrame) -> DataFrame:
         F.max(F.col("phone_is_valid").cast("int")).alias("has_valid_phone"),
         completeness_mean().alias("avg_completeness_score"),
         F.count(F.lit(1)).alias("duplicate_record_count"),
-        F.count_distinct("source_system").alias("source_system_count"),
+        source_count().alias("source_system_count"),
         exact_sum(F.col("annual_spend_amount")).alias("total_annual_spend"),
         F.coalesce(F.max("activity_count"), F.lit(0)).cast("int").alias("activity_count"),
         F.max(F.when(F.col("risk_signal") == "high", 1).otherwise(0)).cast("int").alias("has_high_risk_signal"),
@@ -151,3 +159,38 @@ def metrics_view(master: DataFrame, spend: DataFrame, features: DataFrame,
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
+
+
+def entity_rollup(recs: DataFrame) -> DataFrame:
+    """Master, spend and feature columns of every entity from one aggregate.
+
+    Reports that combine the golden record with spend or features read the
+    records once instead of once per mart plus a join.
+    """
+    agg = recs.groupBy(ID).agg(
+        _survivor_agg(), *_summary_aggs(),
+        exact_sum(F.col("annual_spend_amount")).alias("total_annual_spend"),
+        F.count_distinct("currency").alias("currency_count"),
+        F.max("currency").alias("primary_currency"),
+        F.max(F.col("email_is_valid").cast("int")).alias("has_valid_email"),
+        F.max(F.col("phone_is_valid").cast("int")).alias("has_valid_phone"),
+        F.max(F.when(F.col("risk_signal") == "high", 1).otherwise(0)).cast("int").alias("has_high_risk_signal"),
+    )
+    return agg.select(ID, *[F.col(f"_survivor.v.{o}").alias(o) for o, _ in SURVIVOR_FIELDS], *SUMMARY_COLUMNS,
+                      "total_annual_spend", "currency_count", "primary_currency", "has_valid_email",
+                      "has_valid_phone", "has_high_risk_signal")
+
+
+def master_of(rollup: DataFrame) -> DataFrame:
+    return rollup.select(*MASTER_COLUMNS)
+
+
+def spend_of(rollup: DataFrame) -> DataFrame:
+    return rollup.select(ID, "total_annual_spend", "currency_count", "primary_currency")
+
+
+def features_of(rollup: DataFrame) -> DataFrame:
+    return rollup.select(
+        ID, "has_valid_email", "has_valid_phone", "avg_completeness_score", "duplicate_record_count",
+        "source_system_count", "total_annual_spend",
+        F.coalesce(F.col("activity_count"), F.lit(0)).cast("int").alias("activity_count"), "has_high_risk_signal")

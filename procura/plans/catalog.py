@@ -157,11 +157,11 @@ def build_ml_features(spark, data_dir):
 
 
 def build_metrics_view(spark, data_dir):
-    recs = _records(spark, data_dir)
+    rollup = marts.entity_rollup(_records(spark, data_dir)).checkpoint(eager=True)
     store = _store(spark, "gold")
-    master = store.write(marts.supplier_master(recs), schema.GOLD_MASTER)
-    spend = store.write(marts.spend_summary(recs), schema.GOLD_SPEND)
-    features = store.write(marts.ml_features(recs), schema.GOLD_FEATURES)
+    master = store.write(marts.master_of(rollup), schema.GOLD_MASTER)
+    spend = store.write(marts.spend_of(rollup), schema.GOLD_SPEND)
+    features = store.write(marts.features_of(rollup), schema.GOLD_FEATURES)
     marts.metrics_view(master, spend, features, schema.METRICS_VIEW)
     return spark.table(schema.METRICS_VIEW)
 
@@ -203,8 +203,7 @@ def report_supplier_distribution(spark, data_dir):
 
 
 def report_spend_by_supplier(spark, data_dir):
-    recs = _records(spark, data_dir)
-    return reports.spend_by_supplier(marts.supplier_master(recs), marts.spend_summary(recs))
+    return reports.spend_by_supplier_rollup(marts.entity_rollup(_records(spark, data_dir)))
 
 
 def report_run_health(spark, data_dir):
@@ -224,13 +223,12 @@ def report_master_directory(spark, data_dir):
 
 
 def report_spend_currencies(spark, data_dir):
-    recs = _records(spark, data_dir)
-    return reports.spend_currencies(marts.supplier_master(recs), marts.spend_summary(recs))
+    return reports.spend_currencies_rollup(marts.entity_rollup(_records(spark, data_dir)))
 
 
 def report_named_features(spark, data_dir):
-    recs = _records(spark, data_dir)
-    return reports.named_features(marts.supplier_master(recs), marts.ml_features(recs))
+    rollup = marts.entity_rollup(_records(spark, data_dir))
+    return reports.named_features_rollup(rollup, marts.features_of(rollup))
 
 
 def kpi_duplicates(spark, data_dir):

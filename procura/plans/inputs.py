@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ class Inputs:
     """Feeds as received plus the configuration that drives the pipeline."""
 
     spark: SparkSession
-    feeds: dict            # feed name -> DataFrame of raw columns, src_file, landed_at
+    feeds: Mapping         # feed name -> DataFrame of raw columns, src_file, landed_at
     specs: list            # FeedSpec, priority order
     category_aliases: DataFrame | dict | None  # a dict once resolved by alias_dictionary
     quality_rules: DataFrame | None
@@ -29,7 +31,7 @@ class Inputs:
     def only(self, names) -> "Inputs":
         """The same inputs restricted to some feeds."""
         keep = set(names)
-        return Inputs(self.spark, {k: v for k, v in self.feeds.items() if k in keep},
+        return Inputs(self.spark, {k: self.feeds[k] for k in self.feeds if k in keep},
                       [s for s in self.specs if s.source_name in keep], self.category_aliases, self.quality_rules)
 
     def filtered(self, predicate) -> "Inputs":
@@ -59,23 +61,45 @@ def table_path(data_dir: str, name: str) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table read as fewer partitions than the session has cores.
 
-    A feed stored as one large file with a single row group is read by one
-    task; everything downstream of the scan (all of standardization) would
-    then run on one core. Large inputs split into many scan partitions and
-    are left as they are.
+    A feed stored as one file with a single row group is read by one task;
+    everything downstream of the scan (all of standardization) would then run
+    on one core. Such a feed is redistributed and kept (memory, then local
+    disk) as it is first computed. Keeping it also stops the optimizer from
+    pushing filters on derived columns below the redistribution, back into
+    the single scan task. Inputs that already split into many scan
+    partitions, as large inputs do, are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
 
+class LazyFeeds(Mapping):
+    """Feed tables by name, each spread on first use."""
+
+    def __init__(self, raw: dict):
+        self._raw = dict(raw)
+        self._ready: dict = {}
+
+    def __getitem__(self, name):
+        if name not in self._ready:
+            self._ready[name] = spread(self._raw[name])
+        return self._ready[name]
+
+    def __iter__(self):
+        return iter(self._raw)
+
+    def __len__(self):
+        return len(self._raw)
+
+
 def load_inputs(spark: SparkSession, data_dir: str, feed_sources: DataFrame | None = None) -> Inputs:
     """Read feed_sources, category_aliases, quality_rules and every configured
     feed table (``<name>.parquet``) from a folder."""
     sources = feed_sources if feed_sources is not None else spark.read.parquet(table_path(data_dir, "feed_sources"))
     specs = feed_specs(sources)
-    feeds = {s.source_name: spread(spark.read.parquet(table_path(data_dir, s.source_name))) for s in specs}
+    feeds = LazyFeeds({s.source_name: spark.read.parquet(table_path(data_dir, s.source_name)) for s in specs})
     aliases = alias_dictionary(spark.read.parquet(table_path(data_dir, "category_aliases")))
     rules = spark.read.parquet(table_path(data_dir, "quality_rules"))
     return Inputs(spark, feeds, specs, aliases, rules)

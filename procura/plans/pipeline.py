@@ -22,6 +22,7 @@ from ..sources.bronze import add_lineage, land_summary, new_batch_id
 from ..sources.feeds import safe_name
 from ..sources.tables import LayerStore
 from .inputs import Inputs
+from .workspace import checkpoint_root
 
 STAGES = ("bronze", "silver", "resolve", "quality", "gold")
 
@@ -82,12 +83,16 @@ class Pipeline:
 
     # stage 5
     def build_gold(self, view_name: str | None = schema.METRICS_VIEW) -> dict:
+        checkpoint_root(self.spark)
         recs = records(self.store.read(schema.SILVER_DEDUPLICATED))
+        # one aggregate feeds three entity marts; its checkpoint keeps it from
+        # being recomputed for each write
+        rollup = marts.entity_rollup(recs).checkpoint(eager=True)
         out = {
-            schema.GOLD_MASTER: self.store.write(marts.supplier_master(recs), schema.GOLD_MASTER),
-            schema.GOLD_SPEND: self.store.write(marts.spend_summary(recs), schema.GOLD_SPEND),
+            schema.GOLD_MASTER: self.store.write(marts.master_of(rollup), schema.GOLD_MASTER),
+            schema.GOLD_SPEND: self.store.write(marts.spend_of(rollup), schema.GOLD_SPEND),
             schema.GOLD_CATEGORY: self.store.write(marts.category_analytics(recs), schema.GOLD_CATEGORY),
-            schema.GOLD_FEATURES: self.store.write(marts.ml_features(recs), schema.GOLD_FEATURES),
+            schema.GOLD_FEATURES: self.store.write(marts.features_of(rollup), schema.GOLD_FEATURES),
         }
         marts.metrics_view(out[schema.GOLD_MASTER], out[schema.GOLD_SPEND], out[schema.GOLD_FEATURES], view_name)
         return out
