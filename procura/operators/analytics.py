@@ -214,3 +214,24 @@ def approx_order_value_quantiles(order_recs: DataFrame, accuracy: int = 10_000)
     )
     return agg.select("category_standardized", "lines", F.col("_q")[0].alias("p50_value"),
                       F.col("_q")[1].alias("p90_value"))
+
+
+# Widest category pivot produced; beyond it the long form should be used.
+MAX_PIVOT_CATEGORIES = 1_000
+
+
+def completeness_matrix(recs: DataFrame, categories: list | None = None) -> DataFrame:
+    """Mean completeness with states as rows and categories as columns.
+
+    Categories are the record categories in code-point order (or the given
+    list); a missing cell is NULL. The category list is collected with a
+    bound, since each one becomes a column.
+    """
+    if categories is None:
+        rows = recs.where(F.col("category_standardized").isNotNull()).select("category_standardized") \
+            .distinct().limit(MAX_PIVOT_CATEGORIES + 1).collect()
+        if len(rows) > MAX_PIVOT_CATEGORIES:
+            raise ValueError(f"more than {MAX_PIVOT_CATEGORIES} categories; use category_analytics instead")
+        categories = sorted(r[0] for r in rows)
+    mean = F.sum(F.col("completeness_score").cast("decimal(20,4)")).cast("double") / F.count("completeness_score")
+    return recs.groupBy("state_clean").pivot("category_standardized", categories).agg(mean)

@@ -393,3 +393,7 @@ def high_risk_classifier(spark, data_dir):
 def fuzzy_name_pairs(spark, data_dir, threshold: float = 90.0):
     from ..operators.fuzzy import fuzzy_name_pairs as pairs
     return pairs(_records(spark, data_dir), threshold)
+
+
+def completeness_matrix(spark, data_dir):
+    return analytics.completeness_matrix(_records(spark, data_dir))
