@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from ..functions import codes, contacts, measures, names, places
 from ..functions.risk import risk_signal
 from ..functions.text import half_up_ratio, is_filled
-from ..schema import (CANONICAL_COLUMNS, DERIVED_COLUMNS, LINEAGE_COLUMNS,
-                      SILVER_STANDARDIZED_COLUMNS, TRANSACTION_RECORD_TYPE)
-from ..sources.feeds import FeedSpec, collect_config
+from ..schema import SILVER_STANDARDIZED_COLUMNS, TRANSACTION_RECORD_TYPE
+from ..sources.feeds import FeedSpec
 
 # Alias dictionaries up to this size are inlined as a literal map; larger ones
 # are joined.
@@ -125,6 +124,3 @@ def typed(silver: DataFrame) -> DataFrame:
     })
     return out
 
-
-__all__ = ["standardize", "typed", "derive_columns", "alias_dictionary", "transaction_sources",
-           "CANONICAL_COLUMNS", "LINEAGE_COLUMNS", "DERIVED_COLUMNS", "collect_config"]
