@@ -14,7 +14,7 @@ from ..functions.codes import category_lookup_value
 from ..functions.keys import key_kind
 from ..functions.text import title_case
 from ..functions.timeutil import utc_date, utc_month
-from .marts import exact_sum
+from .marts import exact_sum, source_count
 from .resolve import is_contact_key, survivorship_key
 
 ID = "master_supplier_id"
@@ -110,15 +110,19 @@ def category_alias_gaps(recs: DataFrame, aliases: DataFrame | dict | None) -> Da
 
 
 def suspicious_shared_contacts(recs: DataFrame, min_names: int = 3) -> DataFrame:
-    """Contact-keyed entities whose records carry many different names."""
-    contact = recs.where(is_contact_key(F.col("dedupe_key")))
-    return contact.groupBy(ID).agg(
+    """Contact-keyed entities whose records carry many different names.
+
+    The key kind is tested after grouping (an entity has one key), so the
+    optimizer is not asked to reason about a filter on the derived key.
+    """
+    agg = recs.groupBy(ID).agg(
         F.min("dedupe_key").alias("dedupe_key"),
         F.count_distinct("supplier_name_match_key").alias("distinct_names"),
         F.count(F.lit(1)).alias("record_count"),
-        F.count_distinct("source_system").alias("source_count"),
-    ).where(F.col("distinct_names") >= min_names).select("dedupe_key", ID, "distinct_names", "record_count",
-                                                          "source_count")
+        source_count().alias("source_count"),
+    )
+    return agg.where(is_contact_key(F.col("dedupe_key")) & (F.col("distinct_names") >= min_names)) \
+        .select("dedupe_key", ID, "distinct_names", "record_count", "source_count")
 
 
 def spend_by_currency(recs: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
 """Predicting which resolved suppliers carry a high risk signal.
 
 A Spark ML pipeline over the per-entity feature mart: contact validity (with
-"never supplied" as its own state), completeness, duplication, source count,
-spend and activity. Entities whose id ends in a chosen set of hex digits are
-held out for evaluation, which is stable across runs because ids are hashes.
+"never supplied" as its own state), completeness, duplication (log scale),
+source count, spend (signed log) and activity. Logistic regression trained
+with L-BFGS over the distributed table; on these features it ranks as well as
+boosted trees at a fraction of the passes. Entities whose id ends in a chosen
+set of hex digits are held out for evaluation, which is stable across runs
+because ids are hashes.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +50,26 @@ FEATURES = ["email_missing", "email_valid", "phone_missing", "phone_valid", "com
             "sources", "log_spend", "log_activity"]
 
 
-def fit(inputs: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the training entities."""
+def fit(inputs: DataFrame) -> PipelineModel:
+    """Logistic regression (features standardized internally) on the training entities."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1,
-                        subsamplingRate=0.9, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(inputs.where(~F.col("in_holdout")))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    return Pipeline(stages=[assembler, lr]).fit(inputs.where(~F.col("in_holdout")))
+
+
+# Entity rows per partition for training; the entity table is small next to
+# the records, and each optimizer pass costs one task per partition.
+ROWS_PER_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame) -> DataFrame:
+    """Keep the table (it is read once per optimizer pass) in as many
+    partitions as its size needs, up to the session's cores."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(cores, -(-rows // ROWS_PER_PARTITION)))
+    return kept.coalesce(wanted) if kept.rdd.getNumPartitions() > wanted else kept
 
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
@@ -73,7 +91,7 @@ def train_and_score(features: DataFrame, model_path: str | None = None) -> tuple
     Returns (master_supplier_id, high_risk_probability, in_holdout) and the
     held-out area under the ROC curve.
     """
-    inputs = model_inputs(features).cache()
+    inputs = right_sized(model_inputs(features))
     model = fit(inputs)
     if model_path:
         model.write().overwrite().save(model_path)
