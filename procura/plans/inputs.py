@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A feed stored as one file with a single row group is read by one task;
     everything downstream of the scan (all of standardization) would then run
-    on one core. Such a feed is redistributed and kept (memory, then local
-    disk) as it is first computed. Keeping it also stops the optimizer from
-    pushing filters on derived columns below the redistribution, back into
-    the single scan task. Inputs that already split into many scan
-    partitions, as large inputs do, are left as they are.
+    on one core. Such a feed is redistributed round-robin right after the
+    scan; column pruning still reaches the scan. Inputs that already split
+    into many scan partitions, as large inputs do, are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        return df.repartition(cores)
     return df
 
 
