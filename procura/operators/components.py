@@ -51,20 +51,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _orient(moved.unionByName(low.select("u", F.col("m").alias("v")))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node on an edge: (node, component), the component
-    being its smallest node id. ``edges`` has long columns u and v."""
+    being its smallest node id. ``edges`` has long columns u and v.
+
+    Rounds go on until one changes nothing. Each round's edges are a set, so
+    their number and the sum of their node ids (as decimals, which hold the
+    sum of any number of 64-bit ids) stay the same only when it has."""
     checkpoint_root(edges.sparkSession)
     e = _orient(edges.select("u", "v")).distinct().checkpoint(eager=True)
     previous = None
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        current = e.agg(F.count(F.lit(1)), F.sum("v")).first()
-        current = (current[0], current[1])
-        if current == previous:
+    while True:
+        current = tuple(e.agg(F.count(F.lit(1)), *(F.sum(F.col(c).cast("decimal(20,0)")) for c in "uv")).first())
+        if current == previous or not current[0]:
             return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
         previous = current
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
 
 
 def contact_components(recs: DataFrame) -> DataFrame:
