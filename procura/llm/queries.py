@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import simhash, substring_dedup
+from . import byte_bpe, mixing, simhash, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = simhash.fingerprints(_table(spark, data_dir, "documents"), shingle=4)
     return simhash.near_groups(prints, most_bits=4).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and digests of its ids and of the bytes they decode to."""
+    ranks = byte_bpe.vocabulary_path()
+    encoded = byte_bpe.encode(_table(spark, data_dir, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources by the weights 1, 2, 3 takes from each document."""
+    mix = mixing.mix_sources(_table(spark, data_dir, "documents"), weights=(1, 2, 3), most=3)
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -126,7 +126,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text or one without words has fingerprint 0.
     """
     def run(batches):
-        for batch in batches:
+        for batch in spans.slices(batches, "text"):
             yield pa.record_batch([batch["id"], pa.array(fingerprint_column(batch["text"], shingle).view(np.int64))],
                                   names=["id", "fingerprint"])
 

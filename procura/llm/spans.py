@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words are runs of other bytes than space, tab, newline, vertical tab, form feed and carriage return.
 SPACE = np.zeros(256, dtype=bool)
@@ -60,6 +61,25 @@ def text_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def packed_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column: the raw bytes of ``values``, cut at n + 1 offsets."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [
+        None, pa.py_buffer(np.ascontiguousarray(offsets * values.itemsize, dtype=np.int64)),
+        pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def packed_values(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """What ``packed_column`` packed; NULL is empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if not len(column):
+        return np.empty(0, kind), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    whole = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
+    values = whole[at[0]:at[-1]].view(kind)
+    return values, (at - at[0]) // values.itemsize
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the n + 1 offsets of documents in words."""
     if not len(data):
@@ -96,3 +116,22 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, table:
         out[i:j] = (sums[last] - sums[first]) * _powers["down"][first]
         i = j
     return mix(out)
+
+
+def gather(pool: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``pool`` that start at ``begins`` and have these sizes, one after another."""
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return pool[np.arange(total) + np.repeat(begins - (ends - sizes), sizes)]
+
+
+def slices(batches, column: str, most: int = 4 << 20):
+    """Record batches cut into pieces of at most ``most`` bytes in ``column``, or of one row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        low = 0
+        while low < len(sizes):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] - sizes[low] + most, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
