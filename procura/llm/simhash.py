@@ -95,14 +95,13 @@ def fingerprint_column(column: pa.Array, shingle: int) -> np.ndarray:
     data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
     starts, ends, words = spans.word_spans(data, offsets)
     # the words again, each followed by one space
-    sizes = ends - starts + 1
-    begin = np.concatenate([[0], np.cumsum(sizes)])
-    depth = np.zeros(len(data) + 1, dtype=np.int8)
-    depth[starts] += 1
-    np.subtract.at(depth, ends, 1)
+    begin = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    letters = np.ones(begin[-1], dtype=bool)
+    letters[begin[1:] - 1] = False
     joined = np.full(begin[-1], 32, dtype=np.uint8)
-    joined[np.delete(np.arange(begin[-1]), begin[1:] - 1) if len(starts) else []] = data[np.cumsum(depth[:-1]) > 0]
-    text, digest = joined.tobytes(), xxhash.xxh64_intdigest
+    joined[letters] = data[~spans.SPACE[data]]
+    del letters, data, starts, ends
+    text, digest = memoryview(joined), xxhash.xxh64_intdigest
     low, high = begin[:-1].tolist(), (begin[1:] - 1).tolist()
     out = np.zeros(len(offsets) - 1, dtype=np.uint64)
     for i, (a, b) in enumerate(zip(words[:-1].tolist(), words[1:].tolist())):
@@ -126,7 +125,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text or one without words has fingerprint 0.
     """
     def run(batches):
-        for batch in spans.slices(batches, "text"):
+        for batch in spans.slices(batches, "text", 1 << 20):
             yield pa.record_batch([batch["id"], pa.array(fingerprint_column(batch["text"], shingle).view(np.int64))],
                                   names=["id", "fingerprint"])
 
