@@ -18,13 +18,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import spans
+from .characters import LETTER, SPACE, character_classes
 
-OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Endings that stay with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Bytes of text handled at once, and merged pre-tokens remembered by a worker.
@@ -32,16 +31,6 @@ BLOCK_BYTES = 2 << 20
 REMEMBERED = 400_000
 
 
-def _character_classes() -> np.ndarray:
-    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
-    out = np.zeros(0x110000, dtype=np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for found in regex.finditer(pattern, every):
-            a, b = (x + (0x800 if x >= 0xD800 else 0) for x in found.span())
-            out[a:b] = kind
-    return out
-
-
 def pretoken_starts(codes: np.ndarray, begins: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Where pre-tokens start in these code points; a text starts at each of ``begins``.
 
@@ -88,7 +77,7 @@ class Vocabulary:
         ends = np.cumsum(self.sizes)
         self.begins = ends - self.sizes
         self.hashes = spans.range_hashes(self.pool, self.begins, ends, spans.BYTE_CODES)
-        self.classes = _character_classes()
+        self.classes = character_classes()
         self.merged: dict[bytes, tuple[int, ...]] = {}
         self._place()
 

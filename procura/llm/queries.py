@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, simhash, substring_dedup
+from . import byte_bpe, language_id, mixing, simhash, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources by the weights 1, 2, 3 takes from each document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"), weights=(1, 2, 3), most=3)
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", language_id.held_out(F.col("doc_id")).alias("held_out"))
+    model = language_id.learn_prototypes(docs.where(~F.col("held_out")))
+    return language_id.identify(docs.drop("lang"), *model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from labelled documents that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~language_id.held_out(F.col("doc_id")))
+    return toxicity.score(docs, toxicity.learn(docs, labels)).select(
+        F.col("id").alias("doc_id"), language_id.held_out(F.col("id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
