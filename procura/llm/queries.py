@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, language_id, mixing, simhash, substring_dedup, toxicity
+from . import byte_bpe, embedding_dedup, language_id, mixing, simhash, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, toxicity.learn(docs, labels)).select(
         F.col("id").alias("doc_id"), language_id.held_out(F.col("id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates of the same label: how many, and the smallest id of its group."""
+    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"), cosine=0.98).withColumnRenamed("id", "vec_id")
