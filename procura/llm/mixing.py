@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..plans.workspace import checkpoint_root
 
-BLOCK = 64
+BLOCK, SALTS = 64, 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -58,6 +58,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
         F.coalesce(F.least("stop", F.col("reached") * F.col("weight")), F.col("stop")).alias("target"))
 
 
+def _of_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Add what is known of each row's source. A source may hold most rows, so each is joined in ``SALTS`` parts."""
+    parts = per_source.withColumnRenamed("source", "s").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = F.col("source").eqNullSafe(F.col("s")) & (F.pmod(F.xxhash64("id", "size"), F.lit(SALTS)) == F.col("part"))
+    return rows.join(parts, same).drop("s", "part")
+
+
 def _pair(open_: Column, other: Column) -> Column:
     """Transfer mass between two units until one is settled: (open, settled, extra)."""
     a, b, p, q = open_["mass"], other["mass"], open_["p"], other["p"]
@@ -91,11 +98,12 @@ def _close_gaps(units: DataFrame, targets: DataFrame) -> DataFrame:
     """Change the decision on one unit of each source, where that brings it nearer to its target."""
     got = units.groupBy("source").agg(F.sum(F.col("extra") * F.col("mass")).alias("got"))
     gaps = targets.join(got.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))) \
-        .select("s", (F.col("target") - F.col("whole") * F.col("source_size") - F.col("got")).alias("gap"))
+        .select("source", (F.col("target") - F.col("whole") * F.col("source_size") - F.col("got")).alias("gap"))
     miss = F.abs(F.abs("gap") - F.col("mass"))
-    changed = units.join(gaps, F.col("source").eqNullSafe(F.col("s"))) \
+    changed = _of_source(units, gaps) \
         .where((F.col("extra") == (F.col("gap") < 0).cast("int")) & (miss < F.abs("gap"))) \
-        .groupBy("s").agg(F.min(F.struct(miss, "id", "size")).alias("best")).select("s", "best.id", "best.size", F.lit(1).alias("change"))
+        .groupBy("source").agg(F.min(F.struct(miss, "id", "size")).alias("best")) \
+        .select(F.col("source").alias("s"), "best.id", "best.size", F.lit(1).alias("change"))
     changed = changed.select("s", F.col("id").alias("i"), F.col("size").alias("z"), "change")
     same = F.col("source").eqNullSafe(F.col("s")) & F.col("id").eqNullSafe(F.col("i")) & (F.col("size") == F.col("z"))
     return units.join(changed, same, "left").select(
@@ -116,12 +124,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
                        word_count(F.col(text_col)).alias("size")).checkpoint()
     rate = F.least(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)), F.lit(float(most)))
     targets = source_targets(rows, weights, most).withColumn("whole", F.floor(rate)).withColumn("p", rate - F.floor(rate)).checkpoint()
-    units = rows.where("size > 0").groupBy("source", "id", "size").count() \
-        .join(targets.where("p > 0").withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    units = _of_source(rows.where("size > 0").groupBy("source", "id", "size").count(), targets.where("p > 0"))
     per_source = units.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).checkpoint()
     blocks = per_source.agg(F.max("blocks")).first()[0] or 0
     key = F.xxhash64("id", "size")
-    open_units = units.join(per_source.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
+    open_units = _of_source(units, per_source).select(
         "source", F.pmod(key, F.col("blocks")).alias("block"),
         F.struct((F.col("size") * F.col("count")).cast("double").alias("mass"), key.alias("key"), "id", "size", "p").alias("unit"))
     settled = []
@@ -135,7 +142,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
             break
         open_units = level.select("source", F.floor(F.col("block") / BLOCK).alias("block"), F.col("open").alias("unit"))
         blocks = -(-blocks // BLOCK)
-    result = rows.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    result = _of_source(rows, targets)
     if not settled:
         return result.select("id", "source", "size", "source_size", "target", F.col("whole").alias("copies"))
     extra = settled[0]
