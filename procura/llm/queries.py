@@ -21,7 +21,7 @@ def substring_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of 13 words or more that an earlier document holds are cut."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"), window=13)
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

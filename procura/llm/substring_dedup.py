@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from . import spans
 
 LAST = np.iinfo(np.int64).max
+ADDED = ("n_words", "n_removed", "removed")
 
 
 def _windows(table: pa.Table, window: int):
     """The group in a fixed order, its words, and its windows' hashes.
 
-    Returns (ids, bytes, offsets, starts, ends, words, first, hashes): ``words``
+    Returns (rows, ids, bytes, offsets, starts, ends, words, first, hashes): ``words``
     are the documents' offsets in words, ``first`` each window's first word.
     """
     table = table.take(pc.sort_indices(table, sort_keys=[("id", "ascending"), ("text", "ascending")]))
@@ -45,7 +46,7 @@ def _windows(table: pa.Table, window: int):
         tail = words[1:] - back
         whole[tail[tail >= words[:-1]]] = False
     first = np.flatnonzero(whole)
-    return ids, data, offsets, starts, ends, words, first, spans.range_hashes(hashes, first, first + window)
+    return table, ids, data, offsets, starts, ends, words, first, spans.range_hashes(hashes, first, first + window)
 
 
 def _distinct(ids, words, first, hashes, buckets: int):
@@ -67,23 +68,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                              window: int = 13, groups: int | None = None) -> DataFrame:
     """Cut every word covered by a window that starts in a document with a smaller id.
 
-    Returns one row per input row: ``id``, ``text`` (what is left, with its own
-    white space; a cut word takes the white space after it along), ``n_words``,
-    ``n_removed`` and ``removed``, the maximal cut intervals as (start, length)
-    in words. A NULL text is treated as empty; a NULL id comes after all others;
-    rows that share an id don't cut each other. Windows are judged on the input,
-    not on what is left. ``groups`` is the number of document groups and of hash
+    Returns ``docs`` with what is left of each text (with its own white space; a
+    cut word takes the white space after it along) and three more columns:
+    ``n_words``, ``n_removed`` and ``removed``, the maximal cut intervals as
+    (start, length) in words. They replace columns of the same names.
+
+    A NULL text is treated as empty; a NULL id comes after all others; rows that
+    share an id don't cut each other. Windows are judged on the input, not on
+    what is left. ``groups`` is the number of document groups and of hash
     buckets, by default the session's shuffle partitions: a group's texts have
     to fit in one task.
     """
     spark = docs.sparkSession
     n = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
+    others = [c for c in docs.columns if c not in (text_col, *ADDED)]
+    rest = docs.select(F.struct(*others).alias("rest")).schema["rest"].dataType.simpleString()
+    dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("rest")) \
         .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
 
     def send(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        ids, _, _, _, _, words, first, hashes = _windows(table, window)
+        _, ids, _, _, _, _, words, first, hashes = _windows(table.select(["id", "text"]), window)
         values, bucket, document, _ = _distinct(ids, words, first, hashes, n)
         cuts = np.searchsorted(bucket, np.arange(n + 1))
         rows = [(b, part, values[i:j].tobytes(), runs.tobytes(), ids[docs_].tobytes())
@@ -107,8 +112,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not texts.num_rows:
-            return KEPT.empty_table()
-        ids, data, offsets, starts, ends, words, first, hashes = _windows(texts, window)
+            return pa.table({"rest": texts["rest"], "text": texts["text"], **{f.name: pa.array([], f.type) for f in KEPT}})
+        rows, ids, data, offsets, starts, ends, words, first, hashes = _windows(texts, window)
         values, bucket, document, place = _distinct(ids, words, first, hashes, n)
         sizes = np.bincount(bucket, minlength=n)
         seen = np.zeros(len(values), dtype=bool)
@@ -121,22 +126,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         np.add.at(depth, repeated, 1)
         np.add.at(depth, repeated + window, -1)
         removed = np.cumsum(depth[:-1]) > 0
-        return _kept(texts.schema, ids, data, offsets, starts, words, removed)
+        return _kept(rows["rest"], data, offsets, starts, words, removed)
 
     sent = dealt.groupBy("part").applyInArrow(send, "bucket int, part int, hashes binary, runs binary, ids binary")
     answers = sent.groupBy("bucket").applyInArrow(answer, "part int, bucket int, bits binary")
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        cut, "id long, text string, n_words long, n_removed long, removed array<struct<start:long,length:long>>")
+        cut, f"rest {rest}, text string, n_words long, n_removed long, removed array<struct<start:long,length:long>>") \
+        .select(*(F.col("text").alias(text_col) if c == text_col else F.col("rest").getField(c).alias(c)
+                  for c in docs.columns if c not in ADDED), *ADDED)
 
 
 SENT = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()),
                   ("runs", pa.binary()), ("ids", pa.binary())])
 SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
-KEPT = pa.schema([("id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
-                  ("n_removed", pa.int64()), ("removed", pa.list_(SPAN))])
+KEPT = pa.schema([("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(SPAN))])
 
 
-def _kept(schema, ids, data, offsets, starts, words, removed) -> pa.Table:
+def _kept(rest, data, offsets, starts, words, removed) -> pa.Table:
     """Texts without the removed words, and the removed intervals by document."""
     # each word's stretch reaches to the next word of its document or to the document's end
     owner = np.searchsorted(words, np.arange(len(starts)), side="right") - 1
@@ -156,6 +162,6 @@ def _kept(schema, ids, data, offsets, starts, words, removed) -> pa.Table:
     pieces = pa.StructArray.from_arrays([pa.array(begins - words[owner[begins]]), pa.array(finish - begins)], fields=list(SPAN))
     total = np.concatenate([[0], np.cumsum(removed)])[words]
     return pa.table([
-        pa.array(ids, mask=ids == LAST), spans.text_column(data[keep], left).cast(pa.string()),
+        rest, spans.text_column(data[keep], left).cast(pa.string()),
         pa.array(np.diff(words)), pa.array(np.diff(total)), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pieces),
-    ], schema=KEPT)
+    ], names=["rest", "text", *ADDED])
