@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, embedding_dedup, language_id, mixing, simhash, substring_dedup, toxicity
+from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, simhash, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's near duplicates of the same label: how many, and the smallest id of its group."""
     return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"), cosine=0.98).withColumnRenamed("id", "vec_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract(_table(spark, data_dir, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
