@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ from .characters import LETTER, SPACE, character_classes
 #: Endings that stay with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Bytes of text handled at once, and merged pre-tokens remembered by a worker.
-BLOCK_BYTES = 2 << 20
-REMEMBERED = 400_000
+BLOCK_BYTES = 1 << 20
+REMEMBERED = 150_000
 
 
 def pretoken_starts(codes: np.ndarray, begins: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -78,7 +77,7 @@ class Vocabulary:
         self.begins = ends - self.sizes
         self.hashes = spans.range_hashes(self.pool, self.begins, ends, spans.BYTE_CODES)
         self.classes = character_classes()
-        self.merged: dict[bytes, tuple[int, ...]] = {}
+        self.merged: dict[bytes, bytes] = {}
         self._place()
 
     def _place(self) -> None:
@@ -116,8 +115,8 @@ class Vocabulary:
         found = self.slots[np.where(seeds < 0, -seeds - 1, self._slot(hashes, np.abs(seeds)))]
         return np.where((self.hashes[found] == hashes) & (self.sizes[found] == sizes), found, -1)
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Ranks of a pre-token's parts after all merges."""
+    def merge(self, piece: bytes) -> bytes:
+        """Packed ranks of a pre-token's parts after all merges."""
         ranks, n = self.ranks, len(piece)
         after, before = list(range(1, n + 2)), list(range(-1, n))
         rank = [ranks.get(piece[i:i + 2], -1) for i in range(n - 1)] + [-1, -1]
@@ -143,7 +142,7 @@ class Vocabulary:
         while i < n:
             out.append(ranks[piece[i:after[i]]])
             i = after[i]
-        return tuple(out)
+        return np.array(out, "<u4").tobytes()
 
     def _block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some whole texts, and how many each has."""
@@ -167,10 +166,10 @@ class Vocabulary:
                 parts = self.merged[piece] = self.merge(piece)
             merged.append(parts)
         sizes = np.ones(len(ids), dtype=np.int64)
-        sizes[missing] = [len(x) for x in merged]
+        sizes[missing] = [len(x) // 4 for x in merged]
         first = np.arange(len(ids))
         first[missing] = len(ids) + np.cumsum(sizes[missing]) - sizes[missing]
-        pool = np.concatenate([ids, np.fromiter(chain.from_iterable(merged), np.int64)]).astype(np.uint32)
+        pool = np.concatenate([ids.astype(np.uint32), np.frombuffer(b"".join(merged), "<u4")])
         counts = sizes[inverse]
         total = np.concatenate([[0], np.cumsum(counts)])
         return spans.gather(pool, first[inverse], counts), np.diff(total[np.searchsorted(starts, offsets)])
@@ -241,7 +240,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches):
         vocabulary = _vocabulary(shared.value)
-        for batch in spans.slices(batches, "text"):
+        for batch in spans.slices(batches, "text", BLOCK_BYTES):
             ids, offsets = vocabulary.encode(*spans.column_bytes(batch["text"]))
             yield pa.record_batch([batch["id"], pa.array(np.diff(offsets)), spans.packed_column(ids.astype("<u4"), offsets)],
                                   names=["id", "n_tokens", "ids"])
@@ -256,7 +255,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches):
         vocabulary = _vocabulary(shared.value)
-        for batch in spans.slices(batches, "ids"):
+        for batch in spans.slices(batches, "ids", BLOCK_BYTES):
             ids, at = spans.packed_values(batch["ids"], "<u4")
             data, ends = vocabulary.decode(ids)
             yield pa.record_batch([*batch.columns, spans.packed_column(data, ends[at])], names=[*batch.schema.names, "decoded"])

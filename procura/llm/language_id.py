@@ -124,16 +124,17 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
     return [r.lang for r in rows], np.array([np.frombuffer(r.bundle, "<f4") for r in rows]).reshape(len(rows), DIMENSIONS)
 
 
-def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the cosine with that language's prototype (0 to 1).
+def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray, text_col: str = "text",
+             lang_to: str = "lang_pred", score_to: str = "score") -> DataFrame:
+    """``docs`` with the language (``lang_to``) and ``score_to``, the cosine with its prototype (0 to 1).
 
     A NULL text, one without letters, or any text when no language has been
     learned gets ``und`` and 0. Equal cosines go to the first language by name.
     The two columns replace columns of the same names.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in (lang_to, score_to)]
     shared = docs.sparkSession.sparkContext.broadcast((languages, prototypes))
-    docs = docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    docs = docs.select(*kept, F.lit(UNKNOWN).alias(lang_to), F.lit(0.0).alias(score_to))
 
     def run(batches):
         names, vectors = shared.value

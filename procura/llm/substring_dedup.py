@@ -76,11 +76,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A NULL text is treated as empty; a NULL id comes after all others; rows that
     share an id don't cut each other. Windows are judged on the input, not on
     what is left. ``groups`` is the number of document groups and of hash
-    buckets, by default the session's shuffle partitions: a group's texts have
-    to fit in one task.
+    buckets, by default twice the session's shuffle partitions: a group's texts
+    have to fit in one task.
     """
     spark = docs.sparkSession
-    n = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = groups or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in docs.columns if c not in (text_col, *ADDED)]
     rest = docs.select(F.struct(*others).alias("rest")).schema["rest"].dataType.simpleString()
     dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("rest")) \
@@ -122,10 +122,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             seen[begins[b]:begins[b + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=sizes[b])
         owner = np.searchsorted(words, first, side="right") - 1
         repeated = first[seen[place] | (ids[owner] > ids[document][place])]
-        depth = np.zeros(len(starts) + 1, dtype=np.int64)
+        del hashes, values, bucket, document, place, owner, first
+        depth = np.zeros(len(starts) + 1, dtype=np.int32)
         np.add.at(depth, repeated, 1)
         np.add.at(depth, repeated + window, -1)
-        removed = np.cumsum(depth[:-1]) > 0
+        removed = np.cumsum(depth[:-1], dtype=np.int32) > 0
         return _kept(rows["rest"], data, offsets, starts, words, removed)
 
     sent = dealt.groupBy("part").applyInArrow(send, "bucket int, part int, hashes binary, runs binary, ids binary")
