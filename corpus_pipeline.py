@@ -22,8 +22,8 @@ LEAST_LIKENESS = 0.02
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those like none of the labelled languages."""
     model = language_id.learn_prototypes(docs)
-    named = language_id.identify(docs.withColumn("kept", F.struct(*docs.columns)).select("kept", "text"), *model)
-    return named.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select("kept.*")
+    named = language_id.identify(docs, *model, lang_to="_language", score_to="_likeness")
+    return named.where((F.col("_language") != language_id.UNKNOWN) & (F.col("_likeness") >= LEAST_LIKENESS)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
