@@ -27,7 +27,7 @@ from .characters import LETTER, SPACE, character_classes
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Bytes of text handled at once, and merged pre-tokens remembered by a worker.
 BLOCK_BYTES = 1 << 20
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 
 
 def pretoken_starts(codes: np.ndarray, begins: np.ndarray, classes: np.ndarray) -> np.ndarray:
