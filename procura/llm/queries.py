@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, simhash, substring_dedup, toxicity
+from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, simhash, substring_dedup, toxicity, version_sketch
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def edited_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each document's sketch is to that of an edited version, and to that of the next document.
+
+    The last quarter of the edited text is replaced by the start of the next document.
+    """
+    docs = version_sketch.with_next(_table(spark, data_dir, "documents"))
+    text, after = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
+    size = F.length(text)
+    cut = F.floor(size / 4).cast("int")
+    texts = docs.select("block", "position", F.col("id").alias("doc_id"), text.alias("text"), after.alias("next_text"), size.cast("long").alias("n_chars"),
+                        F.concat(F.substring(text, F.lit(1), size - cut), F.substring(after, F.lit(1), cut)).alias("edited"))
+    rows = texts.select("block", "position", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        F.array(*(version_sketch.digests(F.col(c)) for c in ("text", "edited", "next_text"))).alias("versions"))
+    own, edited = (version_sketch.fingerprint(F.col("versions")[i]) for i in range(2))
+    return version_sketch.likeness(rows, ["block", "position"]).select(
+        "doc_id", "n_chars", "edited_sha256", own.alias("fingerprint"), edited.alias("edited_fingerprint"),
+        F.col("likeness")[0].alias("near_edited"), F.col("likeness")[1].alias("near_next"))
+
+
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, and digests of its ids and of the bytes they decode to."""
     ranks = byte_bpe.vocabulary_path()
