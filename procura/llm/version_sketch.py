@@ -169,10 +169,11 @@ def likeness(rows: DataFrame, by: list[str]) -> DataFrame:
     """``rows`` with ``likeness``: for each version after the first, the share of digests that it has in common with the first, from 0 to 1.
 
     ``rows`` are those of ``uncovered``; the columns ``by`` have to tell them apart.
-    Versions without digests are alike. A row whose sketches don't give away all
+    Versions without digests are alike. A column ``likeness`` is replaced. A row whose sketches don't give away all
     differences is compared again with sketches of twice the size.
     """
     checkpoint_root(rows.sparkSession)
+    rows = rows.drop("likeness")
     columns, done, attempt = rows.columns, [], 0
     while True:
         cells = uncovered(rows, by, attempt)
@@ -185,7 +186,8 @@ def likeness(rows: DataFrame, by: list[str]) -> DataFrame:
         sizes = F.transform("row.versions", lambda v: F.size(v))
         alike = F.transform(F.slice(sizes, 2, F.greatest(F.size(sizes) - 1, F.lit(0))), lambda size, i: F.coalesce(
             1 - F.coalesce(F.col("differ")[i + 1], F.lit(0)) / F.nullif(sizes[0] + size, F.lit(0)), F.lit(1.0)))
-        result = joined.select(*by, "row.*", F.when(~F.col("failed"), alike).alias("likeness")).select(*columns, "likeness").checkpoint()
+        result = joined.select(*by, "row", F.when(~F.col("failed"), alike).alias("likeness")) \
+            .select(*by, "row.*", "likeness").select(*columns, "likeness").checkpoint()
         done.append(result.where("likeness is not null"))
         rows, attempt = result.where("likeness is null").drop("likeness"), attempt + 1
         if rows.isEmpty():
