@@ -238,6 +238,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     """(id, n_tokens, ids) of every row: its whole text's token ids, packed. A NULL or empty text has none."""
     shared = _share(docs.sparkSession, ranks_path)
 
+    @spans.releasing
     def run(batches):
         vocabulary = _vocabulary(shared.value)
         for batch in spans.slices(batches, "text", BLOCK_BYTES):
@@ -253,6 +254,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Rows of ``encode`` with the bytes that their ids stand for, as ``decoded``. NULL ids stand for none."""
     shared = _share(encoded.sparkSession, ranks_path)
 
+    @spans.releasing
     def run(batches):
         vocabulary = _vocabulary(shared.value)
         for batch in spans.slices(batches, "ids", BLOCK_BYTES):

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..plans.workspace import checkpoint_root
+from . import spans
 
 BLOCK, LEAF, SIGNS = 2048, 32, 8
 #: Rounding of a distance between unit vectors; bounds are used only beyond it.
@@ -151,6 +152,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count(F.lit(1)).alias("count"))
     planes = np.random.default_rng(11).normal(size=(SIGNS, 4096))
 
+    @spans.releasing
     def unit(batches):
         for batch in batches:
             packed, codes = [], []
@@ -188,6 +190,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec
     for s in "ab":
         meet = meet.join(packed.select("key", *(F.col(c).alias(c + s) for c in ("block", "nodes", "counts", "units"))), ["key", "block" + s])
 
+    @spans.releasing
     def link(batches):
         for batch in batches:
             for r in range(batch.num_rows):

@@ -208,6 +208,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     that stand on at least ``many`` pages of a host, with different main text
     around them, are deleted. Pages without a host in their URL count as one host.
     """
+    @spans.releasing
     def parse(batches):
         for batch in spans.slices(batches, "html"):
             parsed = [Page(x or "").main_text() for x in batch["html"].to_pylist()]

@@ -92,6 +92,7 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
 
     Each task bundles what it reads, so one vector a task and language is shuffled.
     """
+    @spans.releasing
     def bundle(batches):
         space, sums = Space(), {}
         waiting: dict[str, list] = {}
@@ -136,6 +137,7 @@ def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray, text
     shared = docs.sparkSession.sparkContext.broadcast((languages, prototypes))
     docs = docs.select(*kept, F.lit(UNKNOWN).alias(lang_to), F.lit(0.0).alias(score_to))
 
+    @spans.releasing
     def run(batches):
         names, vectors = shared.value
         scorer = Scorer(vectors) if names else None

@@ -124,6 +124,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     count as often as they occur. A text of fewer words is one shingle. A NULL
     text or one without words has fingerprint 0.
     """
+    @spans.releasing
     def run(batches):
         for batch in spans.slices(batches, "text", 1 << 20):
             yield pa.record_batch([batch["id"], pa.array(fingerprint_column(batch["text"], shingle).view(np.int64))],
@@ -181,6 +182,7 @@ def near_fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> D
         raise ValueError(f"keys find at most {MOST_BITS} differing bits")
     errors = near_errors()
 
+    @spans.releasing
     def emit(batches):
         for batch in batches:
             prints = batch["fingerprint"].to_numpy().view(np.uint64)
@@ -189,6 +191,7 @@ def near_fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> D
                 rows, keys = fuzzy_keys(part, errors)
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(part[rows].view(np.int64))], names=["key", "fingerprint"])
 
+    @spans.releasing
     def link(batches):
         rest_keys, rest = [], []
         def done(keys, prints):

@@ -6,6 +6,9 @@ the per-word work runs in numpy instead of a Python loop.
 
 from __future__ import annotations
 
+import ctypes
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,6 +43,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def release() -> None:
+    """Give freed memory back to the system. Spark keeps its Python workers, and idle ones would hold it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
+def releasing(run):
+    """``run``, a function for ``mapInArrow``, with a release of memory at its end."""
+    @wraps(run)
+    def wrapped(batches):
+        yield from run(batches)
+        release()
+
+    return wrapped
+
+
 def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A string column as one byte array and its n + 1 offsets; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):

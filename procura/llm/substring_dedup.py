@@ -87,6 +87,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
 
     def send(table: pa.Table) -> pa.Table:
+        sent = hashes_to_send(table)
+        spans.release()
+        return sent
+
+    def hashes_to_send(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         _, ids, _, _, _, _, words, first, hashes = _windows(table.select(["id", "text"]), window)
         values, bucket, document, _ = _distinct(ids, words, first, hashes, n)
@@ -111,6 +116,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.table([table["part"], table["bucket"], pa.array(bits, pa.binary())], names=["part", "bucket", "bits"])
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        left = without_repeated(texts, answers)
+        spans.release()
+        return left
+
+    def without_repeated(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return pa.table({"rest": texts["rest"], "text": texts["text"], **{f.name: pa.array([], f.type) for f in KEPT}})
         rows, ids, data, offsets, starts, ends, words, first, hashes = _windows(texts, window)

@@ -132,6 +132,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6000, toxic: float = 0
     rows = F.when(F.col("label") == 1, F.lit(counts.get(1, 0) / toxic)).otherwise(F.lit(counts.get(0, 0) / (1 - toxic)))
     chosen = labels.where(draw * rows < most)
 
+    @spans.releasing
     def bag(batches):
         for batch in spans.slices(batches, "text"):
             bags = [np.unique(subwords(t or ""), return_counts=True) for t in batch["text"].to_pylist()]
@@ -150,6 +151,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     """(id, score) of every row: the probability of label 1 for its whole text; a NULL text scores like an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @spans.releasing
     def run(batches):
         for batch in spans.slices(batches, "text"):
             yield pa.record_batch([batch["id"], pa.array([shared.value.score(t) for t in batch["text"].to_pylist()], pa.float64())], names=["id", "score"])
