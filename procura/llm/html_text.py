@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.workspace import scratch_path
 from . import spans
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
@@ -207,6 +208,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     and a page without main text (a NULL one, too) has an empty text. Containers
     that stand on at least ``many`` pages of a host, with different main text
     around them, are deleted. Pages without a host in their URL count as one host.
+    Parsed pages are stored in the session's checkpoint folder.
     """
     @spans.releasing
     def parse(batches):
@@ -216,9 +218,13 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                        pa.array([[{"hash": h, "rest": r} for h, r in found] for _, found in parsed], PARSED.field(1).type)]
             yield pa.record_batch([batch["id"], batch["url"], *columns], names=["id", "url", *PARSED.names])
 
-    parsed = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")) \
+    # stored, since pages are read again to count and to delete templates
+    path = scratch_path(pages.sparkSession, "pages")
+    pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")) \
         .mapInArrow(parse, f"id long, url string, blocks {TEXTS}, containers array<struct<hash:long,rest:long>>") \
-        .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")))
+        .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))) \
+        .write.parquet(path)
+    parsed = pages.sparkSession.read.parquet(path)
     joined = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n\n")
     plain = parsed.where(F.size("containers") == 0).select("id", "url", joined.alias("text"))
     # only pages with containers are matched with the templates of their host
