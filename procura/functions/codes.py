@@ -1,7 +1,5 @@
 """Category, NAICS and tax-id standardization."""
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,17 +12,9 @@ def category_lookup_value(category: Column) -> Column:
     return F.lower(F.trim(category))
 
 
-def category_standardized(category: Column, aliases: dict | None) -> Column:
-    """Alias display name for a known spelling, else the trimmed value in title case.
-
-    ``aliases`` maps lower-case lookup values to display names; it is inlined
-    as a literal map, so the caller bounds its size (see operators.standardize).
-    """
-    fallback = title_case(F.trim(category))
-    if not aliases:
-        return fallback
-    lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(aliases.items()))])
-    return F.coalesce(F.try_element_at(lookup, category_lookup_value(category)), fallback)
+def category_title(category: Column) -> Column:
+    """The display name of a category without an alias: trimmed, in title case."""
+    return title_case(F.trim(category))
 
 
 def naics_clean(naics: Column) -> Column:

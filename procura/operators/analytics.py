@@ -14,8 +14,9 @@ from ..functions.codes import category_lookup_value
 from ..functions.keys import key_kind
 from ..functions.text import title_case
 from ..functions.timeutil import utc_date, utc_month
-from .marts import exact_sum, source_count
+from .marts import completeness_mean, exact_sum, source_count
 from .resolve import is_contact_key, survivorship_key
+from .standardize import alias_table
 
 ID = "master_supplier_id"
 
@@ -80,11 +81,11 @@ def top_suppliers_per_category(recs: DataFrame, k: int = 5) -> DataFrame:
     """
     survivor = F.min(F.struct(survivorship_key().alias("k"), F.col("supplier_name_clean").alias("name")))
     cells = recs.groupBy("category_standardized", ID).agg(
-        F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")).alias("_spend"),
+        exact_sum(F.col("annual_spend_amount"), null_as_zero=False).alias("_spend"),
         survivor.alias("_survivor"))
     named = cells.withColumn("supplier_name", F.min("_survivor").over(Window.partitionBy(ID))["name"])
     spend = named.where(F.col("category_standardized").isNotNull()) \
-        .withColumn("category_spend", F.coalesce(F.col("_spend"), F.lit(0)).cast("double"))
+        .withColumn("category_spend", F.coalesce(F.col("_spend"), F.lit(0.0)))
     w = Window.partitionBy("category_standardized").orderBy(F.col("category_spend").desc(), F.col(ID).asc())
     top = spend.withColumn("spend_rank", F.row_number().over(w)).where(F.col("spend_rank") <= k)
     return top.select(
@@ -97,10 +98,8 @@ def category_alias_gaps(recs: DataFrame, aliases: DataFrame | dict | None) -> Da
     lookup = category_lookup_value(F.col("category"))
     base = recs.select(lookup.alias("lookup_value"), "category", "source_system") \
         .where(F.col("lookup_value").isNotNull())
-    if isinstance(aliases, DataFrame):
-        base = base.join(aliases.select(F.col("alias").alias("lookup_value")), "lookup_value", "left_anti")
-    elif aliases:
-        base = base.where(~F.col("lookup_value").isin(*list(aliases)))
+    known = alias_table(recs.sparkSession, aliases).select(F.col("alias").alias("lookup_value"))
+    base = base.join(known, "lookup_value", "left_anti")
     return base.groupBy("lookup_value").agg(
         F.first(title_case(F.col("lookup_value"))).alias("standardized_as"),
         F.count(F.lit(1)).alias("record_count"),
@@ -189,17 +188,17 @@ def monthly_supplier_spend(order_recs: DataFrame) -> DataFrame:
     month_no = F.year("order_date") * 12 + F.month("order_date") - 1
     monthly = order_recs.where(F.col("order_date").isNotNull()).groupBy(ID, month_no.alias("_month")).agg(
         F.count(F.lit(1)).alias("order_lines"),
-        F.coalesce(F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")), F.lit(0)).alias("_spend"),
+        exact_sum(F.col("annual_spend_amount")).alias("_spend"),
     )
     w = Window.partitionBy(ID).orderBy("_month")
-    prev = F.when(F.lag("_month").over(w) == F.col("_month") - 1, F.lag("_spend").over(w)).otherwise(F.lit(0))
+    prev = F.when(F.lag("_month").over(w) == F.col("_month") - 1, F.lag("_spend").over(w)).otherwise(F.lit(0.0))
     order_month = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12).cast("int"),
                                   (F.col("_month") % 12 + 1).cast("int"))
     return monthly.select(ID, order_month.alias("order_month"), "order_lines", "_spend", prev.alias("_prev")).select(
         ID, "order_month", "order_lines",
-        F.col("_spend").cast("double").alias("spend"),
-        F.col("_prev").cast("double").alias("prev_month_spend"),
-        (F.col("_spend") - F.col("_prev")).cast("double").alias("spend_change"),
+        F.col("_spend").alias("spend"),
+        F.col("_prev").alias("prev_month_spend"),
+        (F.col("_spend") - F.col("_prev")).alias("spend_change"),
     )
 
 
@@ -220,22 +219,7 @@ def approx_order_value_quantiles(order_recs: DataFrame, accuracy: int = 10_000)
                       F.col("_q")[1].alias("p90_value"))
 
 
-# Widest category pivot produced; beyond it the long form should be used.
-MAX_PIVOT_CATEGORIES = 1_000
-
-
-def completeness_matrix(recs: DataFrame, categories: list | None = None) -> DataFrame:
-    """Mean completeness with states as rows and categories as columns.
-
-    Categories are the record categories in code-point order (or the given
-    list); a missing cell is NULL. The category list is collected with a
-    bound, since each one becomes a column.
-    """
-    if categories is None:
-        rows = recs.where(F.col("category_standardized").isNotNull()).select("category_standardized") \
-            .distinct().limit(MAX_PIVOT_CATEGORIES + 1).collect()
-        if len(rows) > MAX_PIVOT_CATEGORIES:
-            raise ValueError(f"more than {MAX_PIVOT_CATEGORIES} categories; use category_analytics instead")
-        categories = sorted(r[0] for r in rows)
-    mean = F.sum(F.col("completeness_score").cast("decimal(20,4)")).cast("double") / F.count("completeness_score")
-    return recs.groupBy("state_clean").pivot("category_standardized", categories).agg(mean)
+def completeness_matrix(recs: DataFrame) -> DataFrame:
+    """Mean completeness and records of every state and category, NULL included: the cells of a heat map."""
+    return recs.groupBy("state_clean", "category_standardized").agg(
+        completeness_mean().alias("avg_completeness_score"), F.count(F.lit(1)).alias("record_count"))

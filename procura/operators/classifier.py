@@ -64,11 +64,10 @@ ROWS_PER_PARTITION = 200_000
 
 def right_sized(df: DataFrame) -> DataFrame:
     """Keep the table (it is read once per optimizer pass) in as many
-    partitions as its size needs, up to the session's cores."""
+    partitions as its size needs."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, min(cores, -(-rows // ROWS_PER_PARTITION)))
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
     return kept.coalesce(wanted) if kept.rdd.getNumPartitions() > wanted else kept
 
 

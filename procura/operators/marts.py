@@ -42,9 +42,15 @@ MASTER_COLUMNS = [ID] + [o for o, _ in SURVIVOR_FIELDS] + SUMMARY_COLUMNS
 
 
 def exact_sum(c: Column, null_as_zero: bool = True) -> Column:
-    """Sum of a double column through decimal(38,10), returned as double."""
-    s = F.sum(c.cast("decimal(38,10)"))
-    return (F.coalesce(s, F.lit(0)) if null_as_zero else s).cast("double")
+    """Sum of a double column through decimal(28,10), returned as double.
+
+    Values that this decimal can't hold (from 1e18 on, NaN, infinite) are added as doubles.
+    """
+    exact = c.cast("double").try_cast("decimal(28,10)")
+    s = F.sum(exact).cast("double")
+    beyond = F.sum(F.when(exact.isNull(), c.cast("double")))
+    total = F.when(beyond.isNull(), s).otherwise(beyond + F.coalesce(s, F.lit(0.0)))
+    return F.coalesce(total, F.lit(0.0)) if null_as_zero else total
 
 
 def completeness_mean(c: Column = None) -> Column:
@@ -104,10 +110,6 @@ def spend_summary(recs: DataFrame) -> DataFrame:
     )
 
 
-def entity_record_counts(recs: DataFrame) -> DataFrame:
-    return recs.groupBy(ID).agg(F.count(F.lit(1)).alias("_entity_records"))
-
-
 def category_analytics(recs: DataFrame) -> DataFrame:
     """Per (category, state) of each record, NULL kept as a value: distinct
     entities, spend, mean completeness and the largest entity size.
@@ -117,14 +119,14 @@ def category_analytics(recs: DataFrame) -> DataFrame:
     (an entity has at most one row per cell), so records are read once.
     """
     cell = recs.groupBy("category_standardized", "state_clean", ID).agg(
-        F.sum(F.col("annual_spend_amount").cast("decimal(38,10)")).alias("_spend"),
+        exact_sum(F.col("annual_spend_amount"), null_as_zero=False).alias("_spend"),
         F.sum(F.col("completeness_score").cast("decimal(20,4)")).alias("_completeness"),
         F.count(F.lit(1)).alias("_records"),
     )
     joined = cell.withColumn("_entity_records", F.sum("_records").over(Window.partitionBy(ID)))
     return joined.groupBy("category_standardized", "state_clean").agg(
         F.count(F.lit(1)).alias("supplier_count"),
-        F.coalesce(F.sum("_spend"), F.lit(0)).cast("double").alias("total_annual_spend"),
+        exact_sum(F.col("_spend")).alias("total_annual_spend"),
         (F.sum("_completeness").cast("double") / F.sum("_records")).alias("avg_completeness_score"),
         F.max("_entity_records").cast("long").alias("max_duplicate_record_count"),
     )

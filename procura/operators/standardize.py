@@ -8,7 +8,7 @@ content hash, and so every entity id, reproducible from the stored table;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codes, contacts, measures, names, places
@@ -17,10 +17,6 @@ from ..functions.text import half_up_ratio, is_filled
 from ..schema import SILVER_STANDARDIZED_COLUMNS, TRANSACTION_RECORD_TYPE
 from ..sources.feeds import FeedSpec
 
-# Alias dictionaries up to this size are inlined as a literal map; larger ones
-# are joined.
-MAX_INLINE_ALIASES = 10_000
-
 # Fields whose presence scores a transaction record, and every other record.
 TRANSACTION_FIELDS = ["supplier_name_clean", "category_standardized", "order_date_typed",
                       "annual_spend_amount", "order_status_clean"]
@@ -28,35 +24,27 @@ PROFILE_FIELDS = ["supplier_name_clean", "email_clean", "phone_digits", "city_cl
                   "country_clean", "category_standardized", "naics_code_clean"]
 
 
-def alias_dictionary(category_aliases: DataFrame | dict | None):
-    """Aliases as a dict when small enough to inline, else the DataFrame itself."""
+def alias_table(spark: SparkSession, category_aliases: DataFrame | dict | None) -> DataFrame:
+    """(alias, display_name), one row per alias: the first display name of a repeated one."""
     if category_aliases is None or isinstance(category_aliases, dict):
-        return {str(k).strip().lower(): v for k, v in (category_aliases or {}).items()}
-    rows = category_aliases.select("alias", "display_name").limit(MAX_INLINE_ALIASES + 1).collect()
-    if len(rows) > MAX_INLINE_ALIASES:
-        return category_aliases
-    return {r["alias"]: r["display_name"] for r in rows}
+        category_aliases = spark.createDataFrame(list((category_aliases or {}).items()), "alias string, display_name string")
+    return category_aliases.where(F.col("alias").isNotNull()).groupBy("alias").agg(F.min("display_name").alias("display_name"))
 
 
 def transaction_sources(specs: list[FeedSpec]) -> list[str]:
     return [s.source_name for s in specs if s.record_type == TRANSACTION_RECORD_TYPE]
 
 
-def _with_category(df: DataFrame, aliases) -> DataFrame:
-    if isinstance(aliases, DataFrame):
-        table = aliases.select(F.col("alias").alias("_alias"), F.col("display_name").alias("_display"))
-        joined = df.join(table, codes.category_lookup_value(F.col("category")) == F.col("_alias"), "left")
-        return joined.withColumn(
-            "category_standardized",
-            F.coalesce(F.col("_display"), codes.category_standardized(F.col("category"), None)),
-        ).drop("_alias", "_display")
-    return df.withColumn("category_standardized", codes.category_standardized(F.col("category"), aliases))
+def _with_category(df: DataFrame, aliases: DataFrame | dict | None) -> DataFrame:
+    table = alias_table(df.sparkSession, aliases).toDF("_alias", "_display")
+    joined = df.join(table, codes.category_lookup_value(F.col("category")) == F.col("_alias"), "left")
+    return joined.withColumn("category_standardized", F.coalesce("_display", codes.category_title(F.col("category")))).drop("_alias", "_display")
 
 
 def derive_columns(canonical: DataFrame, aliases=None, transaction_feeds: list[str] = ()) -> DataFrame:
     """Add the 24 derived columns (plus a typed order date used for scoring).
 
-    Narrow projections only: no shuffle, no Python.
+    Projections, and one join with the category aliases.
     """
     c = F.col
     df = canonical.withColumns({
@@ -104,7 +92,7 @@ def standardize(canonical: DataFrame, aliases=None, transaction_feeds: list[str]
     """The 55-column silver record: canonical text, lineage, derived columns."""
     if "batch_id" not in canonical.columns:
         canonical = canonical.withColumn("batch_id", F.lit(None).cast("string"))
-    derived = derive_columns(canonical, alias_dictionary(aliases), list(transaction_feeds))
+    derived = derive_columns(canonical, aliases, list(transaction_feeds))
     return derived.select(*SILVER_STANDARDIZED_COLUMNS)
 
 

@@ -3,13 +3,11 @@
 Each function takes a SparkSession and the folder holding the tables
 (``<table>.parquet``) and returns a DataFrame. Jobs that store tables write
 them under a fresh folder in the session's checkpoint root. Batch and run ids
-are fixed, so results are reproducible.
+have fixed defaults, so results are reproducible but for the time of a quality run.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +16,12 @@ from ..operators import analytics, marts, reports
 from ..operators.quality import failed_records, run_quality_checks
 from ..operators.resolve import entity_sizes, records, resolve
 from ..sources.tables import LayerStore
-from .inputs import Inputs, load_inputs
+from .inputs import Inputs, load_inputs, table_path
 from .pipeline import Pipeline, bronze_presence, export_extracts
 from .workspace import scratch_path
 
 BATCH_ID = "batch-0001"
 DQ_RUN_ID = "dq-batch-0001"
-RUN_TIMESTAMP = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -53,7 +50,7 @@ def _quality(spark, data_dir) -> DataFrame:
     inp = _inputs(spark, data_dir)
     silver = inp.silver(BATCH_ID)
     tables = {schema.SILVER_STANDARDIZED: records(silver), schema.SILVER_DEDUPLICATED: records(resolve(silver))}
-    return run_quality_checks(spark, tables, inp.quality_rules, DQ_RUN_ID, RUN_TIMESTAMP)
+    return run_quality_checks(spark, tables, inp.quality_rules, DQ_RUN_ID)
 
 
 # --- standardization -------------------------------------------------------
@@ -301,12 +298,12 @@ def approx_order_value_quantiles(spark, data_dir):
 
 # --- stored layers -----------------------------------------------------------
 
-def _pipeline(spark, data_dir, label) -> Pipeline:
-    return Pipeline(_inputs(spark, data_dir), _store(spark, label), BATCH_ID, DQ_RUN_ID, RUN_TIMESTAMP)
+def _pipeline(spark, data_dir, label, batch_id: str = BATCH_ID) -> Pipeline:
+    return Pipeline(_inputs(spark, data_dir), _store(spark, label), batch_id, f"dq-{batch_id}")
 
 
-def land_bronze_feeds(spark, data_dir):
-    return _pipeline(spark, data_dir, "bronze").land_bronze()
+def land_bronze_feeds(spark, data_dir, batch_id: str = BATCH_ID):
+    return _pipeline(spark, data_dir, "bronze", batch_id).land_bronze()
 
 
 def bronze_presence_check(spark, data_dir):
@@ -315,8 +312,8 @@ def bronze_presence_check(spark, data_dir):
     return bronze_presence(pipeline.store, [s.source_name for s in pipeline.inputs.specs])
 
 
-def run_full_refresh(spark, data_dir):
-    return _pipeline(spark, data_dir, "refresh").run()
+def run_full_refresh(spark, data_dir, batch_id: str = BATCH_ID):
+    return _pipeline(spark, data_dir, "refresh", batch_id).run()
 
 
 def table_census(spark, data_dir):
@@ -341,13 +338,12 @@ def upsert_order_current_state(spark, data_dir):
 
 def append_batch_history(spark, data_dir):
     from .incremental import append_history, batch_record_counts
-    return batch_record_counts(append_history(_inputs(spark, data_dir), scratch_path(spark, "history")))
+    return batch_record_counts(append_history(_inputs(spark, data_dir), scratch_path(spark, "history"), batches_per_job=12))
 
 
 def upsert_supplier_master(spark, data_dir):
     from .incremental import upsert_master
-    master = upsert_master(_inputs(spark, data_dir), scratch_path(spark, "master-upsert"), BATCH_ID,
-                           batches_per_job=6)
+    master = upsert_master(_inputs(spark, data_dir), scratch_path(spark, "master-upsert"))
     return master.select("master_supplier_id", "supplier_name", "category_standardized", "state_clean",
                          "source_system", "source_record_count", "source_system_count", "duplicate_record_count",
                          "avg_completeness_score", "activity_count", "last_activity_date")
@@ -360,7 +356,7 @@ def stream_order_arrivals(spark, data_dir):
     inp = _inputs(spark, data_dir)
     spec = inp.spec("purchase_orders")
     schema_ = inp.feeds["purchase_orders"].schema
-    return stream_order_totals(spark, data_dir, "purchase_orders.parquet", schema_, spec, inp.category_aliases,
+    return stream_order_totals(spark, table_path(data_dir, "purchase_orders"), schema_, spec, inp.category_aliases,
                                [spec.source_name], scratch_path(spark, "order-stream"), BATCH_ID)
 
 
@@ -369,7 +365,7 @@ def stream_activity_latest(spark, data_dir):
     inp = _inputs(spark, data_dir)
     spec = inp.spec("activity_extract")
     schema_ = inp.feeds["activity_extract"].schema
-    return stream_latest_activity(spark, data_dir, "activity_extract.parquet", schema_, spec, inp.category_aliases,
+    return stream_latest_activity(spark, table_path(data_dir, "activity_extract"), schema_, spec, inp.category_aliases,
                                   scratch_path(spark, "activity-stream"), BATCH_ID)
 
 

@@ -1,18 +1,19 @@
 """Incremental loads: feed rows arrive in monthly batches and are merged into
 stored tables.
 
-A batch is the UTC calendar month of a row's landed_at. Every applied batch is
-recorded in a commit log next to the table, so a stopped run resumes with the
-first batch not yet recorded, and applying a recorded batch again changes
-nothing. Merges are associative, so several pending batches may be merged by
-one job (``batches_per_job``); each still gets its own commit record.
+A batch is the UTC calendar month of a row's landed_at. Every version of a stored
+table has one commit record: the batches that it includes, each with the number
+of rows it had. A version counts only once its record is written, so a run that
+stops at any point resumes from the last recorded version. A batch whose number of rows
+has changed since is applied again, and what it added before is replaced.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,52 +24,56 @@ from .inputs import Inputs
 
 
 class CommitLog:
-    """Applied batches of a stored table: one small record per batch."""
+    """The versions of a stored table: one record, in one file, for each."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def committed(self) -> dict:
-        """batch id -> version of the stored table that includes it."""
+    def last(self) -> tuple[int, dict[str, int]]:
+        """The last recorded version (-1 if none), and its batches with their rows."""
         try:
-            rows = self.spark.read.parquet(self.path).select("batch_id", "version").collect()
-        except AnalysisException:
-            return {}
-        return {r["batch_id"]: r["version"] for r in rows}
-
-    def commit(self, batch_ids: list, version: int) -> None:
-        now = datetime.now(timezone.utc)
-        for b in batch_ids:
-            rec = self.spark.range(1).select(F.lit(b).alias("batch_id"), F.lit(version).alias("version"),
-                                             F.lit(now).alias("committed_at"))
-            rec.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{_folder(b)}")
-
-
-def _folder(batch_id: str) -> str:
-    return "batch_" + "".join(ch if ch.isalnum() else "_" for ch in batch_id)
-
-
-def arrival_months(frames: list, ts_col: str = "landed_at") -> list[str]:
-    """Distinct UTC months of arrival, in order (one short list per calendar)."""
-    months = None
-    for f in frames:
-        m = f.select(utc_month(F.col(ts_col)).alias("m")).where(F.col("m").isNotNull()).distinct()
-        months = m if months is None else months.union(m)
-    return sorted(r["m"] for r in months.distinct().collect())
-
-
-def _pending(log: CommitLog, batches: list) -> tuple[list, int]:
-    done = log.committed()
-    todo = [b for b in batches if b not in done]
-    last = max(done.values()) if done else -1
-    return todo, last
-
-
-def _chunks(items: list, size: int | None):
-    size = size or len(items) or 1
-    for i in range(0, len(items), size):
-        yield items[i:i + size]
+            newest = self.spark.read.option("recursiveFileLookup", True).schema("version long, batches map<string,long>") \
+                .parquet(self.path).orderBy(F.desc("version")).first()
+        except AnalysisException:  # nothing has been stored yet
+            return -1, {}
+        return (newest["version"], dict(newest["batches"])) if newest else (-1, {})
+
+    def commit(self, version: int, batches: dict[str, int]) -> None:
+        self.spark.createDataFrame([(version, batches)], "version long, batches map<string,long>") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/version_{version}")
+
+
+def arrivals(frames: list[DataFrame], ts_col: str = "landed_at") -> dict[str, int]:
+    """Rows that arrived in each UTC month, in order: one short list per calendar."""
+    months = reduce(DataFrame.union, [f.select(utc_month(F.col(ts_col)).alias("month")) for f in frames])
+    return {r["month"]: r["count"] for r in months.where("month is not null").groupBy("month").count().orderBy("month").collect()}
+
+
+def in_months(months: list[str], ts_col: str = "landed_at") -> Column:
+    """Whether a row arrived in these months, as ranges of time, which reach the scan."""
+    def start(index: int) -> Column:
+        return F.lit(datetime(index // 12, index % 12 + 1, 1, tzinfo=timezone.utc))
+
+    ranges: list[list[int]] = []
+    for index in sorted(int(m[:4]) * 12 + int(m[5:]) - 1 for m in months):
+        if ranges and ranges[-1][1] == index:
+            ranges[-1][1] += 1
+        else:
+            ranges.append([index, index + 1])
+    return reduce(Column.__or__, [(F.col(ts_col) >= start(a)) & (F.col(ts_col) < start(b)) for a, b in ranges])
+
+
+def _pending(log: CommitLog, found: dict[str, int], size: int | None):
+    """(version, months to apply, all months the version then includes), for each version still to be stored."""
+    version, done = log.last()
+    todo = [m for m, rows in found.items() if done.get(m) != rows]
+    size = size or len(todo) or 1
+    for i in range(0, len(todo), size):
+        months = todo[i:i + size]
+        done = done | {m: found[m] for m in months}
+        version += 1
+        yield version, months, done
 
 
 def latest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -87,38 +92,33 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, root: str, key: s
                          order_col: str = "landed_at", batches_per_job: int | None = 1) -> DataFrame:
     """Merge monthly arrival batches into a current-state table keyed by ``key``.
 
-    Version v of the table lives at <root>/state/v=<v>; the commit log records
-    which batches each version includes.
+    Version v of the table lives at <root>/state/v=<v>. Merging rows that the table
+    has seen changes nothing, so a batch may be applied again.
     """
-    log = CommitLog(spark, f"{root}/_commits")
-    todo, version = _pending(log, arrival_months([rows]))
-    for chunk in _chunks(todo, batches_per_job):
-        batch = rows.where(utc_month(F.col("landed_at")).isin(*chunk))
-        if version >= 0:
-            batch = spark.read.parquet(f"{root}/state/v={version}").unionByName(batch)
-        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(f"{root}/state/v={version + 1}")
-        version += 1
-        log.commit(chunk, version)
-    return spark.read.parquet(f"{root}/state/v={version}")
+    log = CommitLog(spark, f"{root}/commits")
+    for version, months, included in _pending(log, arrivals([rows]), batches_per_job):
+        batch = rows.where(in_months(months))
+        if version > 0:
+            batch = spark.read.parquet(f"{root}/state/v={version - 1}").unionByName(batch)
+        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(f"{root}/state/v={version}")
+        log.commit(version, included)
+    return spark.read.parquet(f"{root}/state/v={log.last()[0]}")
 
 
-def append_history(inputs: Inputs, root: str, batches_per_job: int | None = None) -> DataFrame:
-    """Land and standardize every monthly batch into a history table
-    partitioned by batch_id; reprocessing a batch replaces its partition.
+def append_history(inputs: Inputs, root: str, batches_per_job: int | None = 1) -> DataFrame:
+    """Land and standardize monthly batches into a history table partitioned by
+    batch_id; reprocessing a batch replaces its partition.
 
     Returns the history table.
     """
     spark = inputs.spark
-    log = CommitLog(spark, f"{root}/_commits")
+    log = CommitLog(spark, f"{root}/commits")
     history = f"{root}/history"
-    todo, version = _pending(log, arrival_months(list(inputs.feeds.values())))
-    for chunk in _chunks(todo, batches_per_job):
-        part = inputs.filtered(utc_month(F.col("landed_at")).isin(*chunk))
-        silver = part.silver(utc_month(F.col("landed_at")))
+    for version, months, included in _pending(log, arrivals(list(inputs.feeds.values())), batches_per_job):
+        silver = inputs.filtered(in_months(months)).silver(utc_month(F.col("landed_at")))
         (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(history))
-        version += 1
-        log.commit(chunk, version)
+        log.commit(version, included)
     return spark.read.parquet(history).withColumn("batch_id", F.col("batch_id").cast("string"))
 
 
@@ -128,11 +128,11 @@ def batch_record_counts(history: DataFrame) -> DataFrame:
 
 # --- golden records kept current by merging entity states ---------------------
 
-def entity_state(recs: DataFrame) -> DataFrame:
-    """Mergeable per-entity state: survivor, record count, exact completeness
+def entity_state(recs: DataFrame, *by: str) -> DataFrame:
+    """Mergeable state of each entity (and each value of ``by``): survivor, record count, exact completeness
     sum, source set (bounded by the number of feeds), activity maxima."""
     fields = F.struct(*[F.col(src).alias(out) for out, src in marts.SURVIVOR_FIELDS])
-    return recs.groupBy("master_supplier_id").agg(
+    return recs.groupBy(*by, "master_supplier_id").agg(
         F.min(F.struct(survivorship_key().alias("k"), fields.alias("v"))).alias("survivor"),
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("completeness_score").cast("decimal(20,4)")).cast("decimal(38,4)").alias("completeness_sum"),
@@ -167,21 +167,31 @@ def master_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def upsert_master(inputs: Inputs, root: str, batch_id: str, batches_per_job: int | None = 1) -> DataFrame:
-    """Keep a stored entity-state table current, one monthly batch at a time.
+def upsert_master(inputs: Inputs, root: str, batches_per_job: int | None = 1) -> DataFrame:
+    """Keep a stored master of golden records current, one monthly batch at a time.
 
-    New entities are inserted and touched ones replaced by the merge of their
-    stored state with the batch's records. Returns the golden records.
+    What each month says of its entities is stored apart, under <root>/months, so
+    that a month can be applied again. The master is merged from the stored state
+    of the version before and the new months, or from all months if one of them is
+    applied again. Returns the golden records of the last version; their batch_id is
+    the month in which the surviving record arrived.
     """
     spark = inputs.spark
-    log = CommitLog(spark, f"{root}/_commits")
-    todo, version = _pending(log, arrival_months(list(inputs.feeds.values())))
-    for chunk in _chunks(todo, batches_per_job):
-        part = inputs.filtered(utc_month(F.col("landed_at")).isin(*chunk))
-        state = entity_state(records(part.silver(batch_id)))
-        if version >= 0:
-            state = merge_entity_states(spark.read.parquet(f"{root}/state/v={version}").unionByName(state))
-        state.write.mode("overwrite").parquet(f"{root}/state/v={version + 1}")
-        version += 1
-        log.commit(chunk, version)
-    return master_from_state(spark.read.parquet(f"{root}/state/v={version}"))
+    log = CommitLog(spark, f"{root}/commits")
+    _, before = log.last()
+    pending = list(_pending(log, arrivals(list(inputs.feeds.values())), batches_per_job))
+    if pending:
+        new = inputs.filtered(in_months([m for _, months, _ in pending for m in months]))
+        (entity_state(records(new.silver(utc_month(F.col("landed_at")))), "batch_id").withColumnRenamed("batch_id", "month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/months"))
+    for version, months, included in pending:
+        again = before.keys() & set(months)
+        state = spark.read.parquet(f"{root}/months") \
+            .where(F.col("month").cast("string").isin(list(included if again else months))).drop("month")
+        if version > 0 and not again:
+            state = state.unionByName(spark.read.parquet(f"{root}/state/v={version - 1}"))
+        merge_entity_states(state).write.mode("overwrite").parquet(f"{root}/state/v={version}")
+        master_from_state(spark.read.parquet(f"{root}/state/v={version}")).write.mode("overwrite").parquet(f"{root}/master/v={version}")
+        log.commit(version, included)
+        before = included
+    return spark.read.parquet(f"{root}/master/v={log.last()[0]}")

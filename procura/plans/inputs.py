@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.conform import canonical_union
-from ..operators.standardize import alias_dictionary, standardize, transaction_sources
+from ..operators.standardize import standardize, transaction_sources
 from ..sources.bronze import add_lineage
 from ..sources.feeds import FeedSpec, feed_specs
 
@@ -21,7 +21,7 @@ class Inputs:
     spark: SparkSession
     feeds: Mapping         # feed name -> DataFrame of raw columns, src_file, landed_at
     specs: list            # FeedSpec, priority order
-    category_aliases: DataFrame | dict | None  # a dict once resolved by alias_dictionary
+    category_aliases: DataFrame | dict | None
     quality_rules: DataFrame | None
 
     def spec(self, name: str) -> FeedSpec:
@@ -97,11 +97,6 @@ def load_inputs(spark: SparkSession, data_dir: str, feed_sources: DataFrame | No
     sources = feed_sources if feed_sources is not None else spark.read.parquet(table_path(data_dir, "feed_sources"))
     specs = feed_specs(sources)
     feeds = LazyFeeds({s.source_name: spark.read.parquet(table_path(data_dir, s.source_name)) for s in specs})
-    aliases = alias_dictionary(spark.read.parquet(table_path(data_dir, "category_aliases")))
+    aliases = spark.read.parquet(table_path(data_dir, "category_aliases"))
     rules = spark.read.parquet(table_path(data_dir, "quality_rules"))
     return Inputs(spark, feeds, specs, aliases, rules)
-
-
-def arrival_month_predicate(month: str):
-    from ..functions.timeutil import utc_month
-    return utc_month(F.col("landed_at")) == F.lit(month)

@@ -18,7 +18,7 @@ from ..operators.conform import canonical_union
 from ..operators.quality import run_quality_checks
 from ..operators.resolve import records, resolve
 from ..operators.standardize import standardize, transaction_sources
-from ..sources.bronze import add_lineage, land_summary, new_batch_id
+from ..sources.bronze import add_lineage, land_summary
 from ..sources.feeds import safe_name
 from ..sources.tables import LayerStore
 from .inputs import Inputs
@@ -34,13 +34,13 @@ def bronze_table(feed: str) -> str:
 class Pipeline:
     """One batch of the supplier pipeline over a layer store."""
 
-    def __init__(self, inputs: Inputs, store: LayerStore, batch_id: str | None = None,
+    def __init__(self, inputs: Inputs, store: LayerStore, batch_id: str,
                  dq_run_id: str | None = None, run_timestamp: datetime | None = None):
         self.inputs = inputs
         self.store = store
         self.spark = inputs.spark
-        self.batch_id = batch_id or new_batch_id()
-        self.dq_run_id = dq_run_id
+        self.batch_id = batch_id
+        self.dq_run_id = dq_run_id or batch_id
         self.run_timestamp = run_timestamp
 
     # stage 1

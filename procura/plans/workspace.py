@@ -1,8 +1,8 @@
 """Where jobs keep checkpoints and intermediate tables.
 
-On a cluster the shared folder named by ``spark.checkpoint.dir`` is used. Only
-when a session has none (a local session, a test) is a fresh local folder
-created and registered.
+The shared folder named by ``spark.checkpoint.dir`` is used. Only a local session
+without one gets a fresh local folder; on a cluster its absence is an error, since
+executors would each write to a disk of their own.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering a local one if unset."""
+    """The session's checkpoint folder; a local session without one gets a new local folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith(("local[", "local-")) and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = configured or tempfile.mkdtemp(prefix="procura-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import secrets
-from datetime import datetime, timezone
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .feeds import FeedSpec
 
 
-def new_batch_id(now: datetime | None = None) -> str:
-    """A batch id of the form <UTC yyyyMMddTHHmmssZ>-<8 hex>."""
-    now = now or datetime.now(timezone.utc)
-    return f"{now.strftime('%Y%m%dT%H%M%SZ')}-{secrets.token_hex(4)}"
-
-
 def add_lineage(feed: DataFrame, spec: FeedSpec, batch_id) -> DataFrame:
     """All raw columns unchanged, plus source_system, ingestion_timestamp (the
     row's landed_at), batch_id, raw_file_name (src_file) and source_priority.

@@ -17,10 +17,6 @@ from ..schema import CANONICAL_COLUMNS, FEED_FORMATS, RECORD_TYPES
 
 DEFAULT_PRIORITY = 99
 
-# Configuration tables are small by nature; reading more rows than this means
-# the table is not a configuration table and is refused.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -61,17 +57,14 @@ def check_format(file_format: str) -> str:
     return name
 
 
-def collect_config(df: DataFrame, what: str) -> list:
-    """Collect a configuration table, refusing one that is not configuration-sized."""
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return [r.asDict(recursive=True) for r in rows]
+def collect_config(df: DataFrame) -> list:
+    """The rows of a configuration table (one per feed or rule) as dicts."""
+    return [r.asDict(recursive=True) for r in df.collect()]
 
 
 def feed_specs(feed_sources: DataFrame) -> list[FeedSpec]:
     """Feed definitions from a feed_sources table, in priority then name order."""
-    specs = [FeedSpec.from_dict(r) for r in collect_config(feed_sources, "feed_sources")]
+    specs = [FeedSpec.from_dict(r) for r in collect_config(feed_sources)]
     return sorted(specs, key=lambda s: (s.source_priority, s.source_name))
 
 

@@ -1,35 +1,35 @@
 """Streaming reads of feed files and stateful aggregations into stored tables.
 
-A feed folder is read as a file stream (files are taken in arrival order);
-each row is landed, mapped and standardized exactly like a batch row. State
-lives in the stream's checkpoint, so a restarted query resumes where it
-stopped and neither loses nor double-counts rows. Each micro-batch rewrites
-the stored result table from the full aggregate state, so a repeated batch
-leaves the same table.
+A feed table is read as a file stream, oldest files first; each row is landed,
+mapped and standardized exactly like a batch row. State lives in the stream's
+checkpoint, so a restarted query resumes where it stopped and neither loses nor
+double-counts rows. Each micro-batch stores the rows of the keys that it changed,
+under its own number, so a repeated batch replaces itself; readers take the newest
+row of each key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.timeutil import utc_date
 from ..operators.conform import map_to_canonical
+from ..operators.marts import exact_sum
 from ..operators.resolve import records
 from ..operators.standardize import standardize
 from ..sources.bronze import add_lineage
 from ..sources.feeds import FeedSpec
 
 
-def read_feed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet feed files of a folder as a stream, oldest files first."""
+def read_feed_stream(spark: SparkSession, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of them, as a stream, oldest files first."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, _, name = table.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")  # a pattern may also match a single file
 
 
 def standardized_stream(stream: DataFrame, spec: FeedSpec, aliases, transaction_feeds, batch_id: str) -> DataFrame:
@@ -38,15 +38,17 @@ def standardized_stream(stream: DataFrame, spec: FeedSpec, aliases, transaction_
     return records(standardize(canonical, aliases, transaction_feeds))
 
 
-def run_to_table(aggregate: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Run a streaming aggregate over everything available, storing its full
-    state as a table after every micro-batch."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+def run_to_table(aggregate: DataFrame, key: str, table_path: str, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregate over everything available; the table's newest row of each key."""
+    def store(changed: DataFrame, number: int) -> None:
+        changed.withColumn("changed_in", F.lit(number).cast("long")).write.mode("overwrite").parquet(f"{table_path}/batch_{number}")
 
-    query = (aggregate.writeStream.outputMode("complete").foreachBatch(store)
+    query = (aggregate.writeStream.outputMode("update").foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    schema = StructType([*aggregate.schema.fields, StructField("changed_in", LongType())])
+    rows = aggregate.sparkSession.read.option("recursiveFileLookup", True).schema(schema).parquet(table_path)
+    return rows.groupBy(key).agg(F.max_by(F.struct(*(c for c in aggregate.columns if c != key)), "changed_in").alias("row")).select(key, "row.*")
 
 
 def order_day_totals(order_recs: DataFrame, late_days: int = 30) -> DataFrame:
@@ -55,7 +57,7 @@ def order_day_totals(order_recs: DataFrame, late_days: int = 30) -> DataFrame:
     late = F.datediff(utc_date(F.col("ingestion_timestamp")), F.col("order_date")) > late_days
     return order_recs.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
         F.count(F.lit(1)).alias("order_lines"),
-        F.sum(F.coalesce(F.col("annual_spend_amount").cast("decimal(38,10)"), F.lit(0))).alias("total_spend"),
+        exact_sum(F.col("annual_spend_amount")).alias("total_spend"),
         F.count_if(late).alias("late_lines"),
     )
 
@@ -72,20 +74,17 @@ def latest_activity(activity_recs: DataFrame) -> DataFrame:
         F.min(pick).alias("_latest"), F.count(F.lit(1)).alias("extracts_seen"))
 
 
-def stream_order_totals(spark: SparkSession, folder: str, file_glob: str | None, schema, spec: FeedSpec,
-                        aliases, transaction_feeds, root: str, batch_id: str) -> DataFrame:
-    stream = read_feed_stream(spark, folder, schema, file_glob)
+def stream_order_totals(spark: SparkSession, table: str, schema, spec: FeedSpec, aliases, transaction_feeds,
+                        root: str, batch_id: str, files_per_batch: int | None = None) -> DataFrame:
+    stream = read_feed_stream(spark, table, schema, files_per_batch)
     totals = order_day_totals(standardized_stream(stream, spec, aliases, transaction_feeds, batch_id))
-    run_to_table(totals, f"{root}/order_day_totals", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/order_day_totals").select(
-        "order_date", "order_lines", F.col("total_spend").cast("double").alias("total_spend"), "late_lines")
+    return run_to_table(totals, "order_date", f"{root}/order_day_totals", f"{root}/_checkpoint")
 
 
-def stream_latest_activity(spark: SparkSession, folder: str, file_glob: str | None, schema, spec: FeedSpec,
-                           aliases, root: str, batch_id: str) -> DataFrame:
-    stream = read_feed_stream(spark, folder, schema, file_glob)
+def stream_latest_activity(spark: SparkSession, table: str, schema, spec: FeedSpec, aliases, root: str, batch_id: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    stream = read_feed_stream(spark, table, schema, files_per_batch)
     latest = latest_activity(standardized_stream(stream, spec, aliases, [], batch_id))
-    run_to_table(latest, f"{root}/latest_activity", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/latest_activity").select(
+    return run_to_table(latest, "supplier_name_match_key", f"{root}/latest_activity", f"{root}/_checkpoint").select(
         "supplier_name_match_key", "_latest.landed_at", "_latest.activity_count", "_latest.last_activity_date",
         "_latest.risk_signal", "extracts_seen")

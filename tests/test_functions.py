@@ -60,10 +60,7 @@ def test_places(spark):
 
 
 def test_codes(spark):
-    aliases = {"it services": "IT Services", "mro": "Maintenance, Repair, and Operations"}
-    got = one_col(spark, ["  MRO ", "It Services", "raw GOODS", None], lambda c: codes.category_standardized(c, aliases))
-    assert got == ["Maintenance, Repair, and Operations", "IT Services", "Raw Goods", None]
-    assert one_col(spark, ["x"], lambda c: codes.category_standardized(c, {})) == ["X"]
+    assert one_col(spark, [" raw GOODS", None], codes.category_title) == ["Raw Goods", None]
     assert one_col(spark, ["54-1510", "n/a", None], codes.naics_clean) == ["541510", "", None]
     tax = one_col(spark, [" 12-3456789 ", "BAD", "123456789", None], codes.tax_id_clean)
     assert one_col(spark, tax, codes.tax_id_is_valid) == [True, False, False, None]

@@ -88,7 +88,7 @@ def test_master_upsert_equals_full_build(spark, small_dir, scratch):
     cols = ["master_supplier_id", "supplier_name", "category_standardized", "state_clean", "source_system",
             "source_record_count", "source_system_count", "duplicate_record_count", "activity_count",
             "last_activity_date"]
-    got = upsert_master(inputs, os.path.join(scratch, "m"), "b", batches_per_job=5).select(cols)
+    got = upsert_master(inputs, os.path.join(scratch, "m"), batches_per_job=5).select(cols)
     want = marts.supplier_master(catalog.records(inputs.silver("b"))).select(cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -97,11 +97,17 @@ def test_stream_restart_does_not_double_count(spark, small_dir, scratch):
     from procura.streaming.feeds import stream_order_totals
     inputs = load_inputs(spark, small_dir)
     spec = inputs.spec("purchase_orders")
-    args = (spark, small_dir, "purchase_orders.parquet", inputs.feeds["purchase_orders"].schema, spec,
-            inputs.category_aliases, [spec.source_name], os.path.join(scratch, "s"), "b")
+    orders = inputs.feeds["purchase_orders"].sortWithinPartitions("landed_at").repartition(5)
+    table = os.path.join(scratch, "purchase_orders.parquet")  # a table stored as a folder of files
+    orders.where("hash(PO_ID) % 3 != 0").write.parquet(table)
+    args = (spark, table, orders.schema, spec, inputs.category_aliases, [spec.source_name], os.path.join(scratch, "s"), "b", 2)
     first = sorted(map(tuple, stream_order_totals(*args).collect()))
+    assert first == sorted(map(tuple, stream_order_totals(*args).collect()))
+    orders.where("hash(PO_ID) % 3 = 0").write.mode("append").parquet(table)  # files that arrive later
     second = sorted(map(tuple, stream_order_totals(*args).collect()))
-    assert first == second
+    whole = catalog.stream_order_arrivals(spark, small_dir).collect()
+    assert [x[:2] + x[3:] for x in second] == [x[:2] + x[3:] for x in sorted(map(tuple, whole))]
+    first = second
     dated = catalog._order_records(spark, small_dir).where(F.col("order_date").isNotNull()).count()
     assert sum(r[1] for r in first) == dated
 

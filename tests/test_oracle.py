@@ -21,6 +21,9 @@ def check(spark, data_dir, name):
     cols, expected = duckdb_rows(data_dir, ORACLES[name])
     df = getattr(catalog, name)(spark, data_dir)
     assert df.columns == cols
+    if "run_timestamp" in cols:  # the time of the run
+        at = cols.index("run_timestamp")
+        df, expected = df.drop("run_timestamp"), [r[:at] + r[at + 1:] for r in expected]
     ok, msg = rows_match([tuple(r) for r in df.collect()], expected)
     assert ok, msg
 
