@@ -234,8 +234,14 @@ def vocabulary_path(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | Non
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_tokens, ids) of every row: its whole text's token ids, packed. A NULL or empty text has none."""
+IDS = "id long, n_tokens long, ids binary"
+
+
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """(id, n_tokens, ids) of every row: its whole text's token ids, packed. A NULL or empty text has none.
+
+    With ``decoded``, the rows are those of ``decode``; the same Python workers do both.
+    """
     shared = _share(docs.sparkSession, ranks_path)
 
     @spans.releasing
@@ -243,11 +249,13 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
         vocabulary = _vocabulary(shared.value)
         for batch in spans.slices(batches, "text", BLOCK_BYTES):
             ids, offsets = vocabulary.encode(*spans.column_bytes(batch["text"]))
-            yield pa.record_batch([batch["id"], pa.array(np.diff(offsets)), spans.packed_column(ids.astype("<u4"), offsets)],
+            out = pa.record_batch([batch["id"], pa.array(np.diff(offsets)), spans.packed_column(ids.astype("<u4"), offsets)],
                                   names=["id", "n_tokens", "ids"])
+            yield _with_bytes(vocabulary, out) if decoded else out
+        vocabulary.merged.clear()
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .mapInArrow(run, "id long, n_tokens long, ids binary")
+        .mapInArrow(run, f"{IDS}, decoded binary" if decoded else IDS)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -258,11 +266,15 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches):
         vocabulary = _vocabulary(shared.value)
         for batch in spans.slices(batches, "ids", BLOCK_BYTES):
-            ids, at = spans.packed_values(batch["ids"], "<u4")
-            data, ends = vocabulary.decode(ids)
-            yield pa.record_batch([*batch.columns, spans.packed_column(data, ends[at])], names=[*batch.schema.names, "decoded"])
+            yield _with_bytes(vocabulary, batch)
+
+    return encoded.mapInArrow(run, f"{IDS}, decoded binary")
+
 
-    return encoded.mapInArrow(run, "id long, n_tokens long, ids binary, decoded binary")
+def _with_bytes(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids, at = spans.packed_values(batch["ids"], "<u4")
+    data, ends = vocabulary.decode(ids)
+    return pa.record_batch([*batch.columns, spans.packed_column(data, ends[at])], names=[*batch.schema.names, "decoded"])
 
 
 def _share(spark: SparkSession, ranks_path: str):

@@ -52,9 +52,8 @@ def edited_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, and digests of its ids and of the bytes they decode to."""
-    ranks = byte_bpe.vocabulary_path()
-    encoded = byte_bpe.encode(_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    coded = byte_bpe.encode(_table(spark, data_dir, "documents"), byte_bpe.vocabulary_path(), decoded=True)
+    return coded.select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -27,6 +27,7 @@ def test_ids_and_round_trip(spark):
     assert sorted(bytes(r.ids) for r in rows) == expected
     assert sorted(bytes(r.decoded) for r in rows) == sorted((r.text or "").encode() for r in docs.collect())
     assert all(r.n_tokens * 4 == len(r.ids) for r in rows)
+    assert sorted(byte_bpe.encode(docs, ranks, decoded=True).collect(), key=repr) == sorted(rows, key=repr)
     assert byte_bpe.encode(spark.createDataFrame([], DOCUMENTS), ranks).count() == 0
 
 
