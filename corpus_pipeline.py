@@ -49,8 +49,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's packed token ids, and the text they decode to."""
-    ranks = byte_bpe.vocabulary_path()
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.encode(docs, byte_bpe.vocabulary_path(), decoded=True).select(
         F.col("id").alias("doc_id"), "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 
