@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, simhash, substring_dedup, toxicity, version_sketch
+from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, packing, simhash, substring_dedup, toxicity, version_sketch
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +57,11 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' token ids, packed into rows of 2048."""
+    return packing.pack(byte_bpe.encode(_table(spark, data_dir, "documents"), byte_bpe.vocabulary_path()), length=2048)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources by the weights 1, 2, 3 takes from each document."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"), weights=(1, 2, 3), most=3)
