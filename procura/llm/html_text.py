@@ -6,7 +6,8 @@ its tag, role, class or id, and site templates by counting: every container
 subtree is hashed, Spark counts on how many different pages of a host each hash
 stands, and those on many are deleted. A subtree counts once for all pages whose
 other main text is equal, so copies of one article don't make its parts a
-template; paragraphs and headings are never taken for one.
+template; paragraphs and headings are never taken for one. A page of which
+templates would take more than half keeps them: it is a near copy of others.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import Counter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.workspace import scratch_path
@@ -201,13 +202,19 @@ PARSED = pa.schema([("blocks", pa.list_(pa.struct([("text", pa.string()), ("arou
                     ("containers", pa.list_(pa.struct([("hash", pa.int64()), ("rest", pa.int64())])))])
 
 
-def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", many: int = 10) -> DataFrame:
+def _length(texts: Column) -> Column:
+    return F.aggregate(texts, F.lit(0).cast("long"), lambda total, text: total + F.length(text))
+
+
+def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", many: int = 10,
+            share: float = 0.25) -> DataFrame:
     """(id, url, text) of every row: the main element's blocks in page order, joined by two newlines.
 
     White space within a block is one space, character references are decoded,
     and a page without main text (a NULL one, too) has an empty text. Containers
-    that stand on at least ``many`` pages of a host, with different main text
-    around them, are deleted. Pages without a host in their URL count as one host.
+    that stand on at least ``many`` pages of a host and on this ``share`` of them,
+    with different main text around them, are deleted, unless they hold more than
+    half of the page's main text. Pages without a host in their URL count as one host.
     Parsed pages are stored in the session's checkpoint folder.
     """
     @spans.releasing
@@ -225,13 +232,16 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))) \
         .write.parquet(path)
     parsed = pages.sparkSession.read.parquet(path)
-    joined = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n\n")
-    plain = parsed.where(F.size("containers") == 0).select("id", "url", joined.alias("text"))
+    texts = F.transform("blocks", lambda b: b["text"])
+    plain = parsed.where(F.size("containers") == 0).select("id", "url", F.array_join(texts, "\n\n").alias("text"))
     # only pages with containers are matched with the templates of their host
     marked = parsed.where(F.size("containers") > 0).withColumn("page", F.xxhash64("id", "url", "blocks"))
     found = marked.select("host", "page", F.inline("containers"))
-    templates = found.select("host", "hash", "rest").distinct().groupBy("host", "hash").count().where(F.col("count") >= many)
+    pages_of = parsed.select("host", F.xxhash64(texts).alias("whole")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    templates = found.select("host", "hash", "rest").distinct().groupBy("host", "hash").count().where(F.col("count") >= many) \
+        .join(pages_of, "host").where(F.col("count") >= share * F.col("pages"))
     deleted = found.join(templates, ["host", "hash"], "left_semi").groupBy("page").agg(F.collect_set("hash").alias("deleted"))
-    left = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["around"], F.col("deleted")))
-    cleaned = marked.join(deleted, "page", "left").select("id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n\n").alias("text"))
+    own = F.transform(F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["around"], F.col("deleted"))), lambda b: b["text"])
+    left = F.when(_length(own) * 2 >= _length(texts), own).otherwise(texts)
+    cleaned = marked.join(deleted, "page", "left").select("id", "url", F.array_join(left, "\n\n").alias("text"))
     return plain.unionByName(cleaned)

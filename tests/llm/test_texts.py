@@ -97,5 +97,19 @@ def test_main_text_without_templates(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_near_copies_keep_their_text(spark):
+    story = [f"Part {k} of a story that many pages tell." for k in range(4)]
+    whole, parts = f"<div><p>{'</p><p>'.join(story)}</p></div>", "".join(f"<div>{s}</div>" for s in story)
+    rows = [page(f"{host}.example", i, f"<article><h1>Title {i}</h1>{body}</article>") for host, body in (("c", whole), ("d", parts)) for i in range(10)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 20 and all(r.text == "\n\n".join([f"Title {r.id}", *story]) for r in found)
+
+
+def test_lists_on_a_small_share_of_pages_are_kept(spark):
+    rows = [page("e.example", i, f"<h1>Title {i}</h1><p>This is the text of page {i}.</p>" + "<ul><li>Salt<li>Oil</ul>" * (i < 12)) for i in range(60)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 60 and all(r.text.endswith("Salt\n\nOil") == (r.id < 12) for r in found)
+
+
 def test_vocabulary_path_takes_a_folder():
     assert byte_bpe.vocabulary_path("x", "/f") == os.path.join("/f", "x")
