@@ -2,8 +2,8 @@
 
 A page's elements are read in one pass. Its main element is the longest
 article, else the main part or the body. Within it, boilerplate is dropped by
-its tag, role, class or id, and site templates by counting: every container
-subtree is hashed, Spark counts on how many different pages of a host each hash
+its tag, role, class or id, and site templates by counting: the blocks of every
+container subtree are hashed, Spark counts on how many different pages of a host each hash
 stands, and those on many are deleted. A subtree counts once for all pages whose
 other main text is equal, so copies of one article don't make its parts a
 template; paragraphs and headings are never taken for one. A page of which
@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -50,8 +51,6 @@ DROPPED_NAMES = set(
     "breadcrumbs footer copyright pagination pager toolbar login widget".split())
 READER_NAMES = {"comment", "comments", "disqus", "respond", "replies"}
 HEADER_NAMES = {"header", "masthead"}
-#: Containers inside more than so many others aren't looked up as templates.
-DEEPEST = 64
 KEPT, HEADER, DROPPED = range(3)
 
 
@@ -158,10 +157,10 @@ class Page:
             states[e] = state
         return states
 
-    def main_text(self) -> tuple[list[tuple[str, list[int]]], list[tuple[int, int]]]:
-        """Blocks of the main element, each with the hashes of the containers around it, and all (container, rest).
+    def main_text(self) -> tuple[list[str], list[tuple[int, int, int]], int]:
+        """Blocks of the main element, its parts as (hash, first block, last block), and a hash of all blocks.
 
-        ``rest`` hashes the main text outside the container.
+        A part is what a container holds; containers that hold the same blocks are one part.
         """
         states = self._states()
         sizes = [0] * len(self.tags)
@@ -182,24 +181,23 @@ class Page:
             if within[e] and states[e] == KEPT:
                 blocks.setdefault(block, [e, []])[1].append(text)
         texts = [(e, t) for e, parts in blocks.values() if (t := " ".join("".join(parts).split()))]
-        own = [0] * len(self.tags)
-        for e, text in texts:
-            own[e] += xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
-        hashes = self._sums(own)
-        wrap = {e: xxhash.xxh64_intdigest(f"{self.tags[e]} {hashes[e] % 2**64}") - 2**63
-                for e in range(root + 1, len(self.tags)) if within[e] and self.tags[e] in CONTAINERS and hashes[e]}
-        around: list[list[int]] = [[]] * len(self.tags)
-        if wrap:
-            for e in range(root + 1, len(self.tags)):
-                if within[e]:
-                    outer = around[self.parents[e]]
-                    around[e] = outer + [wrap[e]] if e in wrap and len(outer) < DEEPEST and wrap[e] not in outer[-1:] else outer
-        return [(t, around[e]) for e, t in texts], [(h, (hashes[root] - hashes[e]) % 2**64 - 2**63) for e, h in wrap.items()]
-
-
-TEXTS = "array<struct<text:string,around:array<long>>>"
-PARSED = pa.schema([("blocks", pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))),
-                    ("containers", pa.list_(pa.struct([("hash", pa.int64()), ("rest", pa.int64())])))])
+        first, last = [len(texts)] * len(self.tags), [-1] * len(self.tags)
+        for i, (e, _) in enumerate(texts):
+            first[e], last[e] = min(first[e], i), i
+        parts = set()
+        for e in range(len(self.tags) - 1, root, -1):
+            if last[e] >= 0:
+                outer = self.parents[e]
+                first[outer], last[outer] = min(first[outer], first[e]), max(last[outer], last[e])
+                if self.tags[e] in CONTAINERS:
+                    parts.add((first[e], last[e]))
+        sums = [0, *accumulate(xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) for _, t in texts)]
+        return [t for _, t in texts], [((sums[b + 1] - sums[a]) % 2**64 - 2**63, a, b) for a, b in sorted(parts)], sums[-1] % 2**64 - 2**63
+
+
+PARSED = pa.schema([("blocks", pa.list_(pa.string())),
+                    ("parts", pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))),
+                    ("whole", pa.int64())])
 
 
 def _length(texts: Column) -> Column:
@@ -220,28 +218,28 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     @spans.releasing
     def parse(batches):
         for batch in spans.slices(batches, "html"):
-            parsed = [Page(x or "").main_text() for x in batch["html"].to_pylist()]
-            columns = [pa.array([[{"text": t, "around": a} for t, a in blocks] for blocks, _ in parsed], PARSED.field(0).type),
-                       pa.array([[{"hash": h, "rest": r} for h, r in found] for _, found in parsed], PARSED.field(1).type)]
+            blocks, parts, whole = zip(*(Page(x or "").main_text() for x in batch["html"].to_pylist()))
+            parts = [[{"hash": h, "first": a, "last": b} for h, a, b in found] for found in parts]
+            columns = [pa.array(x, field.type) for x, field in zip((blocks, parts, whole), PARSED)]
             yield pa.record_batch([batch["id"], batch["url"], *columns], names=["id", "url", *PARSED.names])
 
     # stored, since pages are read again to count and to delete templates
     path = scratch_path(pages.sparkSession, "pages")
     pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")) \
-        .mapInArrow(parse, f"id long, url string, blocks {TEXTS}, containers array<struct<hash:long,rest:long>>") \
+        .mapInArrow(parse, "id long, url string, blocks array<string>, parts array<struct<hash:long,first:int,last:int>>, whole long") \
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))) \
         .write.parquet(path)
     parsed = pages.sparkSession.read.parquet(path)
-    texts = F.transform("blocks", lambda b: b["text"])
-    plain = parsed.where(F.size("containers") == 0).select("id", "url", F.array_join(texts, "\n\n").alias("text"))
-    # only pages with containers are matched with the templates of their host
-    marked = parsed.where(F.size("containers") > 0).withColumn("page", F.xxhash64("id", "url", "blocks"))
-    found = marked.select("host", "page", F.inline("containers"))
-    pages_of = parsed.select("host", F.xxhash64(texts).alias("whole")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    templates = found.select("host", "hash", "rest").distinct().groupBy("host", "hash").count().where(F.col("count") >= many) \
-        .join(pages_of, "host").where(F.col("count") >= share * F.col("pages"))
-    deleted = found.join(templates, ["host", "hash"], "left_semi").groupBy("page").agg(F.collect_set("hash").alias("deleted"))
-    own = F.transform(F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["around"], F.col("deleted"))), lambda b: b["text"])
-    left = F.when(_length(own) * 2 >= _length(texts), own).otherwise(texts)
-    cleaned = marked.join(deleted, "page", "left").select("id", "url", F.array_join(left, "\n\n").alias("text"))
-    return plain.unionByName(cleaned)
+    pages_of = parsed.select("host", "whole").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counted = parsed.select("host", "whole", F.explode("parts.hash").alias("hash")).distinct().groupBy("host", "hash").count()
+    # a host has few templates, since each takes its share of the pages; stored, their size tells how to join them
+    path = scratch_path(pages.sparkSession, "templates")
+    counted.where(F.col("count") >= many).join(pages_of, "host").where(F.col("count") >= share * F.col("pages")) \
+        .groupBy("host").agg(F.collect_set("hash").alias("templates")).write.parquet(path)
+    templates = pages.sparkSession.read.parquet(path)
+    deleted = F.filter("parts", lambda part: F.array_contains("templates", part["hash"]))
+    own = F.filter("blocks", lambda _, i: ~F.exists("deleted", lambda part: (part["first"] <= i) & (i <= part["last"])))
+    left = F.when(_length(F.col("own")) * 2 >= _length(F.col("blocks")), F.col("own")).otherwise(F.col("blocks"))
+    return parsed.join(templates, "host", "left").withColumn("deleted", deleted) \
+        .withColumn("own", F.when(F.size("deleted") > 0, own).otherwise(F.col("blocks"))) \
+        .select("id", "url", F.array_join(left, "\n\n").alias("text"))

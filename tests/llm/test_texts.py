@@ -105,6 +105,13 @@ def test_near_copies_keep_their_text(spark):
     assert len(found) == 20 and all(r.text == "\n\n".join([f"Title {r.id}", *story]) for r in found)
 
 
+def test_deeply_nested_templates_are_deleted(spark):
+    outer = "".join(f"<{tag}>{k}" for k in range(40) for tag in ("div", "section"))
+    rows = [page("f.example", i, f"<h1>Title {i}</h1>" + outer.replace("<div>", f"<div>{i} ") + "<div>Read our other stories</div>") for i in range(12)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 12 and all(r.text.startswith("Title") and "other stories" not in r.text for r in found)
+
+
 def test_lists_on_a_small_share_of_pages_are_kept(spark):
     rows = [page("e.example", i, f"<h1>Title {i}</h1><p>This is the text of page {i}.</p>" + "<ul><li>Salt<li>Oil</ul>" * (i < 12)) for i in range(60)]
     found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
