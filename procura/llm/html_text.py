@@ -2,12 +2,14 @@
 
 A page's elements are read in one pass. Its main element is the longest
 article, else the main part or the body. Within it, boilerplate is dropped by
-its tag, role, class or id, and site templates by counting: the blocks of every
-container subtree are hashed, Spark counts on how many different pages of a host each hash
-stands, and those on many are deleted. A subtree counts once for all pages whose
-other main text is equal, so copies of one article don't make its parts a
-template; paragraphs and headings are never taken for one. A page of which
-templates would take more than half keeps them: it is a near copy of others.
+its tag, role, class or id, and site templates by counting: the text of every
+element is hashed, Spark counts on how many different pages of a host each hash
+stands, and those on many are deleted. A text counts once for all pages whose
+main text is equal, so copies of one article don't make its parts a template.
+Headings, list items and table rows recur as labels of what differs, so they are
+only deleted with the container around them, and words within a paragraph only
+with the paragraph. A page of which templates would take more than half keeps
+them: it is a near copy of others.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BLOCK = set("address article aside blockquote body caption center dd details dia
             "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = set("aside details div dl figure ol section table ul".split())
+#: Not taken for templates by themselves, nor is what they hold outside a container.
+LABELS = HEADINGS | set("caption dd dt figcaption legend li summary tbody td tfoot th thead tr".split())
 #: An opening tag ends an open element of these, up to the nearest of the others.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -160,7 +164,7 @@ class Page:
     def main_text(self) -> tuple[list[str], list[tuple[int, int, int]], int]:
         """Blocks of the main element, its parts as (hash, first block, last block), and a hash of all blocks.
 
-        A part is what a container holds; containers that hold the same blocks are one part.
+        A part is what an element holds, or a block; elements that hold the same blocks are one part.
         """
         states = self._states()
         sizes = [0] * len(self.tags)
@@ -184,12 +188,15 @@ class Page:
         first, last = [len(texts)] * len(self.tags), [-1] * len(self.tags)
         for i, (e, _) in enumerate(texts):
             first[e], last[e] = min(first[e], i), i
-        parts = set()
+        label = [False] * len(self.tags)
+        for e in range(root + 1, len(self.tags)):
+            label[e] = self.tags[e] in LABELS or label[self.parents[e]] and self.tags[e] not in CONTAINERS
+        parts = {(i, i) for i, (e, _) in enumerate(texts) if not label[e]}
         for e in range(len(self.tags) - 1, root, -1):
             if last[e] >= 0:
                 outer = self.parents[e]
                 first[outer], last[outer] = min(first[outer], first[e]), max(last[outer], last[e])
-                if self.tags[e] in CONTAINERS:
+                if not label[e]:
                     parts.add((first[e], last[e]))
         sums = [0, *accumulate(xxhash.xxh64_intdigest(t.encode("utf-8", "replace")) for _, t in texts)]
         return [t for _, t in texts], [((sums[b + 1] - sums[a]) % 2**64 - 2**63, a, b) for a, b in sorted(parts)], sums[-1] % 2**64 - 2**63
@@ -205,11 +212,11 @@ def _length(texts: Column) -> Column:
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", many: int = 10,
-            share: float = 0.25) -> DataFrame:
+            share: float = 0.5) -> DataFrame:
     """(id, url, text) of every row: the main element's blocks in page order, joined by two newlines.
 
     White space within a block is one space, character references are decoded,
-    and a page without main text (a NULL one, too) has an empty text. Containers
+    and a page without main text (a NULL one, too) has an empty text. Elements
     that stand on at least ``many`` pages of a host and on this ``share`` of them,
     with different main text around them, are deleted, unless they hold more than
     half of the page's main text. Pages without a host in their URL count as one host.

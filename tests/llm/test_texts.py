@@ -112,6 +112,15 @@ def test_deeply_nested_templates_are_deleted(spark):
     assert len(found) == 12 and all(r.text.startswith("Title") and "other stories" not in r.text for r in found)
 
 
+def test_recurring_notices_outside_containers_are_deleted(spark):
+    notes = "<p>Read our other stories</p>", "<span>All prices without tax</span>"
+    rows = [page("g.example", i, f"<article>{notes[1]}<h1>Title {i}</h1><h2>Parts</h2><p>This is the long text of page {i}, and no other page has it.</p>"
+                 f"<ul><li>Size<li>{i} cm</ul>{notes[0]}</article>") for i in range(12)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in found) == sorted(
+        f"Title {i}\n\nParts\n\nThis is the long text of page {i}, and no other page has it.\n\nSize\n\n{i} cm" for i in range(12))
+
+
 def test_lists_on_a_small_share_of_pages_are_kept(spark):
     rows = [page("e.example", i, f"<h1>Title {i}</h1><p>This is the text of page {i}.</p>" + "<ul><li>Salt<li>Oil</ul>" * (i < 12)) for i in range(60)]
     found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
