@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from procura.llm import byte_bpe, language_id, mixing, simhash, substring_dedup
 from procura.plans.workspace import scratch_path
 
-#: Below this cosine a text resembles no language that the corpus is labelled with.
-LEAST_LIKENESS = 0.02
-
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those like none of the labelled languages."""
+    """Drop documents of which no language can be told: those without a letter.
+
+    How like a language a text is doesn't decide: a short one may be hardly like its own.
+    """
     model = language_id.learn_prototypes(docs)
     named = language_id.identify(docs, *model, lang_to="_language", score_to="_likeness")
-    return named.where((F.col("_language") != language_id.UNKNOWN) & (F.col("_likeness") >= LEAST_LIKENESS)).select(docs.columns)
+    return named.where(F.col("_language") != language_id.UNKNOWN).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The stages of the corpus pipeline on small documents."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-from .rows import DOCUMENTS, documents
+from .rows import DOCUMENTS, documents, words
 
 
 def test_stages_keep_columns_and_clean_documents(spark, scratch):
@@ -22,6 +23,14 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
     assert sorted(r.text for r in last) == sorted(r.text for r in docs.collect())
 
 
+def test_short_documents_keep_their_place(spark, scratch):
+    long = [(i, " ".join(words(random.Random(i), 60)), "en") for i in range(20)]
+    short = [(100 + i, word, None) for i, word in enumerate(words(random.Random(1), 40, "mnopqrstuvwxyz"))]
+    docs = spark.createDataFrame([*long, *short, (200, "12 -- 3", "en")], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, scratch).collect()
+    assert {r.doc_id for r in kept} == {i for i, *_ in long + short}
+
+
 def test_near_copies_leave_one_document(spark, scratch):
     docs = documents(spark)
     kept = corpus_pipeline.one_of_each_group(spark, docs, scratch).collect()
