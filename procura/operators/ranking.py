@@ -1,312 +1,59 @@
-"""Ranking rows within groups without sending a whole group to one task.
+"""Ranking rows within groups of any size.
 
-``row_number()`` over a window partitioned by the group key puts every row of
-a group into one task; when one supplier holds a large share of all records
-that task sorts a large share of the data alone. Here rows are instead
-range-partitioned on (group, order), so a large group is split across many
-consecutive partitions by its own sort order, and every partition is ranked
-locally in one vectorized Arrow pass:
-
-1. Spark samples the sort keys and range-partitions the rows (one shuffle).
-2. A light pass over the key columns only reports, per partition, the group
-   at each edge with its row count and first non-NULL value. That is at most
-   two rows per partition, so it is bounded by the partition count and is
-   collected to the driver.
-3. From the edges the driver works out, for each group that crosses a
-   partition boundary, its total size, its first non-NULL value and how many
-   of its rows lie in earlier partitions.
-4. ``mapInArrow`` walks each sorted partition, numbering rows within runs of
-   equal group keys and adding the carried offsets. No join back is needed.
-
-Spark samples range bounds afresh in every job, so the sorted partitions are
-stored once with a reliable checkpoint (in the session's checkpoint folder)
-and both passes read the stored partitions; this also cuts the lineage, so a
-lost executor recomputes from the checkpoint. A partition whose edges differ
-from what the first pass reported raises an error instead of mis-ranking.
-The sort order must be total over rows that differ, so ties can only be
-between identical rows.
+A plain window over a group puts all its rows into one task. Here a group is cut
+into parts by the leading part of its own order, so that a large one spreads over
+many tasks: the parts are counted, the counts of earlier parts are added up, and
+each row gets its place within its part plus that offset.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..plans.workspace import checkpoint_root
-
-# The per-partition functions below run in Python workers; ship them by value
-# so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_EDGE_SCHEMA = T.StructType([
-    T.StructField("part", T.IntegerType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("first_group", T.StringType()),
-    T.StructField("first_count", T.LongType()),
-    T.StructField("first_value", T.StringType()),
-    T.StructField("last_group", T.StringType()),
-    T.StructField("last_count", T.LongType()),
-    T.StructField("last_value", T.StringType()),
-])
-
-
-_EDGE_ARROW = pa.schema([
-    ("part", pa.int32()), ("rows", pa.int64()),
-    ("first_group", pa.string()), ("first_count", pa.int64()), ("first_value", pa.string()),
-    ("last_group", pa.string()), ("last_count", pa.int64()), ("last_value", pa.string()),
-])
-
-
-def _runs(groups: np.ndarray):
-    """Start and end offsets of runs of equal adjacent values."""
-    n = len(groups)
-    if n == 0:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    change = np.flatnonzero(groups[1:] != groups[:-1]) + 1
-    starts = np.concatenate(([0], change)).astype(np.int64)
-    ends = np.concatenate((change, [n])).astype(np.int64)
-    return starts, ends
-
-
-def _first_valid(valid: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Index of the first True of ``valid`` in each run, or -1."""
-    n = len(valid)
-    if len(starts) == 0:
-        return np.empty(0, dtype=np.int64)
-    idx = np.where(valid, np.arange(n, dtype=np.int64), n)
-    first = np.minimum.reduceat(idx, starts)
-    return np.where(first < n, first, -1)
-
-
-PART_COL = "_range_part"
-
-
-def _partition_of(batch: pa.RecordBatch, known):
-    """The range partition a batch belongs to; one task must see only one."""
-    parts = batch.column(PART_COL)
-    part = parts[0].as_py()
-    if known is not None and part != known or parts.null_count or len(set(parts.unique().to_pylist())) != 1:
-        raise RuntimeError("a task received rows of more than one range partition")
-    return part
 
+from ..plans.workspace import stored
 
-def _chain(first: list, rest):
-    yield from first
-    yield from rest
 
+def rank_within_groups(df: DataFrame, groups: list[str], part: Column, order: Column, *, rank_col: str = "rank",
+                       size_col: str = "group_size", value_col: str | None = None, value_name: str | None = None) -> DataFrame:
+    """Number each group's rows 1, 2, ... in ``order`` and add the group's size.
 
-def _columns(batch: pa.RecordBatch, group_col: str, value_col: str | None):
-    groups = batch.column(group_col).to_numpy(zero_copy_only=False)
-    if value_col is None:
-        return groups, None, np.zeros(len(groups), dtype=bool)
-    values = batch.column(value_col)
-    valid = values.is_valid().to_numpy(zero_copy_only=False)
-    return groups, values.to_numpy(zero_copy_only=False), valid
-
-
-def _edge_pass(group_col: str, value_col: str | None):
-    """Per partition: row count, and group, row count and first non-NULL value
-    of its first and of its last run of equal group keys."""
-    def run(batches):
-        part = None
-        rows = 0
-        first = cur = None  # [group, count, first value]; first aliases cur while open
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            part = _partition_of(batch, part)
-            groups, values, valid = _columns(batch, group_col, value_col)
-            starts, ends = _runs(groups)
-            firsts = _first_valid(valid, starts)
-            rows += batch.num_rows
-            k = len(starts)
-            for j in ((0, k - 1) if k > 1 else (0,)):
-                g = groups[starts[j]]
-                v = values[firsts[j]] if firsts[j] >= 0 else None
-                count = int(ends[j] - starts[j])
-                if j == 0 and cur is not None and g == cur[0]:
-                    cur[1] += count
-                    if cur[2] is None:
-                        cur[2] = v
-                else:
-                    cur = [g, count, v]
-                    if first is None:
-                        first = cur
-        if rows:
-            yield pa.RecordBatch.from_pylist([{
-                "part": part, "rows": rows,
-                "first_group": first[0], "first_count": first[1], "first_value": first[2],
-                "last_group": cur[0], "last_count": cur[1], "last_value": cur[2],
-            }], schema=_EDGE_ARROW)
-    return run
-
-
-def _spanning_groups(edges: list) -> tuple[dict, dict, dict]:
-    """Totals and first values of groups crossing partitions, and each
-    partition's carried offset for its first group."""
-    pieces: dict = {}
-    for e in sorted(edges, key=lambda r: r["part"]):
-        if e["first_group"] == e["last_group"]:
-            parts = [(e["first_group"], e["rows"], e["first_value"])]
-        else:
-            parts = [(e["first_group"], e["first_count"], e["first_value"]),
-                     (e["last_group"], e["last_count"], e["last_value"])]
-        for g, count, value in parts:
-            pieces.setdefault(g, []).append((e["part"], count, value))
-    by_part = {e["part"]: e for e in edges}
-    spanning, carry = {}, {}
-    for g, seq in pieces.items():
-        if len(seq) < 2:
-            continue
-        spanning[g] = (sum(c for _, c, _ in seq), next((v for _, _, v in seq if v is not None), None))
-        before = 0
-        for part, count, _ in seq:
-            if by_part[part]["first_group"] == g:
-                carry[part] = before
-            before += count
-    return spanning, carry, by_part
-
-
-def _rank_pass(group_col, value_col, rank_col, size_col, first_col, spanning, carry, expected):
-    def run(batches):
-        batches = iter(batches)
-        pending = []
-        part = None
-        for batch in batches:
-            pending.append(batch)
-            if batch.num_rows:
-                part = _partition_of(batch, None)
-                break
-        base_first = carry.get(part, 0)
-        state = {"first_run": True, "first_group": None, "rows": 0}
-        open_run = None  # dict(slices, group, count, value, base)
-        out = {"rows": [], "ranks": [], "sizes": [], "values": [], "n": 0}
-
-        def take_base():
-            if state["first_run"]:
-                state["first_run"] = False
-                return base_first
-            return 0
-
-        def emit_run(slices, group, count, value, base):
-            total, value = spanning.get(group, (count, value))
-            out["rows"].extend(slices)
-            out["ranks"].append(np.arange(count, dtype=np.int64) + base + 1)
-            out["sizes"].append(np.full(count, total, dtype=np.int64))
-            out["values"].append(np.full(count, value, dtype=object))
-            out["n"] += count
-
-        def flush():
-            table = pa.Table.from_batches(out["rows"])
-            table = table.append_column(rank_col, pa.array(np.concatenate(out["ranks"]), type=pa.int32()))
-            table = table.append_column(size_col, pa.array(np.concatenate(out["sizes"]), type=pa.int64()))
-            if first_col is not None:
-                table = table.append_column(first_col, pa.array(np.concatenate(out["values"]), type=pa.string()))
-            out.update(rows=[], ranks=[], sizes=[], values=[], n=0)
-            return table.to_batches()
-
-        for batch in _chain(pending, batches):
-            if batch.num_rows == 0:
-                continue
-            _partition_of(batch, part)
-            groups, values, valid = _columns(batch, group_col, value_col)
-            starts, ends = _runs(groups)
-            firsts = _first_valid(valid, starts)
-            value_at = (lambda f: values[f] if f >= 0 else None) if values is not None else (lambda f: None)
-            if state["first_group"] is None:
-                state["first_group"] = groups[0]
-            state["rows"] += batch.num_rows
-            k = len(starts)
-            j = 0
-            if open_run is not None and groups[0] == open_run["group"]:
-                end0 = int(ends[0])
-                open_run["slices"].append(batch.slice(0, end0))
-                open_run["count"] += end0
-                if open_run["value"] is None:
-                    open_run["value"] = value_at(firsts[0])
-                j = 1
-            if j < k:
-                if open_run is not None:
-                    emit_run(**open_run)
-                    open_run = None
-                if k - 1 > j:
-                    # runs j .. k-2 start and end inside this batch
-                    run_starts, run_ends = starts[j:k - 1], ends[j:k - 1]
-                    lengths = run_ends - run_starts
-                    which = np.repeat(np.arange(len(lengths)), lengths)
-                    lo, hi = int(run_starts[0]), int(run_ends[-1])
-                    pos = np.arange(lo, hi, dtype=np.int64) - np.repeat(run_starts, lengths)
-                    base = np.zeros(len(lengths), dtype=np.int64)
-                    base[0] = take_base()
-                    sizes = lengths.astype(np.int64)
-                    vals = np.array([value_at(f) for f in firsts[j:k - 1]] + [None], dtype=object)[:-1]
-                    for r, s in enumerate(run_starts):
-                        hit = spanning.get(groups[s])
-                        if hit is not None:
-                            sizes[r], vals[r] = hit
-                    out["rows"].append(batch.slice(lo, hi - lo))
-                    out["ranks"].append(pos + base[which] + 1)
-                    out["sizes"].append(sizes[which])
-                    out["values"].append(vals[which])
-                    out["n"] += hi - lo
-                s = int(starts[k - 1])
-                open_run = {"slices": [batch.slice(s, batch.num_rows - s)], "group": groups[s],
-                            "count": batch.num_rows - s, "value": value_at(firsts[k - 1]),
-                            "base": take_base()}
-            if out["n"] >= 8192:
-                yield from flush()
-        if open_run is not None:
-            emit_run(**open_run)
-        if out["n"]:
-            yield from flush()
-        if part is None:
-            return
-        edge = expected.get(part)
-        wanted = (edge["rows"], edge["first_group"]) if edge else (0, None)
-        observed = (state["rows"], state["first_group"])
-        if observed != wanted:
-            raise RuntimeError(f"range partition {part} changed between passes: {wanted} != {observed}")
-    return run
-
-
-def rank_within_groups(df: DataFrame, group_col: str, order: list[Column], *,
-                       rank_col: str = "rank", size_col: str = "group_size",
-                       first_value_col: str | None = None, first_value_name: str | None = None,
-                       num_partitions: int | None = None) -> DataFrame:
-    """Number each group's rows 1, 2, ... in ``order`` and add the group size.
-
-    ``order`` must make rows that differ distinct. With ``first_value_col``,
-    also add (as ``first_value_name``) the group's first non-NULL value of that
-    string column in this order. A group may span many partitions, so no task
-    holds more than about one partition of rows whatever the group sizes.
+    ``order`` is one orderable value, a struct of several sort keys as a rule. ``part`` never falls in that
+    order, and a group has few values of it compared with its rows. Neither these two nor the columns ``groups``
+    may be NULL. With ``value_col``, also add as ``value_name`` the group's first non-NULL value of that column in
+    this order. Equal rows get consecutive numbers. ``df`` is read twice, so pass a stored table.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [df[group_col].asc_nulls_first(), *order]
-    # Range bounds are sampled per job, so the sorted partitions are stored once
-    # (a reliable checkpoint, which also cuts lineage) and both passes read them.
-    checkpoint_root(spark)
-    ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-               .withColumn(PART_COL, F.spark_partition_id()).checkpoint(eager=True))
-
-    edge_cols = [PART_COL, group_col] + ([first_value_col] if first_value_col else [])
-    edges = [r.asDict() for r in ordered.select(*edge_cols)
-             .mapInArrow(_edge_pass(group_col, first_value_col), _EDGE_SCHEMA).collect()]
-    spanning, carry, by_part = _spanning_groups(edges)
-
-    fields = list(ordered.schema.fields) + [T.StructField(rank_col, T.IntegerType()),
-                                       T.StructField(size_col, T.LongType())]
-    if first_value_col:
-        fields.append(T.StructField(first_value_name or f"first_{first_value_col}", T.StringType()))
-    return ordered.mapInArrow(
-        _rank_pass(group_col, first_value_col, rank_col, size_col,
-                   (first_value_name or f"first_{first_value_col}") if first_value_col else None,
-                   spanning, carry, by_part),
-        T.StructType(fields),
-    ).drop(PART_COL)
+    rows = df.withColumn("_part", part)
+    value = F.col(value_col) if value_col else F.lit(None).cast("string")
+    parts = rows.groupBy(*groups, "_part").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.when(value.isNotNull(), F.struct(order.alias("at"), value.alias("value")))).alias("_first"))
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *groups, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(group).alias(size_col), F.min("_first").over(group)["value"].alias(value_name or "_value"))
+    place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(order))
+    ranked = rows.join(parts, [*groups, "_part"]).withColumn(rank_col, (F.col("_before") + place).cast("int"))
+    return ranked.drop("_part", "_before", "_value")
+
+
+def rank_all(df: DataFrame, order: list[Column], amount: str, *, rank_col: str = "rank") -> DataFrame:
+    """Number all rows of a table 1, 2, ... in ``order``, with ``amount_to_here`` and ``amount_in_all``.
+
+    Rows are dealt to tasks by ranges of the order and stored with the number of their range. Each range is numbered
+    on its own; what lies before it is added up over the ranges, which are as many as the session's shuffle partitions.
+    ``amount`` is a decimal column, so that the sums are exact.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "ranked")
+    totals = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).alias("_amount"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+                           F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).alias("_before"),
+                           F.sum("_amount").over(Window.partitionBy()).alias("amount_in_all"))
+    inside = Window.partitionBy("_range").orderBy(*order)
+    here = F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.join(F.broadcast(totals), "_range").withColumns({
+        rank_col: F.col("_rows_before") + F.row_number().over(inside), "amount_to_here": F.col("_before") + here,
+    }).drop("_range", "_rows_before", "_before")

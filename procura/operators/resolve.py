@@ -20,6 +20,11 @@ from .standardize import typed
 
 # Largest timestamp in microseconds, used to sort missing times last.
 _MAX_MICROS = 2**63 - 1
+_HOUR_MICROS = 3_600_000_000
+
+# What resolving keyed records reads of them.
+RANKED_BY = ["record_hash", "dedupe_key", "master_supplier_id", "completeness_score", "source_priority",
+             "ingestion_timestamp", "raw_file_name", "batch_id", "supplier_name_normalized"]
 
 
 def with_keys(silver: DataFrame) -> DataFrame:
@@ -42,30 +47,21 @@ def with_keys(silver: DataFrame) -> DataFrame:
 
 
 def records(silver: DataFrame) -> DataFrame:
-    """Keyed, typed records: the working form every mart and report reads."""
-    return typed(with_keys(silver))
-
+    """Keyed, typed records: the working form every mart and report reads.
 
-def survivorship_order() -> list[Column]:
-    """Completeness descending, priority ascending, latest ingestion first, then
-    the content hash; file name and batch make the order total over rows that
-    differ at all."""
-    return [
-        F.col("completeness_score").desc_nulls_last(),
-        F.col("source_priority").asc_nulls_last(),
-        F.col("ingestion_timestamp").desc_nulls_last(),
-        F.col("record_hash").asc_nulls_last(),
-        F.col("raw_file_name").asc_nulls_first(),
-        F.col("batch_id").asc_nulls_first(),
-    ]
+    ``silver`` is standardized records as ``standardize`` gives them, or ones that are typed
+    already, as they are stored; these have their record hash.
+    """
+    return with_keys(silver) if "record_hash" in silver.columns else typed(with_keys(silver))
 
 
 def survivorship_key() -> Column:
     """The survivorship order as one struct whose minimum is the survivor.
 
-    Same order as ``survivorship_order``, so an aggregate ``min`` picks the
-    rank-1 record; aggregates combine partially before the shuffle, so a very
-    large entity never lands whole in one task.
+    Completeness descending, priority ascending, latest ingestion first, then the
+    content hash; file name and batch make the order total over rows that differ at
+    all. An aggregate ``min`` picks the survivor; aggregates combine partially
+    before the shuffle, so a very large entity never lands whole in one task.
     """
     return F.struct(
         (-F.col("completeness_score")).alias("k1"),
@@ -77,24 +73,30 @@ def survivorship_key() -> Column:
     )
 
 
+def survivorship_part() -> Column:
+    """The start of the survivorship order, down to the hour of arrival: records of one entity
+    that share it are few, however many records the entity has."""
+    key = survivorship_key()
+    return F.struct(key["k1"].alias("k1"), key["k2"].alias("k2"), F.floor(key["k3"] / _HOUR_MICROS).alias("k3"))
+
+
 def is_contact_key(key: Column) -> Column:
     return key.startswith("phone:") | key.startswith("email:")
 
 
-def resolve(silver: DataFrame, *, keep_details: bool = False, num_partitions: int | None = None) -> DataFrame:
-    """Label every record with its entity: the 61-column deduplicated record.
+def resolve(silver: DataFrame, *, within: tuple = (), keep_details: bool = False) -> DataFrame:
+    """Label every record with its entity: the 61-column deduplicated record, and its hash.
 
     Adds dedupe_key, master_supplier_id, duplicate_record_count, record_rank,
-    is_master_record and duplicate_score. With ``keep_details`` the record
-    hash, the entity's survivor name and the raw name similarity stay too.
+    is_master_record and duplicate_score. ``within`` names columns whose values never share an
+    entity, such as the batch. With ``keep_details`` the entity's survivor name and the raw name
+    similarity stay too. Records that lack columns not in ``RANKED_BY`` can be resolved, too. The records are
+    read twice, so pass stored ones.
     """
-    keyed = with_keys(silver)
     ranked = rank_within_groups(
-        keyed, "master_supplier_id", survivorship_order(),
+        records(silver), [*within, "master_supplier_id"], survivorship_part(), survivorship_key(),
         rank_col="record_rank", size_col="duplicate_record_count",
-        first_value_col="supplier_name_normalized", first_value_name="master_supplier_name_normalized",
-        num_partitions=num_partitions,
-    )
+        value_col="supplier_name_normalized", value_name="master_supplier_name_normalized")
     similarity = name_similarity(F.col("supplier_name_normalized"), F.col("master_supplier_name_normalized"))
     out = ranked.withColumns({
         "is_master_record": F.col("record_rank") == 1,
@@ -103,10 +105,8 @@ def resolve(silver: DataFrame, *, keep_details: bool = False, num_partitions: in
         .when(is_contact_key(F.col("dedupe_key")), F.lit(100.0))
         .otherwise(similarity),
     })
-    if keep_details:
-        extra = ["record_hash", "master_supplier_name_normalized", "name_similarity"]
-        return out.select(*SILVER_DEDUPLICATED_COLUMNS, *extra)
-    return out.select(*SILVER_DEDUPLICATED_COLUMNS)
+    extra = ["master_supplier_name_normalized", "name_similarity"] if keep_details else []
+    return out.select(*[c for c in SILVER_DEDUPLICATED_COLUMNS if c in out.columns], "record_hash", *extra)
 
 
 def entity_sizes(recs: DataFrame) -> DataFrame:

@@ -32,7 +32,13 @@ def table_exists(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> b
 
 
 class LayerStore:
-    """Named tables under a root folder: <root>/<table name>."""
+    """Named tables under a root folder: <root>/<table name>.
+
+    A table may have internal columns, which later stages need and users of the table don't: they are
+    stored with a prefix, and only ``read_whole`` returns them.
+    """
+
+    INTERNAL = "_internal_"
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = DEFAULT_FORMAT):
         self.spark = spark
@@ -42,12 +48,19 @@ class LayerStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by=None, internal: tuple = ()) -> DataFrame:
+        df = df.withColumnsRenamed({c: self.INTERNAL + c for c in internal})
         write_table(df, self.path(name), mode=mode, fmt=self.fmt, partition_by=partition_by)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), self.fmt)
+        table = read_table(self.spark, self.path(name), self.fmt)
+        return table.drop(*[c for c in table.columns if c.startswith(self.INTERNAL)])
+
+    def read_whole(self, name: str) -> DataFrame:
+        """The table with its internal columns, under their own names."""
+        table = read_table(self.spark, self.path(name), self.fmt)
+        return table.withColumnsRenamed({c: c.removeprefix(self.INTERNAL) for c in table.columns})
 
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, self.path(name), self.fmt)

@@ -18,6 +18,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.local.dir", scratch)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from procura.operators.ranking import rank_within_groups
-from procura.operators.resolve import records, resolve, survivorship_order
+from procura.operators.resolve import records, resolve, survivorship_key
 from procura.operators.standardize import standardize
 from procura.schema import CANONICAL_COLUMNS, SILVER_DEDUPLICATED_COLUMNS, SILVER_STANDARDIZED_COLUMNS
 
@@ -35,7 +35,7 @@ def base(i, **kw):
 def test_table_shapes(spark):
     silver = standardize(canonical_rows(spark, [base(0, supplier_name="Acme")]))
     assert silver.columns == SILVER_STANDARDIZED_COLUMNS and len(silver.columns) == 55
-    assert resolve(silver).columns == SILVER_DEDUPLICATED_COLUMNS and len(SILVER_DEDUPLICATED_COLUMNS) == 61
+    assert resolve(silver).columns == [*SILVER_DEDUPLICATED_COLUMNS, "record_hash"] and len(SILVER_DEDUPLICATED_COLUMNS) == 61
 
 
 def test_matching_is_not_transitive(spark):
@@ -74,10 +74,10 @@ def test_rank_splits_a_hot_group_across_partitions(spark):
         (F.col("id") * 7919 % 1000).alias("score"), F.col("id").cast("string").alias("tie"),
         F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.concat(F.lit("v"), F.col("id").cast("string")))
         .alias("v"))
-    order = [F.col("score").desc(), F.col("tie").asc()]
-    got = rank_within_groups(df, "g", order, rank_col="r", size_col="n", first_value_col="v",
-                             first_value_name="first_v", num_partitions=16)
-    w = Window.partitionBy("g").orderBy(*order)
+    order = F.struct((-F.col("score")).alias("score"), "tie")
+    got = rank_within_groups(df, ["g"], F.floor(-F.col("score") / 100), order, rank_col="r", size_col="n", value_col="v",
+                             value_name="first_v")
+    w = Window.partitionBy("g").orderBy(order)
     want = df.select("*", F.row_number().over(w).alias("r"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"),
                      F.first("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding,
                                                                          Window.unboundedFollowing)).alias("first_v"))
@@ -89,15 +89,15 @@ def test_rank_result_does_not_depend_on_partitioning(spark, small_dir):
     from procura.plans.inputs import load_inputs
     silver = load_inputs(spark, small_dir).silver("b")
     cols = ["master_supplier_id", "record_rank", "duplicate_record_count", "duplicate_score", "is_master_record"]
-    a = sorted(map(tuple, resolve(silver, num_partitions=3).select(cols).collect()))
-    b = sorted(map(tuple, resolve(silver.repartition(11), num_partitions=29).select(cols).collect()))
+    a = sorted(map(tuple, resolve(silver.repartition(3)).select(cols).collect()))
+    b = sorted(map(tuple, resolve(silver.repartition(11)).select(cols).collect()))
     assert a == b
 
 
 def test_ranks_match_window_on_feeds(spark, odd_dir):
     from procura.plans.inputs import load_inputs
-    ded = resolve(load_inputs(spark, odd_dir).silver("b"), keep_details=True, num_partitions=13)
-    w = Window.partitionBy("master_supplier_id").orderBy(*survivorship_order())
+    ded = resolve(load_inputs(spark, odd_dir).silver("b"), keep_details=True)
+    w = Window.partitionBy("master_supplier_id").orderBy(survivorship_key())
     bad = ded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") != F.col("record_rank")).count()
     assert bad == 0
     assert ded.where("is_master_record").count() == ded.select("master_supplier_id").distinct().count()
