@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import category_lookup_value
 from ..functions.keys import key_kind
-from ..functions.text import title_case
+from ..functions.text import is_filled, title_case
 from ..functions.timeutil import utc_date, utc_month
 from .marts import completeness_mean, exact_sum, source_count
+from .ranking import rank_all
 from .resolve import is_contact_key, survivorship_key
 from .standardize import alias_table
 
@@ -223,3 +224,41 @@ def completeness_matrix(recs: DataFrame) -> DataFrame:
     """Mean completeness and records of every state and category, NULL included: the cells of a heat map."""
     return recs.groupBy("state_clean", "category_standardized").agg(
         completeness_mean().alias("avg_completeness_score"), F.count(F.lit(1)).alias("record_count"))
+
+
+def spend_concentration(spend: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Suppliers with any spend by rank, the share of all spend that goes to them and all before them, and their ABC class.
+
+    A supplier is in class A as long as those before it have less than ``a_share``, then in B up to ``b_share``.
+    An amount from 1e18 on counts as 1e18 in shares.
+    """
+    amount = F.least(F.col("total_annual_spend"), F.lit(1e18)).cast("decimal(38,10)")
+    ranked = rank_all(spend.where("total_annual_spend > 0").select(ID, "total_annual_spend", amount.alias("amount")),
+                      [F.col("total_annual_spend").desc(), F.col(ID)], "amount", rank_col="spend_rank")
+    whole = F.col("amount_in_all").cast("double")
+    before = (F.col("amount_to_here") - F.col("amount")).cast("double") / whole
+    return ranked.select(
+        ID, "total_annual_spend", "spend_rank", (F.col("amount_to_here").cast("double") / whole).alias("cumulative_share"),
+        F.when((F.col("spend_rank") == 1) | (before < a_share), "A").when(before < b_share, "B").otherwise("C").alias("abc_class"))
+
+
+CONFLICT_FIELDS = ["email_clean", "phone_digits", "state_clean", "category_standardized", "tax_id_clean"]
+
+
+def survivor_field_conflicts(recs: DataFrame, fields: list[str] = CONFLICT_FIELDS) -> DataFrame:
+    """How many records of each golden record disagree with its surviving value of a field, and on what most of them agree.
+
+    Records are first counted by value, so a supplier of very many records is a short list of values before they are compared.
+    NULL and blank values never disagree.
+    """
+    field = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
+    values = recs.select(ID, survivorship_key().alias("order"), field).groupBy(ID, "field", "value").agg(
+        F.count(F.lit(1)).alias("records"), F.min("order").alias("order"))
+    surviving = values.groupBy(ID, "field").agg(F.min(F.struct("order", "value"))["value"].alias("surviving_value"))
+    given = is_filled(F.col("value"))
+    differs = given & ~F.col("value").eqNullSafe(F.col("surviving_value"))
+    return values.join(surviving, [ID, "field"]).groupBy(ID, "field").agg(
+        F.first("surviving_value").alias("surviving_value"),
+        F.coalesce(F.sum(F.when(given, F.col("records"))), F.lit(0)).alias("given_count"),
+        F.coalesce(F.sum(F.when(differs, F.col("records"))), F.lit(0)).alias("conflict_count"),
+        F.min(F.when(differs, F.struct((-F.col("records")).alias("often"), "value")))["value"].alias("leading_alternative"))

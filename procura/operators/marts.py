@@ -41,18 +41,25 @@ SUMMARY_COLUMNS = ["source_record_count", "source_system_count", "duplicate_reco
 MASTER_COLUMNS = [ID] + [o for o, _ in SURVIVOR_FIELDS] + SUMMARY_COLUMNS
 
 
-def exact_sum(c: Column, null_as_zero: bool = True) -> Column:
-    """Sum of a double column through decimal(28,10), returned as double.
-
-    Values that this decimal can't hold (from 1e18 on, NaN, infinite) are added as doubles.
-    """
+def exact_parts(c: Column) -> tuple[Column, Column]:
+    """A double as the decimal(28,10) that sums without error, and what this decimal can't hold
+    (from 1e18 on, NaN, infinite), which is added as doubles. One of the two is NULL."""
     exact = c.cast("double").try_cast("decimal(28,10)")
-    s = F.sum(exact).cast("double")
-    beyond = F.sum(F.when(exact.isNull(), c.cast("double")))
+    return exact, F.when(exact.isNull(), c.cast("double"))
+
+
+def exact_total(exact: Column, beyond: Column, null_as_zero: bool = True) -> Column:
+    """The double that sums of ``exact_parts`` stand for."""
+    s = exact.cast("double")
     total = F.when(beyond.isNull(), s).otherwise(beyond + F.coalesce(s, F.lit(0.0)))
     return F.coalesce(total, F.lit(0.0)) if null_as_zero else total
 
 
+def exact_sum(c: Column, null_as_zero: bool = True) -> Column:
+    """Sum of a double column that doesn't depend on the order of rows."""
+    return exact_total(*(F.sum(part) for part in exact_parts(c)), null_as_zero)
+
+
 def completeness_mean(c: Column = None) -> Column:
     """Mean of 4-place completeness scores, summed exactly."""
     c = F.col("completeness_score") if c is None else c
@@ -146,6 +153,38 @@ def ml_features(recs: DataFrame) -> DataFrame:
     )
 
 
+def feature_history(recs: DataFrame, month: Column) -> DataFrame:
+    """The ML features of every entity at the end of each month in which records of it arrived.
+
+    ``month`` is a record's month of arrival. Records are combined for each entity and month; features are then running
+    totals over an entity's months, so a month never knows what arrives later.
+    """
+    exact, beyond = exact_parts(F.col("annual_spend_amount"))
+    months = recs.groupBy(ID, month.alias("feature_month")).agg(
+        F.count(F.lit(1)).alias("new_records"),
+        F.max(F.col("email_is_valid").cast("int")).alias("email"),
+        F.max(F.col("phone_is_valid").cast("int")).alias("phone"),
+        F.sum(F.col("completeness_score").cast("decimal(20,4)")).alias("completeness"),
+        F.count("completeness_score").alias("scored"),
+        F.collect_set("source_system").alias("sources"),  # as many as there are feeds at most
+        F.sum(exact).alias("exact"), F.sum(beyond).alias("beyond"),
+        F.max("activity_count").alias("activity"),
+        F.max(F.when(F.col("risk_signal") == "high", 1).otherwise(0)).alias("high_risk"),
+    )
+    so_far = Window.partitionBy(ID).orderBy("feature_month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select(
+        ID, "feature_month", "new_records",
+        F.max("email").over(so_far).alias("has_valid_email"),
+        F.max("phone").over(so_far).alias("has_valid_phone"),
+        (F.sum("completeness").over(so_far).cast("double") / F.sum("scored").over(so_far)).alias("avg_completeness_score"),
+        F.sum("new_records").over(so_far).alias("duplicate_record_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("sources").over(so_far)))).cast("long").alias("source_system_count"),
+        exact_total(F.sum("exact").over(so_far), F.sum("beyond").over(so_far)).alias("total_annual_spend"),
+        F.coalesce(F.max("activity").over(so_far), F.lit(0)).cast("int").alias("activity_count"),
+        F.max("high_risk").over(so_far).cast("int").alias("has_high_risk_signal"),
+    )
+
+
 def metrics_view(master: DataFrame, spend: DataFrame, features: DataFrame,
                  view_name: str | None = None) -> DataFrame:
     """The master joined one-to-one with spend (missing as 0) and features
@@ -191,8 +230,9 @@ def spend_of(rollup: DataFrame) -> DataFrame:
     return rollup.select(ID, "total_annual_spend", "currency_count", "primary_currency")
 
 
-def features_of(rollup: DataFrame) -> DataFrame:
+def features_of(rollup: DataFrame, *labels: str) -> DataFrame:
+    """The ML features of every entity, after its id and these further columns."""
     return rollup.select(
-        ID, "has_valid_email", "has_valid_phone", "avg_completeness_score", "duplicate_record_count",
+        ID, *labels, "has_valid_email", "has_valid_phone", "avg_completeness_score", "duplicate_record_count",
         "source_system_count", "total_annual_spend",
         F.coalesce(F.col("activity_count"), F.lit(0)).cast("int").alias("activity_count"), "has_high_risk_signal")

@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema
+from ..functions.timeutil import utc_month
 from ..operators import analytics, marts, reports
-from ..operators.quality import failed_records, run_quality_checks
-from ..operators.resolve import entity_sizes, records, resolve
+from ..operators.leads import match_leads
+from ..operators.profile import profile_columns
+from ..operators.quality import failed_records, load_rules, run_quality_checks
+from ..operators.resolve import RANKED_BY, entity_sizes, records, resolve
+from ..sources.audit import mapping_audit
 from ..sources.tables import LayerStore
+from . import history
 from .inputs import Inputs, load_inputs, table_path
-from .pipeline import Pipeline, bronze_presence, export_extracts
-from .workspace import scratch_path
+from .pipeline import Pipeline, bronze_presence, export_extracts, silver_tables, store_silver
+from .workspace import scratch_path, stored
 
 BATCH_ID = "batch-0001"
 DQ_RUN_ID = "dq-batch-0001"
@@ -46,11 +51,21 @@ def _store(spark, label) -> LayerStore:
     return LayerStore(spark, scratch_path(spark, label))
 
 
-def _quality(spark, data_dir) -> DataFrame:
+def _resolved(spark, data_dir, *columns, **details) -> DataFrame:
+    """Resolved records with only these further columns; each record is standardized once."""
+    recs = _records(spark, data_dir).select(*dict.fromkeys([*RANKED_BY, *columns]))
+    return resolve(stored(recs, "records"), **details)
+
+
+def _checked_tables(spark, data_dir) -> tuple[dict, list]:
+    """The silver tables with the columns that the quality rules name, and the rules."""
     inp = _inputs(spark, data_dir)
-    silver = inp.silver(BATCH_ID)
-    tables = {schema.SILVER_STANDARDIZED: records(silver), schema.SILVER_DEDUPLICATED: records(resolve(silver))}
-    return run_quality_checks(spark, tables, inp.quality_rules, DQ_RUN_ID)
+    rules = load_rules(inp.quality_rules)
+    return silver_tables(records(inp.silver(BATCH_ID)), rules), rules
+
+
+def _quality(spark, data_dir) -> DataFrame:
+    return run_quality_checks(spark, *_checked_tables(spark, data_dir), DQ_RUN_ID)
 
 
 # --- standardization -------------------------------------------------------
@@ -96,8 +111,7 @@ def record_completeness(spark, data_dir):
 
 
 def build_silver_standardized(spark, data_dir):
-    store = _store(spark, "silver")
-    return store.write(_silver(spark, data_dir), schema.SILVER_STANDARDIZED)
+    return store_silver(_store(spark, "silver"), _silver(spark, data_dir))
 
 
 # --- resolution --------------------------------------------------------------
@@ -111,20 +125,22 @@ def duplicate_group_size(spark, data_dir):
 
 
 def survivorship_rank(spark, data_dir):
-    return resolve(_silver(spark, data_dir), keep_details=True).select(
+    return _resolved(spark, data_dir, "source_system").select(
         "master_supplier_id", "record_hash", "source_system", "completeness_score", "record_rank",
         "is_master_record")
 
 
 def duplicate_scores(spark, data_dir):
-    return resolve(_silver(spark, data_dir), keep_details=True).select(
+    return _resolved(spark, data_dir, keep_details=True).select(
         "master_supplier_id", "record_hash", "supplier_name_normalized", "master_supplier_name_normalized",
         "name_similarity", "duplicate_score")
 
 
 def build_silver_deduplicated(spark, data_dir):
     store = _store(spark, "silver")
-    return store.write(resolve(_silver(spark, data_dir)), schema.SILVER_DEDUPLICATED)
+    store_silver(store, _silver(spark, data_dir))
+    dedup = resolve(store.read_whole(schema.SILVER_STANDARDIZED))
+    return store.write(dedup, schema.SILVER_DEDUPLICATED, internal=("record_hash",))
 
 
 # --- marts -------------------------------------------------------------------
@@ -153,6 +169,10 @@ def build_ml_features(spark, data_dir):
     return _store(spark, "gold").write(marts.ml_features(_records(spark, data_dir)), schema.GOLD_FEATURES)
 
 
+def feature_history(spark, data_dir):
+    return marts.feature_history(_records(spark, data_dir), utc_month(F.col("ingestion_timestamp")))
+
+
 def build_metrics_view(spark, data_dir):
     rollup = marts.entity_rollup(_records(spark, data_dir)).checkpoint(eager=True)
     store = _store(spark, "gold")
@@ -170,11 +190,20 @@ def run_quality_suite(spark, data_dir):
 
 
 def dq_failed_records(spark, data_dir):
+    return _store(spark, "quality").write(failed_records(*_checked_tables(spark, data_dir)), "dq_failed_records")
+
+
+def rule_trend(spark, data_dir):
+    return history.rule_trend(history.quality_runs(_inputs(spark, data_dir), scratch_path(spark, "quality-runs")))
+
+
+def profile_stored_silver(spark, data_dir):
+    return profile_columns(build_silver_standardized(spark, data_dir))
+
+
+def feed_mapping_audit(spark, data_dir):
     inp = _inputs(spark, data_dir)
-    silver = inp.silver(BATCH_ID)
-    tables = {schema.SILVER_STANDARDIZED: records(silver), schema.SILVER_DEDUPLICATED: records(resolve(silver))}
-    out = failed_records(tables, inp.quality_rules)
-    return _store(spark, "quality").write(out, "dq_failed_records")
+    return mapping_audit(inp.specs, inp.feeds)
 
 
 # --- reports -----------------------------------------------------------------
@@ -200,7 +229,7 @@ def report_supplier_distribution(spark, data_dir):
 
 
 def report_spend_by_supplier(spark, data_dir):
-    return reports.spend_by_supplier_rollup(marts.entity_rollup(_records(spark, data_dir)))
+    return reports.spend_by_supplier(marts.entity_rollup(_records(spark, data_dir)))
 
 
 def report_run_health(spark, data_dir):
@@ -212,7 +241,7 @@ def report_earliest_orders(spark, data_dir):
 
 
 def report_duplicate_members(spark, data_dir):
-    return reports.duplicate_members(records(resolve(_silver(spark, data_dir))))
+    return reports.duplicate_members(_resolved(spark, data_dir, *reports.DUPLICATE_MEMBER_RECORD_COLUMNS))
 
 
 def report_master_directory(spark, data_dir):
@@ -220,12 +249,11 @@ def report_master_directory(spark, data_dir):
 
 
 def report_spend_currencies(spark, data_dir):
-    return reports.spend_currencies_rollup(marts.entity_rollup(_records(spark, data_dir)))
+    return reports.spend_currencies(marts.entity_rollup(_records(spark, data_dir)))
 
 
 def report_named_features(spark, data_dir):
-    rollup = marts.entity_rollup(_records(spark, data_dir))
-    return reports.named_features_rollup(rollup, marts.features_of(rollup))
+    return reports.named_features(marts.entity_rollup(_records(spark, data_dir)))
 
 
 def kpi_duplicates(spark, data_dir):
@@ -288,6 +316,19 @@ def monthly_supplier_spend(spark, data_dir):
     return analytics.monthly_supplier_spend(_order_records(spark, data_dir))
 
 
+def spend_concentration(spark, data_dir):
+    return analytics.spend_concentration(marts.spend_summary(_records(spark, data_dir)))
+
+
+def survivor_field_conflicts(spark, data_dir):
+    return analytics.survivor_field_conflicts(_records(spark, data_dir))
+
+
+def match_event_leads(spark, data_dir):
+    inp = _inputs(spark, data_dir)
+    return match_leads(*[records(inp.only([feed]).silver(BATCH_ID)) for feed in ("event_roster", "erp_export")])
+
+
 def approx_entities_by_state(spark, data_dir):
     return analytics.approx_entities_by_state(_records(spark, data_dir))
 
@@ -349,6 +390,11 @@ def upsert_supplier_master(spark, data_dir):
                          "avg_completeness_score", "activity_count", "last_activity_date")
 
 
+def vendor_master_history(spark, data_dir):
+    snapshots = spark.read.parquet(table_path(data_dir, "vendor_snapshots"))
+    return history.VersionHistory(snapshots, scratch_path(spark, "vendor-history"), "vendor_no", "snapshot_date").update()
+
+
 # --- streaming ---------------------------------------------------------------
 
 def stream_order_arrivals(spark, data_dir):

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.timeutil import utc_month
 from ..operators import marts
 from ..operators.resolve import records, survivorship_key
+from ..schema import SILVER_STANDARDIZED_COLUMNS
 from .inputs import Inputs
 
 
@@ -64,7 +65,7 @@ def in_months(months: list[str], ts_col: str = "landed_at") -> Column:
     return reduce(Column.__or__, [(F.col(ts_col) >= start(a)) & (F.col(ts_col) < start(b)) for a, b in ranges])
 
 
-def _pending(log: CommitLog, found: dict[str, int], size: int | None):
+def pending(log: CommitLog, found: dict[str, int], size: int | None):
     """(version, months to apply, all months the version then includes), for each version still to be stored."""
     version, done = log.last()
     todo = [m for m, rows in found.items() if done.get(m) != rows]
@@ -96,7 +97,7 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, root: str, key: s
     has seen changes nothing, so a batch may be applied again.
     """
     log = CommitLog(spark, f"{root}/commits")
-    for version, months, included in _pending(log, arrivals([rows]), batches_per_job):
+    for version, months, included in pending(log, arrivals([rows]), batches_per_job):
         batch = rows.where(in_months(months))
         if version > 0:
             batch = spark.read.parquet(f"{root}/state/v={version - 1}").unionByName(batch)
@@ -109,14 +110,14 @@ def append_history(inputs: Inputs, root: str, batches_per_job: int | None = 1) -
     """Land and standardize monthly batches into a history table partitioned by
     batch_id; reprocessing a batch replaces its partition.
 
-    Returns the history table.
+    Returns the history table: cleaned and typed silver records with their record hash.
     """
     spark = inputs.spark
     log = CommitLog(spark, f"{root}/commits")
     history = f"{root}/history"
-    for version, months, included in _pending(log, arrivals(list(inputs.feeds.values())), batches_per_job):
-        silver = inputs.filtered(in_months(months)).silver(utc_month(F.col("landed_at")))
-        (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    for version, months, included in pending(log, arrivals(list(inputs.feeds.values())), batches_per_job):
+        silver = records(inputs.filtered(in_months(months)).silver(utc_month(F.col("landed_at"))))
+        (silver.select(*SILVER_STANDARDIZED_COLUMNS, "record_hash").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(history))
         log.commit(version, included)
     return spark.read.parquet(history).withColumn("batch_id", F.col("batch_id").cast("string"))
@@ -179,7 +180,7 @@ def upsert_master(inputs: Inputs, root: str, batches_per_job: int | None = 1) ->
     spark = inputs.spark
     log = CommitLog(spark, f"{root}/commits")
     _, before = log.last()
-    pending = list(_pending(log, arrivals(list(inputs.feeds.values())), batches_per_job))
+    pending = list(pending(log, arrivals(list(inputs.feeds.values())), batches_per_job))
     if pending:
         new = inputs.filtered(in_months([m for _, months, _ in pending for m in months]))
         (entity_state(records(new.silver(utc_month(F.col("landed_at")))), "batch_id").withColumnRenamed("batch_id", "month")

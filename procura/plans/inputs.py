@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators.conform import canonical_union
 from ..operators.standardize import standardize, transaction_sources
 from ..sources.bronze import add_lineage
-from ..sources.feeds import FeedSpec, feed_specs
+from ..sources.feeds import FeedSpec, feed_specs, read_feed_files
 
 
 @dataclass
@@ -100,3 +100,14 @@ def load_inputs(spark: SparkSession, data_dir: str, feed_sources: DataFrame | No
     aliases = spark.read.parquet(table_path(data_dir, "category_aliases"))
     rules = spark.read.parquet(table_path(data_dir, "quality_rules"))
     return Inputs(spark, feeds, specs, aliases, rules)
+
+
+def load_raw_inputs(spark: SparkSession, files: Mapping[str, str], feed_sources: DataFrame, category_aliases: DataFrame | dict | None = None,
+                    quality_rules: DataFrame | None = None) -> Inputs:
+    """Inputs whose feeds are read from raw files alone: ``files`` names each feed's file or folder.
+
+    A feed's files are in the format that feed_sources declares for it.
+    """
+    specs = feed_specs(feed_sources)
+    feeds = {s.source_name: read_feed_files(spark, files[s.source_name], s.file_format) for s in specs if s.source_name in files}
+    return Inputs(spark, LazyFeeds(feeds), specs, category_aliases, quality_rules)

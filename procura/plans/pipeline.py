@@ -7,6 +7,7 @@ batch id yields the same tables. Quality results are stored, never raised.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 from .. import schema
 from ..operators import marts
 from ..operators.conform import canonical_union
-from ..operators.quality import run_quality_checks
-from ..operators.resolve import records, resolve
+from ..operators.quality import QualityRule, run_quality_checks
+from ..operators.resolve import RANKED_BY, records, resolve
 from ..operators.standardize import standardize, transaction_sources
 from ..sources.bronze import add_lineage, land_summary
-from ..sources.feeds import safe_name
+from ..sources.feeds import CSV_OPTIONS, CSV_READ_OPTIONS, check_format, mapping_problems, safe_name
 from ..sources.tables import LayerStore
 from .inputs import Inputs
-from .workspace import checkpoint_root
+from .workspace import checkpoint_root, stored
+
+log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "resolve", "quality", "gold")
 
@@ -31,24 +34,53 @@ def bronze_table(feed: str) -> str:
     return f"bronze_{safe_name(feed)}"
 
 
+def store_silver(store: LayerStore, silver: DataFrame) -> DataFrame:
+    """Store standardized records, cleaned and typed, with the hash of what was received as an internal column."""
+    return store.write(records(silver).select(*schema.SILVER_STANDARDIZED_COLUMNS, "record_hash"),
+                       schema.SILVER_STANDARDIZED, internal=("record_hash",))
+
+
+def silver_tables(recs: DataFrame, rules: list[QualityRule], within: tuple = ()) -> dict:
+    """Both silver tables by name, with the columns that the rules test; each record is standardized once.
+
+    ``recs`` are keyed records; entities are resolved within equal values of the columns ``within``.
+    """
+    tested = [c for c in ["source_system", *(r.column_name for r in rules)] if c in recs.columns]
+    recs = stored(recs.select(*dict.fromkeys([*RANKED_BY, *tested])), "records")
+    return {schema.SILVER_STANDARDIZED: recs, schema.SILVER_DEDUPLICATED: resolve(recs, within=within)}
+
+
 class Pipeline:
     """One batch of the supplier pipeline over a layer store."""
 
     def __init__(self, inputs: Inputs, store: LayerStore, batch_id: str,
-                 dq_run_id: str | None = None, run_timestamp: datetime | None = None):
+                 dq_run_id: str | None = None, run_timestamp: datetime | None = None, strict: bool = False):
+        """With ``strict``, feeds whose declared mappings have problems are an error; otherwise these are logged."""
         self.inputs = inputs
         self.store = store
         self.spark = inputs.spark
         self.batch_id = batch_id
         self.dq_run_id = dq_run_id or batch_id
         self.run_timestamp = run_timestamp
+        self.strict = strict
+
+    def check_mappings(self) -> list[str]:
+        """All problems of the declared feeds, before anything is landed. An unknown file format is always an error."""
+        for spec in self.inputs.specs:
+            check_format(spec.file_format)
+        problems = mapping_problems(self.inputs.specs, self.inputs.feeds)
+        if problems and self.strict:
+            raise ValueError("; ".join(problems))
+        for problem in problems:
+            log.warning("batch %s: %s", self.batch_id, problem)
+        return problems
 
     # stage 1
     def land_bronze(self) -> DataFrame:
         """Write one bronze table per configured feed; summary of what landed."""
+        self.check_mappings()
         summaries = []
         for spec in self.inputs.specs:
-            spec.format_name
             bronze = add_lineage(self.inputs.feeds[spec.source_name], spec, self.batch_id)
             stored = self.store.write(bronze, bronze_table(spec.source_name))
             summaries.append(land_summary(stored, spec))
@@ -65,26 +97,23 @@ class Pipeline:
     def build_silver(self) -> DataFrame:
         canonical = canonical_union(self.bronze_frames(), self.inputs.specs, keep_batch=True)
         silver = standardize(canonical, self.inputs.category_aliases, transaction_sources(self.inputs.specs))
-        return self.store.write(silver, schema.SILVER_STANDARDIZED)
+        return store_silver(self.store, silver)
 
     # stage 3
     def build_deduplicated(self) -> DataFrame:
-        dedup = resolve(self.store.read(schema.SILVER_STANDARDIZED))
-        return self.store.write(dedup, schema.SILVER_DEDUPLICATED)
+        dedup = resolve(self.store.read_whole(schema.SILVER_STANDARDIZED))
+        return self.store.write(dedup, schema.SILVER_DEDUPLICATED, internal=("record_hash",))
 
     # stage 4
     def run_quality(self) -> DataFrame:
-        tables = {
-            schema.SILVER_STANDARDIZED: records(self.store.read(schema.SILVER_STANDARDIZED)),
-            schema.SILVER_DEDUPLICATED: records(self.store.read(schema.SILVER_DEDUPLICATED)),
-        }
+        tables = {name: self.store.read(name) for name in (schema.SILVER_STANDARDIZED, schema.SILVER_DEDUPLICATED)}
         dq = run_quality_checks(self.spark, tables, self.inputs.quality_rules, self.dq_run_id, self.run_timestamp)
         return self.store.write(dq, schema.GOLD_QUALITY)
 
     # stage 5
     def build_gold(self, view_name: str | None = schema.METRICS_VIEW) -> dict:
         checkpoint_root(self.spark)
-        recs = records(self.store.read(schema.SILVER_DEDUPLICATED))
+        recs = self.store.read_whole(schema.SILVER_DEDUPLICATED)
         # one aggregate feeds three entity marts; its checkpoint keeps it from
         # being recomputed for each write
         rollup = marts.entity_rollup(recs).checkpoint(eager=True)
@@ -114,6 +143,10 @@ class Pipeline:
             self.build_gold()
         return self.row_counts()
 
+    def metrics(self) -> DataFrame:
+        """The published supplier metrics, from the stored gold tables."""
+        return marts.metrics_view(*[self.store.read(t) for t in (schema.GOLD_MASTER, schema.GOLD_SPEND, schema.GOLD_FEATURES)])
+
     def stored_tables(self) -> list[tuple[str, str]]:
         """(layer, table) for every table a full run stores."""
         names = [("bronze", bronze_table(s.source_name)) for s in self.inputs.specs]
@@ -181,8 +214,11 @@ def export_extracts(pipeline: Pipeline, out_root: str, silver_columns: list | No
             extract = t.orderBy(F.col("supplier_name_clean").asc_nulls_first()).limit(EXTRACT_ROWS).select(*wanted)
         else:
             extract = t
-        extract.write.mode("overwrite").option("header", True).csv(f"{out_root.rstrip('/')}/{name}")
-        summary.append(extract.agg(F.count(F.lit(1)).alias("rows_exported")).select(
+        path = f"{out_root.rstrip('/')}/{name}"
+        extract.write.mode("overwrite").options(**CSV_OPTIONS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        written = spark.read.schema(extract.limit(0).select([F.col(c).cast("string") for c in extract.columns]).schema) \
+            .options(**CSV_READ_OPTIONS).csv(path)
+        summary.append(written.agg(F.count(F.lit(1)).alias("rows_exported")).select(
             F.lit(name).alias("table_name"), "rows_exported",
             F.lit(len(extract.columns)).cast("long").alias("columns_exported")))
     parts = summary

@@ -8,12 +8,17 @@ canonical columns to the feed's own column names.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ..schema import CANONICAL_COLUMNS, FEED_FORMATS, RECORD_TYPES
+from ..schema import CANONICAL_COLUMNS, FEED_FORMATS, RECORD_TYPES, TRANSACTION_RECORD_TYPE
 
 DEFAULT_PRIORITY = 99
 
@@ -68,43 +73,73 @@ def feed_specs(feed_sources: DataFrame) -> list[FeedSpec]:
     return sorted(specs, key=lambda s: (s.source_priority, s.source_name))
 
 
-def required_mapping_problems(specs: list[FeedSpec]) -> list[str]:
-    """Mappings every feed needs for resolution and the marts to work."""
-    problems = []
-    if not specs:
-        problems.append("no feeds configured")
+def required_columns(record_type: str) -> list[str]:
+    """The canonical columns that a feed of this record type has to map: what resolution and the marts need."""
+    if record_type == TRANSACTION_RECORD_TYPE:
+        return ["supplier_name", "po_id", "quantity", "negotiated_price"]
+    return ["supplier_name", "email", "phone"]
+
+
+def mapping_problems(specs: list[FeedSpec], feeds: Mapping[str, DataFrame]) -> list[str]:
+    """All that is wrong with the declared feeds before any is landed: formats, record types, and required
+    columns that aren't mapped or didn't arrive. Looks at column names only, case-sensitively."""
+    problems = [] if specs else ["no feeds configured"]
     for s in specs:
         if s.record_type not in RECORD_TYPES:
             problems.append(f"{s.source_name}: unknown record type {s.record_type!r}")
-        need = ["supplier_name"]
-        if s.record_type in ("supplier_profile", "supplier_activity"):
-            need += ["email", "phone"]
-        if s.record_type == "procurement_transaction":
-            need += ["po_id", "quantity", "negotiated_price"]
-        problems += [f"{s.source_name}: {c} is not mapped" for c in need if c not in s.column_mapping]
+        if s.source_name not in feeds:
+            problems.append(f"{s.source_name}: nothing has arrived")
+            continue
+        arrived = feeds[s.source_name].columns
+        for c in required_columns(s.record_type):
+            raw = s.column_mapping.get(c)
+            if raw is None:
+                problems.append(f"{s.source_name}: {c} is not mapped")
+            elif raw not in arrived:
+                problems.append(f"{s.source_name}: {c} is mapped to {raw}, which has not arrived")
     return problems
 
 
+#: How CSV files are written and read: quotes are doubled, text may hold line breaks, an empty field is NULL
+#: and a quoted empty one is empty text. The NULL marker of the reader is a character that no text file holds.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"'}
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\x00", "emptyValue": ""}
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV files of one feed, columns matched by name: files may order them differently or lack some."""
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:  # one look at the first line of each file
+        headers = list(pool.map(lambda file: tuple(reader.csv(unquote(file)).columns), files))
+    alike: dict[tuple, list] = {}
+    for file, header in zip(files, headers):
+        alike.setdefault(header, []).append(unquote(file))
+    frames = [reader.schema(StructType([StructField(c, StringType()) for c in header])).csv(paths)
+              .select("*", "_metadata.file_path", "_metadata.file_modification_time") for header, paths in alike.items() if header]
+    if not frames:
+        raise ValueError(f"no CSV file with a header in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def read_feed_files(spark: SparkSession, path: str, file_format: str, schema=None) -> DataFrame:
-    """Read raw feed files with their lineage: src_file and landed_at.
+    """The raw files of one feed, in a file or folder, with their lineage: src_file and landed_at.
 
-    CSV is read with a header and every column as text (an empty field is
-    NULL); JSON lines infer their types unless a schema is given. The file's
-    path and modification time become src_file and landed_at.
+    CSV is read with a header and every column as text; an empty field is NULL, a quoted empty one is empty
+    text. JSON lines infer their types unless a schema is given. Files that carry src_file and landed_at (an ISO
+    time) keep them; otherwise the file's name and modification time are used.
     """
-    fmt = check_format(file_format)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        df = reader.option("header", True).csv(path)
+    if check_format(file_format) == "csv":
+        df = _read_csv(spark, path)
     else:
-        df = reader.json(path)
-    return df.select(
-        "*",
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("src_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.json(path).select("*", "_metadata.file_path", "_metadata.file_modification_time")
+    name = F.regexp_extract("file_path", r"([^/]+)$", 1)
+    landed = F.col("file_modification_time")
+    return df.withColumns({
+        "src_file": F.coalesce("src_file", name) if "src_file" in df.columns else name,
+        "landed_at": F.coalesce(F.col("landed_at").try_cast("timestamp"), landed) if "landed_at" in df.columns else landed,
+    }).drop("file_path", "file_modification_time")
 
 
 def safe_name(name: str) -> str:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["gov_registry", "erp_export", "event_roster", "activity_extract", "purchase_orders",
-          "category_aliases", "quality_rules", "feed_sources"]
+          "vendor_snapshots", "category_aliases", "quality_rules", "feed_sources"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list, list]:
