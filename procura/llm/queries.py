@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, packing, simhash, substring_dedup, toxicity, version_sketch
+from . import byte_bpe, embedding_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, toxicity, version_sketch
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,6 +84,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from labelled documents that are not held out; a fifth of all ids is."""
+    docs, held_out = _table(spark, data_dir, "documents"), F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    machine = quality.learn(docs, _table(spark, data_dir, "labels").where(~held_out), metadata=("n_chars",))
+    return quality.score(docs, machine, metadata=("n_chars",)).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's near duplicates of the same label: how many, and the smallest id of its group."""
     return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"), cosine=0.98).withColumnRenamed("id", "vec_id")
