@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from . import spans
 
@@ -82,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     n = groups or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in docs.columns if c not in (text_col, *ADDED)]
-    rest = docs.select(F.struct(*others).alias("rest")).schema["rest"].dataType.simpleString()
+    rest = docs.select(F.struct(*others).alias("rest")).schema["rest"]
     dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("rest")) \
         .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
 
@@ -142,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     sent = dealt.groupBy("part").applyInArrow(send, "bucket int, part int, hashes binary, runs binary, ids binary")
     answers = sent.groupBy("bucket").applyInArrow(answer, "part int, bucket int, bits binary")
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        cut, f"rest {rest}, text string, n_words long, n_removed long, removed array<struct<start:long,length:long>>") \
+        cut, StructType([rest, *StructType.fromDDL("text string, n_words long, n_removed long, removed array<struct<start:long,length:long>>")])) \
         .select(*(F.col("text").alias(text_col) if c == text_col else F.col("rest").getField(c).alias(c)
                   for c in docs.columns if c not in ADDED), *ADDED)
 

@@ -31,6 +31,25 @@ def test_short_documents_keep_their_place(spark, scratch):
     assert {r.doc_id for r in kept} == {i for i, *_ in long + short}
 
 
+def test_only_wanted_languages_stay(spark, scratch):
+    r = random.Random(3)
+    rows = [(i, " ".join(words(r, 60, letters)), lang) for i, (letters, lang) in enumerate([("abcdefgh", "en"), ("mnopqrst", "xx")] * 20)]
+    rows += [(100, rows[0][1], None), (101, rows[1][1], None), (102, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {x.doc_id for x in corpus_pipeline.known_language(spark, docs, scratch).collect()}
+    assert kept == {i for i, _, lang in rows if lang == "en"} | {100}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, scratch).count() == len(rows)
+
+
+def test_columns_that_stages_use_themselves_are_kept(spark, scratch):
+    docs = documents(spark).withColumns({"copies": F.lit(7), "copy": F.lit("x"), "n_words": F.lit(3), "n_removed": F.lit(1), "removed": F.lit("r"), "of": F.lit(2)})
+    for stage in (corpus_pipeline.without_repeated_passages, corpus_pipeline.mixed_sources):
+        after = stage(spark, docs, scratch)
+        assert after.columns == docs.columns
+        assert {tuple(x) for x in after.select("copies", "copy", "n_words", "n_removed", "removed", "of").distinct().collect()} == {(7, "x", 3, 1, "r", 2)}
+
+
 def test_near_copies_leave_one_document(spark, scratch):
     docs = documents(spark)
     kept = corpus_pipeline.one_of_each_group(spark, docs, scratch).collect()
