@@ -16,14 +16,21 @@ from procura.llm import byte_bpe, language_id, mixing, simhash, substring_dedup
 from procura.plans.workspace import scratch_path
 
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which no language can be told: those without a letter.
+#: Languages that the corpus is for.
+LANGUAGES = ("de", "en", "es", "fr")
 
-    How like a language a text is doesn't decide: a short one may be hardly like its own.
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str, languages: tuple = LANGUAGES) -> DataFrame:
+    """Keep the documents whose text is in one of ``languages``, as learned from the documents that have a language.
+
+    A text without a letter is in none. How like a language a text is doesn't decide: a short one may be hardly like its own.
+    Where no document has a language, nothing can be told and all stay.
     """
-    model = language_id.learn_prototypes(docs)
-    named = language_id.identify(docs, *model, lang_to="_language", score_to="_likeness")
-    return named.where(F.col("_language") != language_id.UNKNOWN).select(docs.columns)
+    known, prototypes = language_id.learn_prototypes(docs)
+    if not known:
+        return docs
+    named = language_id.identify(docs, known, prototypes, lang_to="_language", score_to="_likeness")
+    return named.where(F.col("_language").isin(*languages)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,16 +42,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document holds; drop documents of which nothing is left."""
-    cut = substring_dedup.remove_repeated_passages(docs, window=13)
-    return cut.where("n_words > n_removed").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}  # the operator adds columns
+    cut = substring_dedup.remove_repeated_passages(docs.withColumnsRenamed(own), window=13).where("n_words > n_removed")
+    kept = cut.select("doc_id", "text", *[F.col(mine).alias(c) for c, mine in own.items()])
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their weights."""
     mix = mixing.mix_sources(docs, weights=(1, 2, 3), most=3).where("copies > 0") \
-        .groupBy("id", F.col("source").alias("of"), "size").agg(F.first("copies").alias("copies"))
+        .groupBy("id", F.col("source").alias("of"), "size").agg(F.first("copies").cast("int").alias("copies"))
     same = docs["doc_id"].eqNullSafe(mix["id"]) & docs["source"].eqNullSafe(mix["of"]) & (mixing.word_count(docs["text"]) == mix["size"])
-    return docs.join(mix, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*(docs[c] for c in docs.columns))
+    copies = F.explode(F.sequence(F.lit(1), mix["copies"])).alias("_copy")
+    return docs.join(mix, same).select(*(docs[c] for c in docs.columns), copies).drop("_copy")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
