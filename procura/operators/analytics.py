@@ -262,3 +262,35 @@ def survivor_field_conflicts(recs: DataFrame, fields: list[str] = CONFLICT_FIELD
         F.coalesce(F.sum(F.when(given, F.col("records"))), F.lit(0)).alias("given_count"),
         F.coalesce(F.sum(F.when(differs, F.col("records"))), F.lit(0)).alias("conflict_count"),
         F.min(F.when(differs, F.struct((-F.col("records")).alias("often"), "value")))["value"].alias("leading_alternative"))
+
+
+def run_health_trend(history: DataFrame) -> DataFrame:
+    """Suppliers, completeness and the largest group after each month; ``history`` is ``marts.feature_history``.
+
+    An entity counts from its first month on, and changes the mean in the months in which it gets records. So months are
+    running totals of changes, and no month knows a later one.
+    """
+    own = Window.partitionBy(ID).orderBy("feature_month")
+    mean = F.col("avg_completeness_score").cast("decimal(28,18)")
+    months = history.select("feature_month", "new_records", "duplicate_record_count", F.lag(F.lit(1)).over(own).isNull().alias("is_new"),
+                            (mean - F.coalesce(F.lag(mean).over(own), F.lit(0))).alias("change")) \
+        .groupBy(F.col("feature_month").alias("batch_id")).agg(
+            F.sum("new_records").alias("source_records"), F.count_if("is_new").alias("new_suppliers"),
+            F.sum("change").alias("change"), F.max("duplicate_record_count").alias("largest"))
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)  # over one row a month
+    suppliers = F.sum("new_suppliers").over(so_far)
+    return months.select("batch_id", "source_records", "new_suppliers", suppliers.alias("mastered_suppliers"),
+                         (F.sum("change").over(so_far).cast("double") / suppliers).alias("avg_completeness_score"),
+                         F.max("largest").over(so_far).alias("max_duplicate_record_count"))
+
+
+def entity_key_churn(vendors: DataFrame) -> DataFrame:
+    """Vendors whose entity id differs from that in the snapshot before; ``vendors`` are keyed records with vendor_no and snapshot_date."""
+    once = vendors.groupBy("vendor_no", "snapshot_date").agg(F.min(F.struct("dedupe_key", ID)).alias("now"))
+    dates = once.select("snapshot_date").distinct()  # one row a snapshot
+    dates = dates.select("snapshot_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("previous_snapshot_date"))
+    own = Window.partitionBy("vendor_no").orderBy("snapshot_date")
+    rows = once.withColumns({"before": F.lag("now").over(own), "seen": F.lag("snapshot_date").over(own)}).join(F.broadcast(dates), "snapshot_date")
+    return rows.where((F.col("seen") == F.col("previous_snapshot_date")) & (F.col(f"before.{ID}") != F.col(f"now.{ID}"))).select(
+        "vendor_no", "snapshot_date", "previous_snapshot_date", key_kind(F.col("before.dedupe_key")).alias("previous_key_kind"),
+        key_kind(F.col("now.dedupe_key")).alias("key_kind"), F.col(f"before.{ID}").alias(f"previous_{ID}"), F.col(f"now.{ID}").alias(ID))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import keys
-from ..plans.workspace import checkpoint_root
+from ..plans.workspace import checkpoint_root, stored
 
 
 def evidence_keys() -> F.Column:
@@ -69,19 +69,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
 
 
-def contact_components(recs: DataFrame) -> DataFrame:
-    """One row per component: smallest record hash, records and entities.
+def record_components(recs: DataFrame) -> DataFrame:
+    """Distinct records with the component they belong to: (record_hash, records, master_supplier_id, component).
 
-    ``recs`` are keyed records (``resolve.records``); repeated rows count.
+    ``recs`` are keyed records (``resolve.records``); ``records`` counts their repeats. A component is a number.
     """
-    spark = recs.sparkSession
-    checkpoint_root(spark)
-    # identical records share hash, keys and entity, so work per distinct hash
-    per_hash = recs.groupBy("record_hash").agg(
+    checkpoint_root(recs.sparkSession)
+    # identical records share hash, keys and entity, so work per distinct hash; it is read several times
+    per_hash = stored(recs.groupBy("record_hash").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("master_supplier_id").alias("master_supplier_id"),
         F.first(evidence_keys()).alias("evidence"),
-    )
+    ), "evidence")
     named = per_hash.select(F.concat(F.lit("r:"), "record_hash").alias("a"),
                             F.explode_outer("evidence").alias("b"))
     names = named.select(F.col("a").alias("name")).unionByName(
@@ -95,8 +94,35 @@ def contact_components(recs: DataFrame) -> DataFrame:
     rec_ids = a_ids.withColumn("record_hash", F.expr("substring(a, 3)"))
     labelled = rec_ids.join(comp, rec_ids["u"] == comp["node"], "left") \
         .select("record_hash", F.coalesce(F.col("component"), F.col("u")).alias("component"))
-    return per_hash.join(labelled, "record_hash").groupBy("component").agg(
+    return per_hash.drop("evidence").join(labelled, "record_hash")
+
+
+def contact_components(recs: DataFrame) -> DataFrame:
+    """One row per component: smallest record hash, records and entities. Repeated rows count."""
+    return record_components(recs).groupBy("component").agg(
         F.min("record_hash").alias("component_id"),
         F.sum("records").cast("long").alias("record_count"),
         F.count_distinct("master_supplier_id").alias("entity_count"),
     ).select("component_id", "record_count", "entity_count")
+
+
+def resolution_accuracy(recs: DataFrame) -> DataFrame:
+    """How well three ways of grouping records agree with their valid tax ids: by entity, by component and by name.
+
+    Pairs of distinct records are counted from group sizes and never listed. ``recs`` are stored keyed records.
+    """
+    labelled = recs.where("tax_id_is_valid").groupBy("record_hash").agg(F.min("tax_id_clean").alias("tax"), F.min("supplier_name_match_key").alias("name"))
+    grouped = labelled.join(record_components(recs), "record_hash").select("tax", F.inline(F.array(*[
+        F.struct(F.lit(method).alias("method"), group.cast("string").alias("group")) for method, group in (
+            ("entity", F.col("master_supplier_id")), ("component", F.col("component")),
+            ("name", F.coalesce(F.concat(F.lit("name:"), "name"), "record_hash")))])))
+    sizes = stored(grouped.groupBy("method", "group", "tax").agg(F.count(F.lit(1)).alias("n")), "accuracy")
+
+    def pairs(name: str, *by: str) -> DataFrame:
+        n = F.col("n").cast("decimal(20,0)")
+        return sizes.groupBy("method", *by).agg(F.sum("n").alias("n")).groupBy("method").agg(F.sum(n * (n - 1) / 2).cast("long").alias(name))
+
+    correct = F.col("correct_pairs")
+    return sizes.groupBy("method").agg(F.sum("n").alias("labelled_records")) \
+        .join(pairs("merged_pairs", "group"), "method").join(pairs("true_pairs", "tax"), "method").join(pairs("correct_pairs", "group", "tax"), "method") \
+        .withColumns({"precision": F.when(F.col("merged_pairs") > 0, correct / F.col("merged_pairs")), "recall": F.when(F.col("true_pairs") > 0, correct / F.col("true_pairs"))})

@@ -14,13 +14,13 @@ from ..sources.feeds import FeedSpec
 UNION_LINEAGE = ["source_system", "source_priority", "ingestion_timestamp", "raw_file_name"]
 
 
-def map_to_canonical(bronze: DataFrame, spec: FeedSpec, keep_batch: bool = True) -> DataFrame:
+def map_to_canonical(bronze: DataFrame, spec: FeedSpec, keep_batch: bool = True, carry: tuple = ()) -> DataFrame:
     """Rename a landed feed's mapped columns to canonical names as text.
 
     Mapped columns are cast to string (integers as digits, doubles in Java's
     shortest form with scientific notation from 10^7); unmapped or missing
     columns become NULL text; unmapped raw columns are dropped. Column names
-    match case-sensitively.
+    match case-sensitively. The raw columns ``carry`` stay as they are.
     """
     present = set(bronze.columns)
     lineage = [
@@ -41,7 +41,7 @@ def map_to_canonical(bronze: DataFrame, spec: FeedSpec, keep_batch: bool = True)
         raw = spec.column_mapping.get(c)
         expr = F.col(f"`{raw}`").cast("string") if raw is not None and raw in present else F.lit(None).cast("string")
         canonical.append(expr.alias(c))
-    return bronze.select(*lineage, *canonical)
+    return bronze.select(*carry, *lineage, *canonical)
 
 
 def union_sources(frames: list[DataFrame]) -> DataFrame:

@@ -8,19 +8,25 @@ have fixed defaults, so results are reproducible but for the time of a quality r
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema
 from ..functions.timeutil import utc_month
-from ..operators import analytics, marts, reports
+from ..operators import analytics, components, marts, orders, reports
+from ..operators.conform import map_to_canonical
 from ..operators.leads import match_leads
 from ..operators.profile import profile_columns
 from ..operators.quality import failed_records, load_rules, run_quality_checks
-from ..operators.resolve import RANKED_BY, entity_sizes, records, resolve
+from ..operators.resolve import RANKED_BY, entity_sizes, records, resolve, with_keys
+from ..operators.standardize import derive_columns
 from ..sources.audit import mapping_audit
+from ..sources.bronze import add_lineage
 from ..sources.tables import LayerStore
 from . import history
+from .incremental import append_history, batch_record_counts, latest_per_key, upsert_current_state, upsert_master
 from .inputs import Inputs, load_inputs, table_path
 from .pipeline import Pipeline, bronze_presence, export_extracts, silver_tables, store_silver
 from .workspace import scratch_path, stored
@@ -329,6 +335,50 @@ def match_event_leads(spark, data_dir):
     return match_leads(*[records(inp.only([feed]).silver(BATCH_ID)) for feed in ("event_roster", "erp_export")])
 
 
+def run_health_trend(spark, data_dir):
+    return analytics.run_health_trend(feature_history(spark, data_dir))
+
+
+def resolution_accuracy(spark, data_dir):
+    return components.resolution_accuracy(stored(_records(spark, data_dir), "records"))
+
+
+def entity_key_churn(spark, data_dir):
+    spec = _inputs(spark, data_dir).spec("erp_export")
+    snapshots = spark.read.parquet(table_path(data_dir, "vendor_snapshots"))
+    canonical = map_to_canonical(add_lineage(snapshots, spec, BATCH_ID), spec, carry=("vendor_no", "snapshot_date"))
+    return analytics.entity_key_churn(with_keys(derive_columns(canonical)))
+
+
+# --- current orders ----------------------------------------------------------
+
+def _feed_records(inp: Inputs, feed: str, change) -> DataFrame:
+    """Records of one feed after ``change`` of its rows."""
+    return records(replace(inp.only([feed]), feeds={feed: change(inp.feeds[feed])}).silver(BATCH_ID))
+
+
+def _current_orders(inp: Inputs) -> DataFrame:
+    return _feed_records(inp, "purchase_orders", lambda rows: latest_per_key(rows, "PO_ID", "landed_at"))
+
+
+def spend_reconciliation(spark, data_dir):
+    inp = _inputs(spark, data_dir)
+    return orders.spend_reconciliation(_feed_records(inp, "erp_export", DataFrame.distinct), _current_orders(inp))
+
+
+def negotiation_savings(spark, data_dir):
+    return orders.negotiation_savings(_current_orders(_inputs(spark, data_dir)))
+
+
+def small_business_spend(spark, data_dir):
+    inp = _inputs(spark, data_dir)
+    return orders.small_business_spend(records(inp.only(["gov_registry"]).silver(BATCH_ID)), _current_orders(inp))
+
+
+def suspected_double_orders(spark, data_dir):
+    return orders.suspected_double_orders(_current_orders(_inputs(spark, data_dir)))
+
+
 def approx_entities_by_state(spark, data_dir):
     return analytics.approx_entities_by_state(_records(spark, data_dir))
 
@@ -372,18 +422,15 @@ def export_layer_extracts(spark, data_dir):
 # --- incremental -------------------------------------------------------------
 
 def upsert_order_current_state(spark, data_dir):
-    from .incremental import upsert_current_state
-    orders = _inputs(spark, data_dir).feeds["purchase_orders"]
-    return upsert_current_state(spark, orders, scratch_path(spark, "orders-current"), batches_per_job=6)
+    feed = _inputs(spark, data_dir).feeds["purchase_orders"]
+    return upsert_current_state(spark, feed, scratch_path(spark, "orders-current"), batches_per_job=6)
 
 
 def append_batch_history(spark, data_dir):
-    from .incremental import append_history, batch_record_counts
     return batch_record_counts(append_history(_inputs(spark, data_dir), scratch_path(spark, "history"), batches_per_job=12))
 
 
 def upsert_supplier_master(spark, data_dir):
-    from .incremental import upsert_master
     master = upsert_master(_inputs(spark, data_dir), scratch_path(spark, "master-upsert"))
     return master.select("master_supplier_id", "supplier_name", "category_standardized", "state_clean",
                          "source_system", "source_record_count", "source_system_count", "duplicate_record_count",
@@ -418,8 +465,7 @@ def stream_activity_latest(spark, data_dir):
 # --- transitive resolution ---------------------------------------------------
 
 def supplier_contact_components(spark, data_dir):
-    from ..operators.components import contact_components
-    return contact_components(_records(spark, data_dir))
+    return components.contact_components(_records(spark, data_dir))
 
 
 # --- models ------------------------------------------------------------------

@@ -15,7 +15,8 @@ ODD_CHECKED = ["canonical_union", "standardize_names", "standardize_contacts", "
                "build_spend_summary", "build_category_analytics", "build_ml_features", "run_quality_suite",
                "dq_failed_records", "supplier_counts", "upsert_order_current_state", "monthly_supplier_spend",
                "late_order_arrivals", "top_suppliers_per_category", "fuzzy_name_pairs",
-               "feature_history", "spend_concentration", "match_event_leads", "survivor_field_conflicts", "vendor_master_history"]
+               "feature_history", "spend_concentration", "match_event_leads", "survivor_field_conflicts", "vendor_master_history",
+               "spend_reconciliation", "negotiation_savings", "small_business_spend", "suspected_double_orders", "run_health_trend"]
 
 
 def check(spark, data_dir, name):
