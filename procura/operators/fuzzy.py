@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.similarity import token_set_similarity
+from ..plans.workspace import stored
 
 BLOCK = ["city_clean", "state_clean"]
 
@@ -102,19 +103,9 @@ def fuzzy_name_pairs(recs: DataFrame, threshold: float = 90.0) -> DataFrame:
     if not 0 < threshold <= 100:
         raise ValueError("threshold must be in (0, 100]")
     t = (threshold - 0.005) / 100.0
-    names = _names(recs)
+    names = stored(_names(recs), "names")  # read by every kind of candidates
     candidates = _word_candidates(names, 1 - t) \
         .unionByName(_bigram_candidates(names, t)) \
         .unionByName(_degenerate_candidates(names, t)).distinct()
     scored = candidates.withColumn("score", token_set_similarity(F.col("left_name"), F.col("right_name")))
     return scored.where(F.col("score") >= threshold).select(*BLOCK, "left_name", "right_name", "score")
-
-
-def fuzzy_name_pairs_all(recs: DataFrame, threshold: float = 90.0) -> DataFrame:
-    """Every pair of a block scored: the plain definition, for checking small inputs."""
-    names = _names(recs).select(*BLOCK, "name")
-    other = names.select(*BLOCK, F.col("name").alias("other"))
-    pairs = names.join(other, BLOCK).where(F.col("name") < F.col("other"))
-    scored = pairs.select(*BLOCK, F.col("name").alias("left_name"), F.col("other").alias("right_name"),
-                          token_set_similarity(F.col("name"), F.col("other")).alias("score"))
-    return scored.where(F.col("score") >= threshold)

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 from ..functions.timeutil import utc_month
 from ..operators.quality import load_rules, run_quality_checks
 from ..operators.resolve import records
-from .incremental import CommitLog, arrivals, in_months, pending
+from .incremental import CommitLog, arrivals, in_months, pending, place
 from .inputs import Inputs
 from .pipeline import silver_tables
 
@@ -46,11 +46,11 @@ class VersionHistory:
         return self._merged(version).where("is_current").drop("is_current")
 
     def _merged(self, version: int) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, StructField("is_current", BooleanType())])).parquet(f"{self.root}/merged/{version % 2}")
+        return self.spark.read.schema(StructType([*self.schema, StructField("is_current", BooleanType())])).parquet(place(f"{self.root}/merged", version))
 
     def _store(self, version: int, merged: DataFrame, date: str | None, applied: dict[str, int]) -> None:
         merged.withColumn("is_current", F.col("valid_to").isNull()).write.mode("overwrite").partitionBy("is_current") \
-            .parquet(f"{self.root}/merged/{version % 2}")
+            .parquet(place(f"{self.root}/merged", version))
         if date is not None:
             self._merged(version).where("not is_current").drop("valid_to", "is_current").write.mode("overwrite").parquet(f"{self.root}/ended/valid_to={date}")
         self.log.commit(version, applied)

@@ -45,6 +45,11 @@ class CommitLog:
             .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/version_{version}")
 
 
+def place(table: str, version: int) -> str:
+    """Where a version of a table is stored: versions take turns in two places, so one before the last is overwritten."""
+    return f"{table}/{version % 2}"
+
+
 def arrivals(frames: list[DataFrame], ts_col: str = "landed_at") -> dict[str, int]:
     """Rows that arrived in each UTC month, in order: one short list per calendar."""
     months = reduce(DataFrame.union, [f.select(utc_month(F.col(ts_col)).alias("month")) for f in frames])
@@ -93,17 +98,16 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, root: str, key: s
                          order_col: str = "landed_at", batches_per_job: int | None = 1) -> DataFrame:
     """Merge monthly arrival batches into a current-state table keyed by ``key``.
 
-    Version v of the table lives at <root>/state/v=<v>. Merging rows that the table
-    has seen changes nothing, so a batch may be applied again.
+    Merging rows that the table has seen changes nothing, so a batch may be applied again.
     """
     log = CommitLog(spark, f"{root}/commits")
     for version, months, included in pending(log, arrivals([rows]), batches_per_job):
         batch = rows.where(in_months(months))
         if version > 0:
-            batch = spark.read.parquet(f"{root}/state/v={version - 1}").unionByName(batch)
-        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(f"{root}/state/v={version}")
+            batch = spark.read.parquet(place(f"{root}/state", version - 1)).unionByName(batch)
+        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(place(f"{root}/state", version))
         log.commit(version, included)
-    return spark.read.parquet(f"{root}/state/v={log.last()[0]}")
+    return spark.read.parquet(place(f"{root}/state", log.last()[0]))
 
 
 def append_history(inputs: Inputs, root: str, batches_per_job: int | None = 1) -> DataFrame:
@@ -180,19 +184,18 @@ def upsert_master(inputs: Inputs, root: str, batches_per_job: int | None = 1) ->
     spark = inputs.spark
     log = CommitLog(spark, f"{root}/commits")
     _, before = log.last()
-    pending = list(pending(log, arrivals(list(inputs.feeds.values())), batches_per_job))
-    if pending:
-        new = inputs.filtered(in_months([m for _, months, _ in pending for m in months]))
+    todo = list(pending(log, arrivals(list(inputs.feeds.values())), batches_per_job))
+    if todo:
+        new = inputs.filtered(in_months([m for _, months, _ in todo for m in months]))
         (entity_state(records(new.silver(utc_month(F.col("landed_at")))), "batch_id").withColumnRenamed("batch_id", "month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/months"))
-    for version, months, included in pending:
+    for version, months, included in todo:
         again = before.keys() & set(months)
         state = spark.read.parquet(f"{root}/months") \
             .where(F.col("month").cast("string").isin(list(included if again else months))).drop("month")
         if version > 0 and not again:
-            state = state.unionByName(spark.read.parquet(f"{root}/state/v={version - 1}"))
-        merge_entity_states(state).write.mode("overwrite").parquet(f"{root}/state/v={version}")
-        master_from_state(spark.read.parquet(f"{root}/state/v={version}")).write.mode("overwrite").parquet(f"{root}/master/v={version}")
+            state = state.unionByName(spark.read.parquet(place(f"{root}/state", version - 1)))
+        merge_entity_states(state).write.mode("overwrite").parquet(place(f"{root}/state", version))
         log.commit(version, included)
         before = included
-    return spark.read.parquet(f"{root}/master/v={log.last()[0]}")
+    return master_from_state(spark.read.parquet(place(f"{root}/state", log.last()[0])))

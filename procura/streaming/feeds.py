@@ -3,9 +3,8 @@
 A feed table is read as a file stream, oldest files first; each row is landed,
 mapped and standardized exactly like a batch row. State lives in the stream's
 checkpoint, so a restarted query resumes where it stopped and neither loses nor
-double-counts rows. Each micro-batch stores the rows of the keys that it changed,
-under its own number, so a repeated batch replaces itself; readers take the newest
-row of each key.
+double-counts rows. Each micro-batch merges the keys that it changed into a stored
+table.
 """
 
 from __future__ import annotations
@@ -19,8 +18,10 @@ from ..operators.conform import map_to_canonical
 from ..operators.marts import exact_sum
 from ..operators.resolve import records
 from ..operators.standardize import standardize
+from ..plans.incremental import place
 from ..sources.bronze import add_lineage
 from ..sources.feeds import FeedSpec
+from ..sources.tables import table_exists
 
 
 def read_feed_stream(spark: SparkSession, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -39,16 +40,27 @@ def standardized_stream(stream: DataFrame, spec: FeedSpec, aliases, transaction_
 
 
 def run_to_table(aggregate: DataFrame, key: str, table_path: str, checkpoint: str) -> DataFrame:
-    """Run a streaming aggregate over everything available; the table's newest row of each key."""
+    """Run a streaming aggregate over everything available, merging the keys that change into a stored table; that table.
+
+    A micro-batch replaces the rows of its keys in the table that the one before has left. The two tables take turns in two
+    places, so a repeated micro-batch starts from the same rows again.
+    """
+    spark = aggregate.sparkSession
+    schema = StructType([*aggregate.schema.fields, StructField("changed_in", LongType())])
+
     def store(changed: DataFrame, number: int) -> None:
-        changed.withColumn("changed_in", F.lit(number).cast("long")).write.mode("overwrite").parquet(f"{table_path}/batch_{number}")
+        rows = changed.withColumn("changed_in", F.lit(number).cast("long"))
+        if number > 0:
+            before = changed.sparkSession.read.schema(schema).parquet(place(table_path, number - 1))
+            rows = rows.unionByName(before.join(changed.select(key), key, "left_anti"))
+        rows.write.mode("overwrite").parquet(place(table_path, number))
 
     query = (aggregate.writeStream.outputMode("update").foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    schema = StructType([*aggregate.schema.fields, StructField("changed_in", LongType())])
-    rows = aggregate.sparkSession.read.option("recursiveFileLookup", True).schema(schema).parquet(table_path)
-    return rows.groupBy(key).agg(F.max_by(F.struct(*(c for c in aggregate.columns if c != key)), "changed_in").alias("row")).select(key, "row.*")
+    tables = [spark.read.schema(schema).parquet(place(table_path, n)) for n in (0, 1) if table_exists(spark, place(table_path, n))]
+    newest = max(tables, key=lambda table: table.agg(F.coalesce(F.max("changed_in"), F.lit(-1))).first()[0])
+    return newest.drop("changed_in")
 
 
 def order_day_totals(order_recs: DataFrame, late_days: int = 30) -> DataFrame:

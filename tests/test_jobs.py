@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from procura.functions.similarity import token_set_similarity
 from procura.operators import analytics, marts
 from procura.operators.components import contact_components, evidence_keys
-from procura.operators.fuzzy import fuzzy_name_pairs, fuzzy_name_pairs_all
+from procura.operators.fuzzy import fuzzy_name_pairs
 from procura.plans import catalog
 from procura.plans.incremental import append_history, batch_record_counts, upsert_current_state, upsert_master
 from procura.plans.inputs import load_inputs
@@ -49,7 +50,11 @@ def test_components_match_union_find(spark, odd_dir):
 def test_fuzzy_pairs_equal_all_pairs(spark, odd_dir, threshold):
     recs = catalog._records(spark, odd_dir).cache()
     got = sorted(map(tuple, fuzzy_name_pairs(recs, threshold).collect()))
-    want = sorted(map(tuple, fuzzy_name_pairs_all(recs, threshold).collect()))
+    block = ["city_clean", "state_clean"]
+    names = recs.where("supplier_name_normalized is not null").select(*block, F.col("supplier_name_normalized").alias("name")).distinct()
+    pairs = names.join(names.select(*block, F.col("name").alias("other")), block).where("name < other")
+    scored = pairs.select(*block, "name", "other", token_set_similarity(F.col("name"), F.col("other")).alias("score"))
+    want = sorted(map(tuple, scored.where(F.col("score") >= threshold).collect()))
     assert got == want and len(got) > 0
 
 
@@ -93,6 +98,20 @@ def test_master_upsert_equals_full_build(spark, small_dir, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_streamed_table_has_one_row_a_key(spark, small_dir, scratch):
+    from procura.streaming.feeds import stream_latest_activity
+    inputs = load_inputs(spark, small_dir)
+    spec, feed = inputs.spec("activity_extract"), inputs.feeds["activity_extract"]
+    table = os.path.join(scratch, "activity_extract.parquet")
+    args = (spark, table, feed.schema, spec, inputs.category_aliases, os.path.join(scratch, "s"), "b", 1)
+    for part in range(3):  # files that arrive between runs, the latest extracts first
+        feed.where(F.pmod(F.hash("landed_at"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(table)
+        latest = stream_latest_activity(*args)
+    want = sorted(map(repr, catalog.stream_activity_latest(spark, small_dir).collect()))
+    assert sorted(map(repr, latest.collect())) == want
+    assert len(os.listdir(os.path.join(scratch, "s", "latest_activity"))) == 2
+
+
 def test_stream_restart_does_not_double_count(spark, small_dir, scratch):
     from procura.streaming.feeds import stream_order_totals
     inputs = load_inputs(spark, small_dir)
