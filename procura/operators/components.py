@@ -53,16 +53,19 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node on an edge: (node, component), the component
-    being its smallest node id. ``edges`` has long columns u and v.
+    being its smallest node id. ``edges`` has columns u and v of one type: long,
+    or any other that has an order.
 
     Rounds go on until one changes nothing. Each round's edges are a set, so
     their number and the sum of their node ids (as decimals, which hold the
-    sum of any number of 64-bit ids) stay the same only when it has."""
+    sum of any number of 64-bit ids) stay the same only when it has. Of ids
+    that aren't numbers, hashes are summed."""
     checkpoint_root(edges.sparkSession)
+    number = F.col if dict(edges.dtypes)["u"] == "bigint" else F.xxhash64
     e = _orient(edges.select("u", "v")).distinct().checkpoint(eager=True)
     previous = None
     while True:
-        current = tuple(e.agg(F.count(F.lit(1)), *(F.sum(F.col(c).cast("decimal(20,0)")) for c in "uv")).first())
+        current = tuple(e.agg(F.count(F.lit(1)), *(F.sum(number(c).cast("decimal(20,0)")) for c in "uv")).first())
         if current == previous or not current[0]:
             return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
         previous = current

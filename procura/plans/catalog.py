@@ -29,6 +29,7 @@ from . import history
 from .incremental import append_history, batch_record_counts, latest_per_key, upsert_current_state, upsert_master
 from .inputs import Inputs, load_inputs, table_path
 from .pipeline import Pipeline, bronze_presence, export_extracts, silver_tables, store_silver
+from .supplier_ids import keep_supplier_ids
 from .workspace import scratch_path, stored
 
 BATCH_ID = "batch-0001"
@@ -437,6 +438,10 @@ def upsert_supplier_master(spark, data_dir):
                          "avg_completeness_score", "activity_count", "last_activity_date")
 
 
+def stable_supplier_ids(spark, data_dir):
+    return keep_supplier_ids(_inputs(spark, data_dir), scratch_path(spark, "supplier-ids"), batches_per_job=12)
+
+
 def vendor_master_history(spark, data_dir):
     snapshots = spark.read.parquet(table_path(data_dir, "vendor_snapshots"))
     return history.VersionHistory(snapshots, scratch_path(spark, "vendor-history"), "vendor_no", "snapshot_date").update()
@@ -478,6 +483,17 @@ def high_risk_classifier(spark, data_dir):
     return scores
 
 
+def link_vendors_to_registry(spark, data_dir):
+    """Also stores the precision and recall of the links of held-out vendors, next to the links."""
+    from ..operators.registry_match import accuracy, link_vendors
+    inp = _inputs(spark, data_dir)
+    vendors, entries = [records(inp.only([feed]).silver(BATCH_ID)) for feed in ("erp_export", "gov_registry")]
+    store = _store(spark, "registry-links")
+    links = store.write(link_vendors(vendors, entries), "links", internal=("vendor_tax_id", "vendor_is_listed"))
+    store.write(accuracy(store.read_whole("links")), "accuracy")
+    return links
+
+
 def fuzzy_name_pairs(spark, data_dir, threshold: float = 90.0):
     from ..operators.fuzzy import fuzzy_name_pairs as pairs
     return pairs(_records(spark, data_dir), threshold)
