@@ -2,10 +2,10 @@
 stored tables.
 
 A batch is the UTC calendar month of a row's landed_at. Every version of a stored
-table has one commit record: the batches that it includes, each with the number
-of rows it had. A version counts only once its record is written, so a run that
-stops at any point resumes from the last recorded version. A batch whose number of rows
-has changed since is applied again, and what it added before is replaced.
+table has one commit record: the batches that it includes, each with a mark of the
+rows it had. A version counts only once its record is written, so a run that
+stops at any point resumes from the last recorded version. A batch whose mark has
+changed since is applied again, and what it added before is replaced.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class CommitLog:
         self.path = path.rstrip("/")
 
     def last(self) -> tuple[int, dict[str, int]]:
-        """The last recorded version (-1 if none), and its batches with their rows."""
+        """The last recorded version (-1 if none), and its batches with their marks."""
         try:
             newest = self.spark.read.option("recursiveFileLookup", True).schema("version long, batches map<string,long>") \
                 .parquet(self.path).orderBy(F.desc("version")).first()
@@ -50,10 +50,14 @@ def place(table: str, version: int) -> str:
     return f"{table}/{version % 2}"
 
 
-def arrivals(frames: list[DataFrame], ts_col: str = "landed_at") -> dict[str, int]:
-    """Rows that arrived in each UTC month, in order: one short list per calendar."""
-    months = reduce(DataFrame.union, [f.select(utc_month(F.col(ts_col)).alias("month")) for f in frames])
-    return {r["month"]: r["count"] for r in months.where("month is not null").groupBy("month").count().orderBy("month").collect()}
+def arrivals(frames: list[DataFrame], ts_col: str = "landed_at", file_col: str = "src_file") -> dict[str, int]:
+    """The UTC months in which rows arrived, in order, each with a mark: one short list per calendar.
+
+    The mark changes with the number of rows, their files and times of arrival, so rows that replace as many others are noticed.
+    """
+    rows = reduce(DataFrame.union, [f.select(utc_month(F.col(ts_col)).alias("month"), F.xxhash64(ts_col, file_col).alias("row")) for f in frames])
+    mark = F.xxhash64(F.count(F.lit(1)), F.sum(F.col("row").cast("decimal(20,0)"))).alias("mark")
+    return {r["month"]: r["mark"] for r in rows.where("month is not null").groupBy("month").agg(mark).orderBy("month").collect()}
 
 
 def in_months(months: list[str], ts_col: str = "landed_at") -> Column:
@@ -73,7 +77,7 @@ def in_months(months: list[str], ts_col: str = "landed_at") -> Column:
 def pending(log: CommitLog, found: dict[str, int], size: int | None):
     """(version, months to apply, all months the version then includes), for each version still to be stored."""
     version, done = log.last()
-    todo = [m for m, rows in found.items() if done.get(m) != rows]
+    todo = [m for m, mark in found.items() if done.get(m) != mark]
     size = size or len(todo) or 1
     for i in range(0, len(todo), size):
         months = todo[i:i + size]

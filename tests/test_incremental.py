@@ -1,5 +1,7 @@
 """Incremental loads that are stopped midway, and rows that arrive late for an applied month."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,14 @@ def test_history_and_current_state_take_late_rows(spark, inputs, small_dir, scra
     assert rows(late) == rows(incremental.latest_per_key(orders, "PO_ID", "landed_at"))
 
 
+def test_replaced_rows_of_equal_number_are_applied_again(inputs, scratch):
+    part = inputs.filtered(F.col("landed_at") < "2023-06-01")
+    first = incremental.append_history(part, scratch, batches_per_job=None).count()
+    moved = {n: f.withColumns({"src_file": F.concat("src_file", F.lit(".new")), "city": F.lit("Elsewhere")}) for n, f in part.feeds.items()}
+    again = incremental.append_history(replace(part, feeds=moved), scratch, batches_per_job=None)
+    assert [tuple(r) for r in again.groupBy("city").count().collect()] == [("Elsewhere", first)]
+
+
 def test_months_are_ranges_of_time(spark):
     times = ["2024-12-31 23:59:59", "2025-01-01 00:00:00", "2025-02-28 23:00:00", "2025-03-01 00:00:00", "2025-05-31 10:00:00", None]
     df = spark.createDataFrame([(t,) for t in times], "t string").select(F.to_timestamp("t").alias("landed_at"))
