@@ -3,14 +3,15 @@
 The one-key-per-record entities of ``resolve`` are deliberately not
 transitive. Here every record contributes all of its evidence keys (valid
 phone, valid e-mail, name with city and state, name) and records sharing any
-key are linked; identical records share their content-hash node. Components
-are found with the alternating large-star / small-star algorithm (Kiveris et
-al., "Connected Components in MapReduce and Beyond", SoCC 2014), which needs a
-logarithmic number of rounds. Each round is two aggregates and two joins; a
-hub key (a placeholder phone shared by very many records) is combined
-partially before its shuffle and its join partition is split by adaptive
-execution. Node names are mapped to 64-bit ids once, and every round's edges
-are checkpointed so lineage stays short.
+key are linked. Records with the same keys are combined first, and only the
+keys are nodes of the graph, so its size follows the suppliers and not their
+records. Components are found with the alternating large-star / small-star
+algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
+SoCC 2014), which needs a logarithmic number of rounds. Each round is two
+aggregates and two joins; a hub key (a placeholder phone shared by very many
+suppliers) is combined partially before its shuffle and its join partition is
+split by adaptive execution. Keys are mapped to 64-bit ids once, and every
+round's edges are checkpointed so lineage stays short.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ from ..functions import keys
 from ..plans.workspace import checkpoint_root, stored
 
 
+# What measuring the accuracy reads of keyed records.
+ACCURACY_COLUMNS = ["record_hash", "master_supplier_id", "phone_digits", "phone_is_valid", "email_clean", "email_is_valid",
+                    "supplier_name_match_key", "city_clean", "state_clean", "tax_id_clean", "tax_id_is_valid"]
+
+
 def evidence_keys() -> F.Column:
     """Every evidence key a record carries (NULLs dropped)."""
     c = F.col
@@ -72,37 +78,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
 
 
-def record_components(recs: DataFrame) -> DataFrame:
-    """Distinct records with the component they belong to: (record_hash, records, master_supplier_id, component).
+def linking_keys() -> F.Column:
+    """All evidence keys of a record, strongest first; its hash if it has none. Never empty."""
+    return F.when(F.size(evidence_keys()) > 0, evidence_keys()).otherwise(F.array("record_hash"))
+
 
-    ``recs`` are keyed records (``resolve.records``); ``records`` counts their repeats. A component is a number.
+def key_components(key_sets: DataFrame) -> DataFrame:
+    """The component of every first key: (key, component). ``key_sets`` are stored rows with ``keys``, as ``linking_keys`` gives them.
+
+    A component is named by one of its keys' numbers, or by the key if nothing is linked with it.
     """
-    checkpoint_root(recs.sparkSession)
-    # identical records share hash, keys and entity, so work per distinct hash; it is read several times
-    per_hash = stored(recs.groupBy("record_hash").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("master_supplier_id").alias("master_supplier_id"),
-        F.first(evidence_keys()).alias("evidence"),
-    ), "evidence")
-    named = per_hash.select(F.concat(F.lit("r:"), "record_hash").alias("a"),
-                            F.explode_outer("evidence").alias("b"))
-    names = named.select(F.col("a").alias("name")).unionByName(
-        named.where(F.col("b").isNotNull()).select(F.concat(F.lit("k:"), "b").alias("name"))).distinct()
-    ids = names.withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    a_ids = ids.select(F.col("name").alias("a"), F.col("id").alias("u"))
-    b_ids = ids.select(F.col("name").alias("kb"), F.col("id").alias("v"))
-    edges = named.where(F.col("b").isNotNull()).withColumn("kb", F.concat(F.lit("k:"), "b")) \
-        .join(a_ids, "a").join(b_ids, "kb").select("u", "v")
-    comp = connected_components(edges)
-    rec_ids = a_ids.withColumn("record_hash", F.expr("substring(a, 3)"))
-    labelled = rec_ids.join(comp, rec_ids["u"] == comp["node"], "left") \
-        .select("record_hash", F.coalesce(F.col("component"), F.col("u")).alias("component"))
-    return per_hash.drop("evidence").join(labelled, "record_hash")
+    checkpoint_root(key_sets.sparkSession)
+    links = key_sets.where(F.size("keys") > 1).select(F.col("keys")[0].alias("a"), F.explode(F.slice("keys", 2, 3)).alias("b")).distinct()
+    ids = links.select(F.explode(F.array("a", "b")).alias("key")).distinct() \
+        .withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    edges = links.join(ids.toDF("a", "u"), "a").join(ids.toDF("b", "v"), "b").select("u", "v")
+    linked = ids.join(connected_components(edges), F.col("id") == F.col("node"), "left") \
+        .select("key", F.coalesce("component", "id").cast("string").alias("number"))
+    firsts = key_sets.select(F.col("keys")[0].alias("key")).distinct()
+    return firsts.join(linked, "key", "left").select("key", F.coalesce("number", "key").alias("component"))
+
+
+def record_components(recs: DataFrame) -> DataFrame:
+    """Distinct records with the component they belong to: (record_hash, component). ``recs`` are stored keyed records."""
+    keyed = recs.select("record_hash", linking_keys().alias("keys"))
+    components = key_components(stored(keyed.select("keys").distinct(), "evidence"))
+    return keyed.select("record_hash", F.col("keys")[0].alias("key")).distinct().join(components, "key").drop("key")
 
 
 def contact_components(recs: DataFrame) -> DataFrame:
     """One row per component: smallest record hash, records and entities. Repeated rows count."""
-    return record_components(recs).groupBy("component").agg(
+    # records with the same keys share their entity, too, which comes from the first one
+    alike = stored(recs.groupBy(linking_keys().alias("keys")).agg(
+        F.min("record_hash").alias("record_hash"), F.count(F.lit(1)).alias("records"),
+        F.min("master_supplier_id").alias("master_supplier_id")), "evidence")
+    return alike.withColumn("key", F.col("keys")[0]).join(key_components(alike), "key").groupBy("component").agg(
         F.min("record_hash").alias("component_id"),
         F.sum("records").cast("long").alias("record_count"),
         F.count_distinct("master_supplier_id").alias("entity_count"),
@@ -114,10 +124,13 @@ def resolution_accuracy(recs: DataFrame) -> DataFrame:
 
     Pairs of distinct records are counted from group sizes and never listed. ``recs`` are stored keyed records.
     """
-    labelled = recs.where("tax_id_is_valid").groupBy("record_hash").agg(F.min("tax_id_clean").alias("tax"), F.min("supplier_name_match_key").alias("name"))
-    grouped = labelled.join(record_components(recs), "record_hash").select("tax", F.inline(F.array(*[
-        F.struct(F.lit(method).alias("method"), group.cast("string").alias("group")) for method, group in (
-            ("entity", F.col("master_supplier_id")), ("component", F.col("component")),
+    labelled = recs.where("tax_id_is_valid").groupBy("record_hash").agg(
+        F.min("tax_id_clean").alias("tax"), F.min("supplier_name_match_key").alias("name"),
+        F.min("master_supplier_id").alias("entity"), F.min(linking_keys()[0]).alias("key"))
+    components = key_components(stored(recs.select(linking_keys().alias("keys")).distinct(), "evidence"))
+    grouped = labelled.join(components, "key").select("tax", F.inline(F.array(*[
+        F.struct(F.lit(method).alias("method"), group.alias("group")) for method, group in (
+            ("entity", F.col("entity")), ("component", F.col("component")),
             ("name", F.coalesce(F.concat(F.lit("name:"), "name"), "record_hash")))])))
     sizes = stored(grouped.groupBy("method", "group", "tax").agg(F.count(F.lit(1)).alias("n")), "accuracy")
 
