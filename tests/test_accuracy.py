@@ -3,6 +3,8 @@
 import datetime as dt
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from procura.operators import analytics, components
 from procura.plans import catalog
 from procura.plans.workspace import stored
@@ -37,3 +39,17 @@ def test_changed_entities_between_snapshots(spark):
 def test_snapshots_are_keyed_like_the_vendor_feed(spark, small_dir):
     churn = catalog.entity_key_churn(spark, small_dir).collect()
     assert churn and all(r.master_supplier_id != r.previous_master_supplier_id and r.previous_snapshot_date < r.snapshot_date for r in churn)
+
+
+def test_graph_follows_suppliers_not_their_records(spark, monkeypatch):
+    # made-up orders: a thousand of each of three suppliers, of which two share a phone
+    n = F.col("id") % 3
+    recs = spark.range(3000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("record_hash"), n.cast("string").alias("master_supplier_id"),
+        F.when(n < 2, "2125550199").alias("phone_digits"), (n < 2).alias("phone_is_valid"), F.lit(None).cast("string").alias("email_clean"),
+        F.lit(False).alias("email_is_valid"), F.concat(F.lit("S"), n.cast("string")).alias("supplier_name_match_key"),
+        F.lit("X").alias("city_clean"), F.lit("NY").alias("state_clean"))
+    sizes, find = [], components.connected_components
+    monkeypatch.setattr(components, "connected_components", lambda edges: sizes.append(edges.count()) or find(edges))
+    assert sorted((r.record_count, r.entity_count) for r in components.contact_components(recs).collect()) == [(1000, 1), (2000, 2)]
+    assert sizes == [5]  # links between keys: two for each supplier with a phone, one for the other
