@@ -2,11 +2,13 @@
 
 Suppliers are groups of records that share evidence, directly or through others. A supplier's id is the hash of its first
 record, so when new evidence joins suppliers, the oldest id stays and the others retire. What is stored is small beside
-the records: the id that each piece of evidence belongs to, and every id ever issued. A batch is linked only to the ids
-that its own evidence touches; no earlier record is read again.
+the records: the id that each piece of evidence belongs to, every id ever issued, and the hashes of the records counted.
+A batch is linked only to the ids that its own evidence touches; no earlier record is read again.
 
-A backlog of several batches is merged in one job without losing what happened in between: the new links are laid out
-once for each batch from their arrival on, and all these layers are grouped at once.
+Records with the same evidence are combined first. Each of these sets then joins the oldest supplier that any of its
+evidence leads to, which never changes that supplier's id. Only sets whose evidence leads to several suppliers retire ids.
+A backlog of several batches is merged in one job without losing what happened in between: these few links between
+suppliers are laid out once for each batch from their arrival on, and all these layers are grouped at once.
 """
 
 from __future__ import annotations
@@ -15,71 +17,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import utc_month
-from ..operators.components import connected_components, evidence_keys
+from ..operators.components import connected_components, linking_keys
 from ..operators.resolve import records
 from .incremental import CommitLog, arrivals, in_months, place
 from .inputs import Inputs
 from .workspace import checkpoint_root, stored
 
 KEYS = "key string, supplier_id string"
+COUNTED = "record_hash string"
 IDS = "supplier_id string, issued_batch string, retired_batch string, current struct<at:timestamp,name:string>, records long"
 
 
-def _evidence_at() -> Column:
-    """The time given to evidence: later than any record, so that a group's smallest member is its first record."""
-    return F.lit("9999-12-31").cast("timestamp")
-
-
 def arrived(recs: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """Distinct keyed records with their first arrival and its batch; a record's hash is evidence, too."""
+    """Distinct keyed records with their first arrival, its batch and their evidence."""
     return recs.groupBy("record_hash").agg(
-        F.min("ingestion_timestamp").alias("at"), F.min(batch).alias("batch"),
-        F.array_append(F.first(evidence_keys()), F.col("record_hash")).alias("keys"))
+        F.min("ingestion_timestamp").alias("at"), F.min(batch).alias("batch"), F.first(linking_keys()).alias("keys"))
+
 
+def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with first records in ``column`` replaced by those that ``moves`` (node, component) leads to."""
+    to = moves.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
+    return rows.join(to, rows[column] == F.col("_from"), "left").withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
 
-def _grouped(new: DataFrame, keys: DataFrame, ids: DataFrame, batches: list[str]) -> DataFrame:
-    """What becomes of each new record, touched id and piece of evidence over these batches.
 
-    Columns: member (at, name); batch, its first one here; owner, the first record of its group then; left_batch, the
-    first in which that is another one than itself; current, the first record of its group after the last batch.
+def _joined(links: DataFrame, batches: list[str]) -> DataFrame:
+    """What becomes of suppliers that are linked over these batches: (node, left_batch, component).
+
+    ``links`` are pairs of suppliers (owner, other), each named by its first record, with the batch that links them.
+    left_batch is the first batch after which ``node`` belongs to another supplier, component the one that it belongs
+    to after the last batch.
     """
+    links = links.where(F.col("owner") != F.col("other")).groupBy("owner", "other").agg(F.min("batch").alias("batch"))
     layer = F.explode(F.filter(F.array(*map(F.lit, batches)), lambda b: b >= F.col("batch"))).alias("layer")
-    touched = new.select("batch", F.struct("at", F.col("record_hash").alias("name")).alias("member"), F.explode("keys").alias("key"))
-    known = touched.groupBy("key").agg(F.min("batch").alias("batch")).join(keys, "key").join(ids, "supplier_id")
-    links = touched.select(layer, "member", "key").unionByName(known.select(layer, F.col("current").alias("member"), "key"))
-    groups = connected_components(links.select(
-        F.struct("layer", "member.at", "member.name").alias("u"),
-        F.struct("layer", _evidence_at().alias("at"), F.col("key").alias("name")).alias("v")))
-    first = groups.select(F.col("component").alias("node"), "component").distinct()
-    member, owner = [F.struct(f"{c}.at", f"{c}.name") for c in ("node", "component")]
-    return groups.unionByName(first).select(F.col("node.layer").alias("batch"), member.alias("member"), owner.alias("owner")) \
-        .groupBy("member").agg(
-            F.min("batch").alias("batch"), F.min_by("owner", "batch").alias("owner"),
-            F.min(F.when(F.col("member") != F.col("owner"), F.col("batch"))).alias("left_batch"),
-            F.max_by("owner", "batch").alias("current"))
+    groups = connected_components(links.select(layer, "owner", "other").select(
+        *[F.struct("layer", f"{c}.at", f"{c}.name").alias(u) for c, u in (("owner", "u"), ("other", "v"))]))
+    return groups.select("node.layer", *[F.struct(f"{c}.at", f"{c}.name").alias(c) for c in ("node", "component")]) \
+        .groupBy("node").agg(F.min("layer").alias("left_batch"), F.max_by("component", "layer").alias("component"))
 
 
 def merge_batches(new: DataFrame, keys: DataFrame, ids: DataFrame, batches: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored (keys, ids) after these batches, which follow all those merged before. ``new`` is as ``arrived`` returns it."""
-    unseen = new.join(keys, new["record_hash"] == keys["key"], "left_anti")
-    groups = stored(_grouped(unseen, keys, ids, batches), "supplier-groups")
-    evidence = groups.where(F.col("member.at") == _evidence_at()).select(F.col("member.name").alias("key"), F.col("current.name").alias("owner"))
-    all_keys = keys.join(evidence, "key", "full_outer").select("key", F.coalesce("owner", "supplier_id").alias("supplier_id"))
-
-    members = groups.where(F.col("member.at") < _evidence_at()).withColumn("name", F.col("member.name"))
-    added = members.join(ids, members["name"] == ids["supplier_id"], "left_anti")
-    issued = added.where(F.col("member") == F.col("owner")).select(
-        F.col("name").alias("supplier_id"), F.col("batch").alias("issued_batch"), F.col("left_batch").alias("retired_batch"),
-        "current", F.lit(0).cast("long").alias("records"))
-    moved = members.select("name", "left_batch", F.col("current").alias("now"))
+    """The stored (keys, ids) after these batches, which follow all those merged before.
+
+    ``new`` are records that none of those had, as ``arrived`` returns them.
+    """
+    sets = new.groupBy("keys").agg(F.min("batch").alias("batch"), F.min(F.struct("at", F.col("record_hash").alias("name"))).alias("member"),
+                                   F.count(F.lit(1)).alias("records"))
+    touched = stored(sets.select("batch", "member", "records", F.explode("keys").alias("key")), "evidence")
+    known = keys.join(ids, "supplier_id").select("key", "current")
+    firsts = stored(touched.groupBy("key").agg(F.min("member").alias("first")).join(known, "key", "left")
+                    .select("key", F.coalesce("current", "first").alias("first"), F.col("current").isNull().alias("is_new")), "first-records")
+    # a set joins the supplier of the first record that its evidence leads to, which may have joined another one itself
+    sets = stored(touched.join(firsts, "key").groupBy("member", "batch", "records").agg(
+        F.min("first").alias("owner"), F.collect_set("first").alias("owners")), "evidence-sets")
+    trees = stored(connected_components(sets.select(F.col("member").alias("u"), F.col("owner").alias("v"))), "supplier-trees")
+    several = sets.where(F.size("owners") > 1).select("batch", "owner", F.explode("owners").alias("other"))
+    moved = stored(_joined(_follow(_follow(several, "owner", trees), "other", trees), batches), "joined-suppliers")
+
+    def now(rows: DataFrame, column: str) -> DataFrame:
+        return _follow(_follow(rows, column, trees), column, moved)
+
+    added_keys = now(firsts.where("is_new"), "first").select("key", F.col("first.name").alias("supplier_id"))
+    left = moved.select(F.col("node.name").alias("name"), "left_batch", F.col("component").alias("now"))
+    issued = sets.where(F.col("member") == F.col("owner")).join(left, F.col("member.name") == left["name"], "left") \
+        .where(F.col("left_batch").isNull() | (F.col("left_batch") > F.col("batch"))).select(
+            F.col("member.name").alias("supplier_id"), F.col("batch").alias("issued_batch"), F.col("left_batch").alias("retired_batch"),
+            F.coalesce("now", "member").alias("current"), F.lit(0).cast("long").alias("records"))
     in_use = F.col("supplier_id") == F.col("current.name")
-    before = ids.join(moved, F.col("current.name") == moved["name"], "left").select(
+    before = ids.join(left, F.col("current.name") == left["name"], "left").select(
         "supplier_id", "issued_batch", F.coalesce("retired_batch", F.when(in_use, F.col("left_batch"))).alias("retired_batch"),
         F.coalesce("now", "current").alias("current"), "records")
-    counts = added.groupBy(F.col("current.name").alias("supplier_id")).agg(F.count(F.lit(1)).alias("more"))
+    counts = now(sets.select("owner", "records"), "owner").groupBy(F.col("owner.name").alias("supplier_id")).agg(F.sum("records").alias("more"))
     all_ids = before.unionByName(issued).join(counts, "supplier_id", "left") \
         .withColumn("records", F.col("records") + F.coalesce("more", F.lit(0))).drop("more")
-    return all_keys, all_ids
+    return keys.unionByName(added_keys), all_ids
 
 
 def keep_supplier_ids(inputs: Inputs, root: str, batches_per_job: int = 1) -> DataFrame:
@@ -99,13 +109,18 @@ def keep_supplier_ids(inputs: Inputs, root: str, batches_per_job: int = 1) -> Da
         todo, done = list(found), {}
     if todo:
         silver = inputs.filtered(in_months(todo)).silver(utc_month(F.col("landed_at")))
-        new = stored(arrived(records(silver)), "arrived")
+        new = arrived(records(silver))
+        if done:
+            new = new.join(spark.read.schema(COUNTED).parquet(place(f"{root}/counted", version)), "record_hash", "left_anti")
+        new = stored(new, "arrived")
     for i in range(0, len(todo), batches_per_job):
         months = todo[i:i + batches_per_job]
-        keys, ids = [spark.read.schema(schema).parquet(place(f"{root}/{name}", version)) if done else spark.createDataFrame([], schema)
-                     for name, schema in (("keys", KEYS), ("ids", IDS))]
+        keys, ids, counted = [spark.read.schema(schema).parquet(place(f"{root}/{name}", version)) if done else spark.createDataFrame([], schema)
+                              for name, schema in (("keys", KEYS), ("ids", IDS), ("counted", COUNTED))]
         version, done = version + 1, done | {m: found[m] for m in months}
-        for name, merged in zip(("keys", "ids"), merge_batches(new.where(F.col("batch").isin(months)), keys, ids, months)):
+        batch = new.where(F.col("batch").isin(months))
+        merged_tables = (*merge_batches(batch, keys, ids, months), counted.unionByName(batch.select("record_hash")))
+        for name, merged in zip(("keys", "ids", "counted"), merged_tables):
             merged.write.mode("overwrite").parquet(place(f"{root}/{name}", version))
         log.commit(version, done)
     ids = spark.read.schema(IDS).parquet(place(f"{root}/ids", version)) if done else spark.createDataFrame([], IDS)

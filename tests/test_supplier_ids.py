@@ -73,3 +73,21 @@ def test_ids_in_use_are_the_components(spark, odd_dir):
 def test_no_rows(spark, small_dir, scratch):
     nothing = load_inputs(spark, small_dir).filtered(F.lit(False))
     assert supplier_ids.keep_supplier_ids(nothing, scratch).count() == 0
+
+
+def test_links_follow_joined_suppliers_not_records(spark, monkeypatch):
+    # made-up records: two suppliers with many orders a month, joined in March by a record with both names
+    months = ["2024-01", "2024-02", "2024-03"]
+    recs = spark.range(600).select(
+        F.concat(F.lit("r"), F.lpad(F.col("id").cast("string"), 3, "0")).alias("record_hash"),
+        F.timestamp_seconds(1704067200 + F.col("id") * 10000).alias("at"),
+        F.when(F.col("id") == 599, F.array(F.lit("name:0"), F.lit("name:1"))).otherwise(
+            F.array(F.concat(F.lit("name:"), (F.col("id") % 2).cast("string")))).alias("keys"))
+    new = recs.withColumn("batch", utc_month(F.col("at")))
+    sizes, find = [], supplier_ids.connected_components
+    monkeypatch.setattr(supplier_ids, "connected_components", lambda edges: sizes.append(edges.where("u != v").count()) or find(edges))
+    keys, ids = [spark.createDataFrame([], s) for s in (supplier_ids.KEYS, supplier_ids.IDS)]
+    _, ids = supplier_ids.merge_batches(new, keys, ids, months)
+    got = sorted((r.supplier_id, r.issued_batch, r.retired_batch, r.current.name, r.records) for r in ids.collect())
+    assert got == [("r000", "2024-01", None, "r000", 600), ("r001", "2024-01", "2024-03", "r000", 0)]
+    assert sizes == [1, 1]  # the joining record's own link, and that of the two suppliers in March
