@@ -114,6 +114,10 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, root: str, key: s
     return spark.read.parquet(place(f"{root}/state", log.last()[0]))
 
 
+#: Records that a task sorts by batch to write them; they take about 2 kB each.
+MOST_TO_SORT = 200_000
+
+
 def append_history(inputs: Inputs, root: str, batches_per_job: int | None = 1) -> DataFrame:
     """Land and standardize monthly batches into a history table partitioned by
     batch_id; reprocessing a batch replaces its partition.
@@ -124,7 +128,7 @@ def append_history(inputs: Inputs, root: str, batches_per_job: int | None = 1) -
     log = CommitLog(spark, f"{root}/commits")
     history = f"{root}/history"
     for version, months, included in pending(log, arrivals(list(inputs.feeds.values())), batches_per_job):
-        silver = records(inputs.filtered(in_months(months)).silver(utc_month(F.col("landed_at"))))
+        silver = records(inputs.filtered(in_months(months)).dealt(MOST_TO_SORT).silver(utc_month(F.col("landed_at"))))
         (silver.select(*SILVER_STANDARDIZED_COLUMNS, "record_hash").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(history))
         log.commit(version, included)

@@ -77,3 +77,12 @@ def test_months_are_ranges_of_time(spark):
     df = spark.createDataFrame([(t,) for t in times], "t string").select(F.to_timestamp("t").alias("landed_at"))
     found = df.where(incremental.in_months(["2025-05", "2025-01", "2025-02"])).count()
     assert found == 3
+
+
+def test_history_is_written_by_tasks_of_bounded_rows(spark, inputs, scratch, monkeypatch):
+    # a task sorts what it writes by batch, so its memory follows its rows
+    monkeypatch.setattr(incremental, "MOST_TO_SORT", 10)
+    history = incremental.append_history(inputs, scratch, batches_per_job=None)
+    task = F.concat("source_system", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1))
+    sizes = [r["count"] for r in history.groupBy(task).count().collect()]
+    assert sum(sizes) == sum(feed.count() for feed in inputs.feeds.values()) and max(sizes) <= 20
