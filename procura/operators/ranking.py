@@ -1,9 +1,9 @@
 """Ranking rows within groups of any size.
 
-A plain window over a group puts all its rows into one task. Here a group is cut
-into parts by the leading part of its own order, so that a large one spreads over
-many tasks: the parts are counted, the counts of earlier parts are added up, and
-each row gets its place within its part plus that offset.
+A window over a group puts all its rows into one task, which suits most groups. One
+of very many rows is cut into parts by the leading part of its own order, so that it
+spreads over many tasks: the parts are counted, the counts of earlier parts are added
+up, and each row gets its place within its part plus that offset.
 """
 
 from __future__ import annotations
@@ -13,18 +13,43 @@ from pyspark.sql import functions as F
 
 from ..plans.workspace import stored
 
+#: A group of more rows than this is ranked in parts.
+MOST_IN_ONE_TASK = 20_000
 
-def rank_within_groups(df: DataFrame, groups: list[str], part: Column, order: Column, *, rank_col: str = "rank",
-                       size_col: str = "group_size", value_col: str | None = None, value_name: str | None = None) -> DataFrame:
+
+def rank_within_groups(df: DataFrame, groups: list[str], part: Column, order: Column, *, order_by: list[Column] | None = None,
+                       rank_col: str = "rank", size_col: str = "group_size", value_col: str | None = None,
+                       value_name: str | None = None, most: int = MOST_IN_ONE_TASK) -> DataFrame:
     """Number each group's rows 1, 2, ... in ``order`` and add the group's size.
 
-    ``order`` is one orderable value, a struct of several sort keys as a rule. ``part`` never falls in that
-    order, and a group has few values of it compared with its rows. Neither these two nor the columns ``groups``
-    may be NULL. With ``value_col``, also add as ``value_name`` the group's first non-NULL value of that column in
-    this order. Equal rows get consecutive numbers. ``df`` is read twice, so pass a stored table.
+    ``order`` is one orderable value, a struct of several sort keys as a rule; ``order_by`` may give the same order
+    as columns of ``df``, so that rows needn't carry these values twice. ``part`` never falls in that order, and a
+    group of more than ``most`` rows has few values of it compared with its rows. Neither these nor the columns
+    ``groups`` may be NULL. With ``value_col``, also add as ``value_name`` the group's first non-NULL value of that
+    column in this order. Equal rows get consecutive numbers. ``df`` is read more than once, so pass a stored table.
     """
-    rows = df.withColumn("_part", part)
     value = F.col(value_col) if value_col else F.lit(None).cast("string")
+    names = rank_col, size_col, value_name or "_value"
+    # hashes are short to shuffle; groups that share one are at worst cut into parts without need
+    of_group = F.xxhash64(*groups)
+    large = F.broadcast(df.groupBy(of_group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select("_group"))
+    small = df.join(large, of_group == large["_group"], "left_anti")
+    ranked = _rank_whole(small, groups, order_by or [order], value, names).unionByName(
+        _rank_in_parts(df.join(large, of_group == large["_group"], "left_semi"), groups, part, order, value, names))
+    return ranked if value_col else ranked.drop("_value")
+
+
+def _rank_whole(rows: DataFrame, groups: list[str], order_by: list[Column], value: Column, names: tuple) -> DataFrame:
+    rank_col, size_col, value_name = names
+    place = Window.partitionBy(*groups).orderBy(*order_by)
+    whole = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select("*", F.row_number().over(place).alias(rank_col), F.count(F.lit(1)).over(whole).alias(size_col),
+                       F.first(value, ignorenulls=True).over(whole).alias(value_name))
+
+
+def _rank_in_parts(rows: DataFrame, groups: list[str], part: Column, order: Column, value: Column, names: tuple) -> DataFrame:
+    rank_col, size_col, value_name = names
+    rows = rows.withColumn("_part", part)
     parts = rows.groupBy(*groups, "_part").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min(F.when(value.isNotNull(), F.struct(order.alias("at"), value.alias("value")))).alias("_first"))
@@ -32,10 +57,10 @@ def rank_within_groups(df: DataFrame, groups: list[str], part: Column, order: Co
     earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
         *groups, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(group).alias(size_col), F.min("_first").over(group)["value"].alias(value_name or "_value"))
+        F.sum("_rows").over(group).alias(size_col), F.min("_first").over(group)["value"].alias(value_name))
     place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(order))
     ranked = rows.join(parts, [*groups, "_part"]).withColumn(rank_col, (F.col("_before") + place).cast("int"))
-    return ranked.drop("_part", "_before", "_value")
+    return ranked.drop("_part", "_before")
 
 
 def rank_all(df: DataFrame, order: list[Column], amount: str, *, rank_col: str = "rank") -> DataFrame:

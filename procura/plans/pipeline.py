@@ -17,8 +17,8 @@ from .. import schema
 from ..operators import marts
 from ..operators.conform import canonical_union
 from ..operators.quality import QualityRule, run_quality_checks
-from ..operators.resolve import RANKED_BY, records, resolve
-from ..operators.standardize import standardize, transaction_sources
+from ..operators.resolve import RANKED_BY, packed, records, resolve, unpacked
+from ..operators.standardize import order_values, spend_value, standardize, transaction_sources
 from ..sources.bronze import add_lineage, land_summary
 from ..sources.feeds import CSV_OPTIONS, CSV_READ_OPTIONS, check_format, mapping_problems, safe_name
 from ..sources.tables import LayerStore
@@ -36,17 +36,26 @@ def bronze_table(feed: str) -> str:
 
 def store_silver(store: LayerStore, silver: DataFrame) -> DataFrame:
     """Store standardized records, cleaned and typed, with the hash of what was received as an internal column."""
-    return store.write(records(silver).select(*schema.SILVER_STANDARDIZED_COLUMNS, "record_hash"),
+    return store.write(packed(records(silver)).select(*schema.SILVER_STANDARDIZED_COLUMNS, "record_hash"),
                        schema.SILVER_STANDARDIZED, internal=("record_hash",))
 
 
+def store_deduplicated(store: LayerStore) -> DataFrame:
+    """Resolve the stored standardized records and store them with their labels. Their rank stands for the survivorship
+    order from here on, so the hash isn't kept. Values that follow from the order texts are left out while records are
+    shuffled, and derived again."""
+    recs = unpacked(store.read_whole(schema.SILVER_STANDARDIZED)).drop(*order_values(), "annual_spend_amount")
+    labelled = resolve(recs).withColumns(order_values()).withColumn("annual_spend_amount", spend_value())
+    return store.write(labelled.select(*schema.SILVER_DEDUPLICATED_COLUMNS), schema.SILVER_DEDUPLICATED)
+
+
 def silver_tables(recs: DataFrame, rules: list[QualityRule], within: tuple = ()) -> dict:
     """Both silver tables by name, with the columns that the rules test; each record is standardized once.
 
     ``recs`` are keyed records; entities are resolved within equal values of the columns ``within``.
     """
     tested = [c for c in ["source_system", *(r.column_name for r in rules)] if c in recs.columns]
-    recs = stored(recs.select(*dict.fromkeys([*RANKED_BY, *tested])), "records")
+    recs = unpacked(stored(packed(recs.select(*dict.fromkeys([*RANKED_BY, *tested]))), "records"))
     return {schema.SILVER_STANDARDIZED: recs, schema.SILVER_DEDUPLICATED: resolve(recs, within=within)}
 
 
@@ -80,8 +89,9 @@ class Pipeline:
         """Write one bronze table per configured feed; summary of what landed."""
         self.check_mappings()
         summaries = []
+        feeds = self.inputs.by_supplier().feeds
         for spec in self.inputs.specs:
-            bronze = add_lineage(self.inputs.feeds[spec.source_name], spec, self.batch_id)
+            bronze = add_lineage(feeds[spec.source_name], spec, self.batch_id)
             stored = self.store.write(bronze, bronze_table(spec.source_name))
             summaries.append(land_summary(stored, spec))
         out = summaries[0]
@@ -101,8 +111,7 @@ class Pipeline:
 
     # stage 3
     def build_deduplicated(self) -> DataFrame:
-        dedup = resolve(self.store.read_whole(schema.SILVER_STANDARDIZED))
-        return self.store.write(dedup, schema.SILVER_DEDUPLICATED, internal=("record_hash",))
+        return store_deduplicated(self.store)
 
     # stage 4
     def run_quality(self) -> DataFrame:
@@ -113,7 +122,7 @@ class Pipeline:
     # stage 5
     def build_gold(self, view_name: str | None = schema.METRICS_VIEW) -> dict:
         checkpoint_root(self.spark)
-        recs = self.store.read_whole(schema.SILVER_DEDUPLICATED)
+        recs = self.store.read(schema.SILVER_DEDUPLICATED)
         # one aggregate feeds three entity marts; its checkpoint keeps it from
         # being recomputed for each write
         rollup = marts.entity_rollup(recs).checkpoint(eager=True)

@@ -85,6 +85,25 @@ def test_rank_splits_a_hot_group_across_partitions(spark):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
 
 
+def test_groups_in_one_task_or_in_parts_are_ranked_alike(spark):
+    df = spark.range(900).select((F.col("id") % 7 % 4).alias("g"), (F.col("id") * 31 % 50).alias("score"), F.col("id").alias("tie"),
+                                 F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("v"))
+    ranked = [sorted(map(repr, rank_within_groups(df, ["g"], F.floor(F.col("score") / 10), F.struct("score", "tie"), order_by=order_by, most=most,
+                                                  value_col="v", value_name="first_v").collect()))
+              for most, order_by in ((0, None), (200, [F.col("score"), F.col("tie")]), (900, None))]
+    assert ranked[0] == ranked[1] == ranked[2] and len(ranked[0]) == 900
+
+
+def test_ranking_small_groups_shuffles_rows_once(spark, scratch, capsys):
+    # parts of small groups would be about as many as their rows, so only groups of many rows are cut into parts
+    spark.range(5000).select((F.col("id") % 1000).alias("g"), F.col("id").alias("score")).write.parquet(f"{scratch}/rows")
+    ranked = rank_within_groups(spark.read.parquet(f"{scratch}/rows"), ["g"], F.col("score"), F.col("score"))
+    ranked.collect()
+    ranked.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "SortMergeJoin" not in final and final.count("Window ") == 1
+
+
 def test_rank_result_does_not_depend_on_partitioning(spark, small_dir):
     from procura.plans.inputs import load_inputs
     silver = load_inputs(spark, small_dir).silver("b")
