@@ -108,14 +108,15 @@ def record_components(recs: DataFrame) -> DataFrame:
 
 def contact_components(recs: DataFrame) -> DataFrame:
     """One row per component: smallest record hash, records and entities. Repeated rows count."""
-    # records with the same keys share their entity, too, which comes from the first one
+    # records with the same keys share their entity, too, which comes from the first one; hashes as bytes
+    # keep their order and are half as long to shuffle
     alike = stored(recs.groupBy(linking_keys().alias("keys")).agg(
-        F.min("record_hash").alias("record_hash"), F.count(F.lit(1)).alias("records"),
-        F.min("master_supplier_id").alias("master_supplier_id")), "evidence")
+        F.min(F.unhex("record_hash")).alias("first_hash"), F.count(F.lit(1)).alias("records"),
+        F.min(F.unhex("master_supplier_id")).alias("entity")), "evidence")
     return alike.withColumn("key", F.col("keys")[0]).join(key_components(alike), "key").groupBy("component").agg(
-        F.min("record_hash").alias("component_id"),
+        F.lower(F.hex(F.min("first_hash"))).alias("component_id"),
         F.sum("records").cast("long").alias("record_count"),
-        F.count_distinct("master_supplier_id").alias("entity_count"),
+        F.count_distinct("entity").alias("entity_count"),
     ).select("component_id", "record_count", "entity_count")
 
 
