@@ -17,13 +17,13 @@ from .. import schema
 from ..operators import marts
 from ..operators.conform import canonical_union
 from ..operators.quality import QualityRule, run_quality_checks
-from ..operators.resolve import RANKED_BY, packed, records, resolve, unpacked
+from ..operators.resolve import packed, records, resolve, stored_to_resolve, unpacked
 from ..operators.standardize import order_values, spend_value, standardize, transaction_sources
 from ..sources.bronze import add_lineage, land_summary
 from ..sources.feeds import CSV_OPTIONS, CSV_READ_OPTIONS, check_format, mapping_problems, safe_name
 from ..sources.tables import LayerStore
 from .inputs import Inputs
-from .workspace import checkpoint_root, stored
+from .workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +49,13 @@ def store_deduplicated(store: LayerStore) -> DataFrame:
     return store.write(labelled.select(*schema.SILVER_DEDUPLICATED_COLUMNS), schema.SILVER_DEDUPLICATED)
 
 
-def silver_tables(recs: DataFrame, rules: list[QualityRule], within: tuple = ()) -> dict:
-    """Both silver tables by name, with the columns that the rules test; each record is standardized once.
+def silver_tables(recs: DataFrame, rules: list[QualityRule], within: tuple = (), columns: tuple = ()) -> dict:
+    """Both silver tables by name, with the columns that the rules test and ``columns``; each record is standardized once.
 
     ``recs`` are keyed records; entities are resolved within equal values of the columns ``within``.
     """
-    tested = [c for c in ["source_system", *(r.column_name for r in rules)] if c in recs.columns]
-    recs = unpacked(stored(packed(recs.select(*dict.fromkeys([*RANKED_BY, *tested]))), "records"))
+    tested = [c for c in ["source_system", *columns, *(r.column_name for r in rules)] if c in recs.columns]
+    recs = stored_to_resolve(recs, *tested)
     return {schema.SILVER_STANDARDIZED: recs, schema.SILVER_DEDUPLICATED: resolve(recs, within=within)}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from procura.operators.ranking import rank_within_groups
-from procura.operators.resolve import records, resolve, survivorship_key
+from procura.operators.resolve import records, resolve, stored_to_resolve, survivorship_key
 from procura.operators.standardize import standardize
 from procura.schema import CANONICAL_COLUMNS, SILVER_DEDUPLICATED_COLUMNS, SILVER_STANDARDIZED_COLUMNS
 
@@ -120,3 +120,14 @@ def test_ranks_match_window_on_feeds(spark, odd_dir):
     bad = ded.withColumn("rn", F.row_number().over(w)).where(F.col("rn") != F.col("record_rank")).count()
     assert bad == 0
     assert ded.where("is_master_record").count() == ded.select("master_supplier_id").distinct().count()
+
+
+def test_short_hashes_give_the_same_ranks(spark, odd_dir):
+    from procura.plans.inputs import load_inputs
+    recs = records(load_inputs(spark, odd_dir).silver("b"))
+    length = F.when(F.col("dedupe_key") == F.col("record_hash"), 64).otherwise(24)
+    stored = stored_to_resolve(recs)
+    assert stored.where(F.length("record_hash") != length).count() == 0
+    columns = ["master_supplier_id", "record_rank", "duplicate_score", F.substring("record_hash", 1, 24)]
+    short, whole = [sorted(map(repr, resolve(r).select(columns).collect())) for r in (stored, stored_to_resolve(recs, "record_hash"))]
+    assert short == whole and len(whole) == recs.count()
