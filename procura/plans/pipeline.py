@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema
+from ..functions.measures import delivery_days
 from ..operators import marts
 from ..operators.conform import canonical_union
 from ..operators.quality import QualityRule, run_quality_checks
-from ..operators.resolve import packed, records, resolve, stored_to_resolve, unpacked
-from ..operators.standardize import order_values, spend_value, standardize, transaction_sources
+from ..operators.resolve import packed, records, resolve, stored_to_resolve, unpacked, with_keys, with_short_hashes
+from ..operators.standardize import checked_values, order_values, spend_value, standardize, transaction_sources
 from ..sources.bronze import add_lineage, land_summary
 from ..sources.feeds import CSV_OPTIONS, CSV_READ_OPTIONS, check_format, mapping_problems, safe_name
 from ..sources.tables import LayerStore
@@ -35,17 +36,19 @@ def bronze_table(feed: str) -> str:
 
 
 def store_silver(store: LayerStore, silver: DataFrame) -> DataFrame:
-    """Store standardized records, cleaned and typed, with the hash of what was received as an internal column."""
-    return store.write(packed(records(silver)).select(*schema.SILVER_STANDARDIZED_COLUMNS, "record_hash"),
+    """Store standardized records, cleaned and typed. What resolving needs of the hash of what was received is an internal column."""
+    return store.write(packed(with_short_hashes(records(silver))).select(*schema.SILVER_STANDARDIZED_COLUMNS, "record_hash"),
                        schema.SILVER_STANDARDIZED, internal=("record_hash",))
 
 
 def store_deduplicated(store: LayerStore) -> DataFrame:
     """Resolve the stored standardized records and store them with their labels. Their rank stands for the survivorship
-    order from here on, so the hash isn't kept. Values that follow from the order texts are left out while records are
+    order from here on, so the hash isn't kept. Values that easily follow from others are left out while records are
     shuffled, and derived again."""
-    recs = unpacked(store.read_whole(schema.SILVER_STANDARDIZED)).drop(*order_values(), "annual_spend_amount")
-    labelled = resolve(recs).withColumns(order_values()).withColumn("annual_spend_amount", spend_value())
+    recs = with_keys(unpacked(store.read_whole(schema.SILVER_STANDARDIZED)))
+    recs = recs.drop(*order_values(), *checked_values(), "annual_spend_amount", "delivery_days")
+    labelled = resolve(recs).withColumns({**order_values(), **checked_values(), "delivery_days": delivery_days(F.col("order_date"), F.col("delivery_date"))}) \
+        .withColumn("annual_spend_amount", spend_value())
     return store.write(labelled.select(*schema.SILVER_DEDUPLICATED_COLUMNS), schema.SILVER_DEDUPLICATED)
 
 
