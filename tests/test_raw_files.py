@@ -83,3 +83,9 @@ def test_feed_without_arrived_columns_is_audited(spark):
     spec = FeedSpec("x", "supplier_activity", "csv", 1, {"email": "e"})
     rows = mapping_audit([spec], {"x": spark.range(3).select(F.lit("a").alias("E"))}).collect()
     assert {r.canonical_column for r in rows if r.is_violation} == {"supplier_name", "email", "phone"} and not any(r.filled_rows for r in rows)
+
+
+def test_stored_layers_are_compressed_well(spark, scratch):
+    store = LayerStore(spark, scratch)
+    assert store.write(spark.range(10), "numbers").count() == 10
+    assert [name for name in os.listdir(store.path("numbers")) if name.endswith(".zstd.parquet") or name.endswith(".zst.parquet")]
