@@ -16,6 +16,9 @@ from ..plans.workspace import stored
 #: A group of more rows than this is ranked in parts.
 MOST_IN_ONE_TASK = 20_000
 
+#: Rows that a task sorts to rank them. Whole records take about 1 kB each then, however short they are when shuffled.
+MOST_TO_SORT = 200_000
+
 
 def rank_within_groups(df: DataFrame, groups: list[str], part: Column, order: Column, *, order_by: list[Column] | None = None,
                        rank_col: str = "rank", size_col: str = "group_size", value_col: str | None = None,
@@ -34,8 +37,11 @@ def rank_within_groups(df: DataFrame, groups: list[str], part: Column, order: Co
     of_group = F.xxhash64(*groups)
     large = F.broadcast(df.groupBy(of_group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).select("_group"))
     small = df.join(large, of_group == large["_group"], "left_anti")
+    tasks = -(-df.count() // MOST_TO_SORT)
+    if tasks > df.sparkSession.sparkContext.defaultParallelism:
+        small = small.repartition(tasks, *groups)
     ranked = _rank_whole(small, groups, order_by or [order], value, names).unionByName(
-        _rank_in_parts(df.join(large, of_group == large["_group"], "left_semi"), groups, part, order, value, names))
+        _rank_in_parts(df.join(large, of_group == large["_group"], "left_semi"), groups, part, order, order_by or [order], value, names))
     return ranked if value_col else ranked.drop("_value")
 
 
@@ -47,7 +53,8 @@ def _rank_whole(rows: DataFrame, groups: list[str], order_by: list[Column], valu
                        F.first(value, ignorenulls=True).over(whole).alias(value_name))
 
 
-def _rank_in_parts(rows: DataFrame, groups: list[str], part: Column, order: Column, value: Column, names: tuple) -> DataFrame:
+def _rank_in_parts(rows: DataFrame, groups: list[str], part: Column, order: Column, order_by: list[Column], value: Column,
+                   names: tuple) -> DataFrame:
     rank_col, size_col, value_name = names
     rows = rows.withColumn("_part", part)
     parts = rows.groupBy(*groups, "_part").agg(
@@ -58,8 +65,9 @@ def _rank_in_parts(rows: DataFrame, groups: list[str], part: Column, order: Colu
     parts = parts.select(
         *groups, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_rows").over(group).alias(size_col), F.min("_first").over(group)["value"].alias(value_name))
-    place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(order))
-    ranked = rows.join(parts, [*groups, "_part"]).withColumn(rank_col, (F.col("_before") + place).cast("int"))
+    # rows are numbered first, so that the join finds them dealt out and in order
+    placed = rows.withColumn(rank_col, F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*order_by)))
+    ranked = placed.join(parts, [*groups, "_part"]).withColumn(rank_col, (F.col("_before") + F.col(rank_col)).cast("int"))
     return ranked.drop("_part", "_before")
 
 

@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from procura.operators import ranking
 from procura.operators.ranking import rank_within_groups
-from procura.operators.resolve import records, resolve, stored_to_resolve, survivorship_key
+from procura.operators.resolve import records, resolve, stored_to_resolve, survivorship_key, survivorship_part
 from procura.operators.standardize import standardize
 from procura.schema import CANONICAL_COLUMNS, SILVER_DEDUPLICATED_COLUMNS, SILVER_STANDARDIZED_COLUMNS
 
@@ -104,6 +105,21 @@ def test_ranking_small_groups_shuffles_rows_once(spark, scratch, capsys):
     assert "SortMergeJoin" not in final and final.count("Window ") == 1
 
 
+def test_tasks_rank_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ranking, "MOST_TO_SORT", 200)
+    spark.range(5000).select((F.col("id") % 1000).alias("g"), F.col("id").alias("score")).write.parquet(f"{scratch}/rows")
+    ranked = rank_within_groups(spark.read.parquet(f"{scratch}/rows"), ["g"], F.col("score"), F.col("score"))
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 400
+
+
+def test_entity_of_many_records_has_few_parts(spark):
+    # made-up records that arrive every ten minutes for ten days
+    recs = spark.range(1440).select(F.lit(0.5).alias("completeness_score"), F.lit(1).alias("source_priority"), F.lit("h").alias("record_hash"),
+                                    F.timestamp_seconds(F.col("id") * 600).alias("ingestion_timestamp"), F.lit("f").alias("raw_file_name"), F.lit("b").alias("batch_id"))
+    assert recs.select(survivorship_part()).distinct().count() <= 11
+
+
 def test_rank_result_does_not_depend_on_partitioning(spark, small_dir):
     from procura.plans.inputs import load_inputs
     silver = load_inputs(spark, small_dir).silver("b")
