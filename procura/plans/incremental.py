@@ -10,6 +10,7 @@ changed since is applied again, and what it added before is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -41,6 +42,9 @@ class CommitLog:
         return (newest["version"], dict(newest["batches"])) if newest else (-1, {})
 
     def commit(self, version: int, batches: dict[str, int]) -> None:
+        self.record(version, batches)
+
+    def record(self, version: int, batches: dict[str, int]) -> None:
         self.spark.createDataFrame([(version, batches)], "version long, batches map<string,long>") \
             .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/version_{version}")
 
@@ -94,24 +98,64 @@ def latest_per_key(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     very many versions is not gathered into one task.
     """
     others = [c for c in rows.columns if c not in (key, order_col)]
-    packed = rows.groupBy(key).agg(F.max(F.struct(order_col, *others)).alias("_latest"))
-    return packed.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *others]]).select(*rows.columns)
+    latest = rows.groupBy(key).agg(F.max(F.struct(order_col, *others)).alias("_latest"))
+    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *others]]).select(*rows.columns)
+
+
+class MergedState:
+    """What all changes to a table amount to. Changes come in sets, which are stored apart.
+
+    Sets are merged into the stored state, under <root>/state, once they have as many rows as it has; until then they are
+    merged whenever the state is read. So a row is merged a few times, however many sets arrive one after another.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, changes: Callable[[list[str]], DataFrame], merge: Callable[[DataFrame], DataFrame]):
+        """``changes`` reads the sets of these names; ``merge`` combines rows of sets and of the state."""
+        self.spark, self.root, self.changes, self.merge = spark, root.rstrip("/"), changes, merge
+        self.merged = CommitLog(spark, f"{self.root}/merged")
+
+    def _parts(self, sets: dict[str, int]) -> tuple[int, DataFrame | None, DataFrame | None]:
+        """The number of the stored state, its rows, and those of the sets that it lacks. One that includes a set
+        whose mark has changed isn't used."""
+        number, included = self.merged.last()
+        if any(sets.get(name) != mark for name, mark in included.items()):
+            included = {}
+        new = [name for name in sets if name not in included]
+        return (number, self.spark.read.parquet(place(f"{self.root}/state", number)) if included else None,
+                self.changes(new) if new else None)
+
+    def read(self, sets: dict[str, int]) -> DataFrame:
+        """The state after these sets of changes, given with their marks."""
+        _, state, new = self._parts(sets)
+        return state if new is None else self.merge(new if state is None else state.unionByName(new))
+
+    def update(self, sets: dict[str, int]) -> None:
+        """Merge these sets into the stored state if it is time to."""
+        number, state, new = self._parts(sets)
+        if new is not None and (state is None or new.count() >= state.count()):
+            self.read(sets).write.mode("overwrite").parquet(place(f"{self.root}/state", number + 1))
+            self.merged.record(number + 1, sets)
 
 
 def upsert_current_state(spark: SparkSession, rows: DataFrame, root: str, key: str = "PO_ID",
                          order_col: str = "landed_at", batches_per_job: int | None = 1) -> DataFrame:
     """Merge monthly arrival batches into a current-state table keyed by ``key``.
 
-    Merging rows that the table has seen changes nothing, so a batch may be applied again.
+    The rows of each version's batches are stored once, under <root>/changes. Merging rows that the table has seen changes
+    nothing, so a batch may be applied again.
     """
     log = CommitLog(spark, f"{root}/commits")
+    state = MergedState(spark, root, lambda versions: spark.read.schema(rows.schema).parquet(*[f"{root}/changes/{v}" for v in versions]),
+                        lambda changes: latest_per_key(changes, key, order_col))
+
+    def applied(version: int) -> dict[str, int]:
+        return {str(v): 0 for v in range(version + 1)}
+
     for version, months, included in pending(log, arrivals([rows]), batches_per_job):
-        batch = rows.where(in_months(months))
-        if version > 0:
-            batch = spark.read.parquet(place(f"{root}/state", version - 1)).unionByName(batch)
-        latest_per_key(batch, key, order_col).write.mode("overwrite").parquet(place(f"{root}/state", version))
+        rows.where(in_months(months)).write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/changes/{version}")
         log.commit(version, included)
-    return spark.read.parquet(place(f"{root}/state", log.last()[0]))
+        state.update(applied(version))
+    return state.read(applied(log.last()[0]))
 
 
 #: Records that a task sorts by batch to write them; they take about 2 kB each.

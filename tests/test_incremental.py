@@ -72,6 +72,25 @@ def test_replaced_rows_of_equal_number_are_applied_again(inputs, scratch):
     assert [tuple(r) for r in again.groupBy("city").count().collect()] == [("Elsewhere", first)]
 
 
+def test_state_is_written_anew_only_when_changes_have_grown(spark, scratch):
+    # 32 months of as many orders each; a state written anew each month would take 528 of these months
+    orders = spark.range(320).select(F.concat(F.lit("PO-"), F.col("id") * 7 % 320).alias("PO_ID"), F.lit("f").alias("src_file"),
+                                     F.expr("timestamp'2022-01-05 00:00:00' + make_interval(0, int(id / 10))").alias("landed_at"))
+    written = []
+
+    class Counted(incremental.MergedState):
+        def update(self, sets):
+            number = self.merged.last()[0]
+            super().update(sets)
+            if self.merged.last()[0] > number:
+                written.append(10 * len(sets))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(incremental, "MergedState", Counted)
+        got = incremental.upsert_current_state(spark, orders, scratch)
+    assert rows(got) == rows(orders) and written == [10, 20, 40, 80, 160, 320]
+
+
 def test_months_are_ranges_of_time(spark):
     times = ["2024-12-31 23:59:59", "2025-01-01 00:00:00", "2025-02-28 23:00:00", "2025-03-01 00:00:00", "2025-05-31 10:00:00", None]
     df = spark.createDataFrame([(t,) for t in times], "t string").select(F.to_timestamp("t").alias("landed_at"))
