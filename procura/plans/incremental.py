@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions import keys
 from ..functions.timeutil import utc_month
 from ..operators import marts
-from ..operators.resolve import records, survivorship_key
+from ..operators.resolve import packed, records, survivorship_key, with_short_hashes
 from ..schema import SILVER_STANDARDIZED_COLUMNS
 from .inputs import Inputs
 
@@ -187,9 +188,10 @@ def batch_record_counts(history: DataFrame) -> DataFrame:
 
 def entity_state(recs: DataFrame, *by: str) -> DataFrame:
     """Mergeable state of each entity (and each value of ``by``): survivor, record count, exact completeness
-    sum, source set (bounded by the number of feeds), activity maxima."""
+    sum, source set (bounded by the number of feeds), activity maxima. Entities go by their keys, and hashes are
+    shortened, since states are stored and shuffled."""
     fields = F.struct(*[F.col(src).alias(out) for out, src in marts.SURVIVOR_FIELDS])
-    return recs.groupBy(*by, "master_supplier_id").agg(
+    return packed(with_short_hashes(recs)).groupBy(*by, "dedupe_key").agg(
         F.min(F.struct(survivorship_key().alias("k"), fields.alias("v"))).alias("survivor"),
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("completeness_score").cast("decimal(20,4)")).cast("decimal(38,4)").alias("completeness_sum"),
@@ -201,7 +203,7 @@ def entity_state(recs: DataFrame, *by: str) -> DataFrame:
 
 def merge_entity_states(states: DataFrame) -> DataFrame:
     """Combine several states of the same entities (at most one per input)."""
-    return states.groupBy("master_supplier_id").agg(
+    return states.groupBy("dedupe_key").agg(
         F.min("survivor").alias("survivor"),
         F.sum("records").cast("long").alias("records"),
         F.sum("completeness_sum").cast("decimal(38,4)").alias("completeness_sum"),
@@ -214,7 +216,7 @@ def merge_entity_states(states: DataFrame) -> DataFrame:
 def master_from_state(state: DataFrame) -> DataFrame:
     """The 22-column golden record of each entity state."""
     return state.select(
-        "master_supplier_id",
+        keys.entity_id(F.col("dedupe_key")).alias("master_supplier_id"),
         *[F.col(f"survivor.v.{o}").alias(o) for o, _ in marts.SURVIVOR_FIELDS],
         F.col("records").alias("source_record_count"),
         F.size("sources").cast("long").alias("source_system_count"),
@@ -228,26 +230,20 @@ def upsert_master(inputs: Inputs, root: str, batches_per_job: int | None = 1) ->
     """Keep a stored master of golden records current, one monthly batch at a time.
 
     What each month says of its entities is stored apart, under <root>/months, so
-    that a month can be applied again. The master is merged from the stored state
-    of the version before and the new months, or from all months if one of them is
-    applied again. Returns the golden records of the last version; their batch_id is
-    the month in which the surviving record arrived.
+    that a month can be applied again; the master is what these months amount to.
+    Returns the golden records of the last version; their batch_id is the month in
+    which the surviving record arrived.
     """
     spark = inputs.spark
     log = CommitLog(spark, f"{root}/commits")
-    _, before = log.last()
+    state = MergedState(spark, root, lambda months: spark.read.parquet(f"{root}/months").where(F.col("month").cast("string").isin(months)).drop("month"),
+                        merge_entity_states)
     todo = list(pending(log, arrivals(list(inputs.feeds.values())), batches_per_job))
     if todo:
         new = inputs.filtered(in_months([m for _, months, _ in todo for m in months]))
         (entity_state(records(new.silver(utc_month(F.col("landed_at")))), "batch_id").withColumnRenamed("batch_id", "month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/months"))
-    for version, months, included in todo:
-        again = before.keys() & set(months)
-        state = spark.read.parquet(f"{root}/months") \
-            .where(F.col("month").cast("string").isin(list(included if again else months))).drop("month")
-        if version > 0 and not again:
-            state = state.unionByName(spark.read.parquet(place(f"{root}/state", version - 1)))
-        merge_entity_states(state).write.mode("overwrite").parquet(place(f"{root}/state", version))
+         .write.mode("overwrite").options(compression="zstd", partitionOverwriteMode="dynamic").partitionBy("month").parquet(f"{root}/months"))
+    for version, _, included in todo:
         log.commit(version, included)
-        before = included
-    return master_from_state(spark.read.parquet(place(f"{root}/state", log.last()[0])))
+        state.update(included)
+    return master_from_state(state.read(log.last()[1]))

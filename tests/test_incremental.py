@@ -91,6 +91,14 @@ def test_state_is_written_anew_only_when_changes_have_grown(spark, scratch):
     assert rows(got) == rows(orders) and written == [10, 20, 40, 80, 160, 320]
 
 
+def test_master_state_is_merged_only_when_changes_have_grown(inputs, scratch):
+    few = inputs.filtered((F.col("landed_at") >= "2023-01-01") & (F.col("landed_at") < "2023-09-01"))
+    got = incremental.upsert_master(few, scratch)
+    versions, merges = [incremental.CommitLog(few.spark, f"{scratch}/{log}").last()[0] + 1 for log in ("commits", "merged")]
+    assert rows(got.select(COLUMNS)) == rows(marts.supplier_master(catalog.records(few.silver("b"))).select(COLUMNS))
+    assert versions >= 5 and 0 < merges < versions
+
+
 def test_months_are_ranges_of_time(spark):
     times = ["2024-12-31 23:59:59", "2025-01-01 00:00:00", "2025-02-28 23:00:00", "2025-03-01 00:00:00", "2025-05-31 10:00:00", None]
     df = spark.createDataFrame([(t,) for t in times], "t string").select(F.to_timestamp("t").alias("landed_at"))
