@@ -10,6 +10,7 @@ from procura.functions.similarity import token_set_similarity
 from procura.operators import analytics, marts
 from procura.operators.components import contact_components, evidence_keys
 from procura.operators.fuzzy import fuzzy_name_pairs
+from procura.operators.resolve import resolve
 from procura.plans import catalog
 from procura.plans.incremental import append_history, batch_record_counts, upsert_current_state, upsert_master
 from procura.plans.inputs import load_inputs
@@ -198,3 +199,28 @@ def test_reports_are_sorted(spark, small_dir):
     assert names == sorted(names, key=lambda s: (s is not None, s or ""))
     members = [(r.dedupe_key, r.record_rank) for r in catalog.report_duplicate_members(spark, small_dir).collect()]
     assert members == sorted(members) and len(members) == 40
+
+
+def test_marts_of_ranked_records_equal_those_of_unranked_ones(spark, odd_dir, scratch):
+    # some records lack a currency, a state or values to add up; some come twice
+    recs = catalog._records(spark, odd_dir)
+    recs = recs.unionByName(recs.limit(20))
+    recs.write.parquet(f"{scratch}/records")
+    recs = spark.read.parquet(f"{scratch}/records")
+    ranked, unranked = (marts.entity_rollup(r) for r in (resolve(recs), recs))
+    assert ranked.columns == unranked.columns
+    got, want = (sorted(map(repr, r.collect())) for r in (ranked, unranked))
+    assert got == want and len(got) > 20
+
+
+def test_marts_of_ranked_records_do_not_sort_the_records_of_a_task(spark, small_dir, scratch, capsys):
+    resolve(catalog._records(spark, small_dir)).write.parquet(f"{scratch}/ranked")
+    marts.entity_rollup(spark.read.parquet(f"{scratch}/ranked")).explain()
+    scans = 0
+    plan = capsys.readouterr().out.splitlines()
+    for i, line in enumerate(plan):
+        if "FileScan" in line:
+            scans += 1
+            before_shuffle = plan[max(k for k in range(i) if "Exchange" in plan[k]):i]
+            assert not [x for x in before_shuffle if "Sort" in x or "ObjectHashAggregate" in x]
+    assert scans > 0
