Land raw files in refresh_from_raw_files without sorting each one whole

Symptom: Landing large raw files spills, more the larger a file is.
Evidence: A gzipped file is read by one task, which sorted all its rows by supplier so that they compress better. Eight files of 2.1 million orders each spilled 1651 MB to disk (4631 MB of memory) with 8 cores and a heap of 3 GB; the stored table was 371 MB, and 407 MB without the sort.
Fix: Feeds of raw files are landed in the order in which they arrive. Feeds of stored tables, whose tasks have a bounded number of rows, are sorted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3640 -> 2945 s, shuffle 6.05 -> 6.81 GB, spill 1.18 -> 0.00 GB, read 5.90 -> 6.99 GB, longest task 84 -> 72 s, peak JVM execution memory of a task 570 -> 210 MB; at 6 GB of input CPU 17858 -> 14235 s, shuffle 36.80 -> 39.25 GB, spill 39.80 -> 23.65 GB, read 35.60 -> 41.50 GB, longest task 189 -> 164 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 3542 -> 3169 s, shuffle 5.96 -> 6.52 GB, spill 0.10 -> 0.00 GB, read 5.77 -> 6.76 GB, longest task 85 -> 82 s, peak JVM execution memory of a task 570 -> 386 MB.

@@ -48,7 +48,10 @@ class Inputs:
     def by_supplier(self) -> "Inputs":
         """The same inputs with rows of equal supplier names next to each other in every partition.
 
-        What is stored or shuffled in this order compresses far better."""
+        What is stored or shuffled in this order compresses better. Feeds of raw files stay as they are: a compressed
+        file is read by one task, which would have to sort all of it, however large it is."""
+        if isinstance(self.feeds, LazyFeeds) and not self.feeds.in_bounded_tasks:
+            return self
         names = {s.source_name: s.column_mapping.get("supplier_name") for s in self.specs}
         return replace(self, feeds={k: v.sortWithinPartitions(F.col(f"`{names[k]}`")) if names.get(k) in v.columns else v
                                     for k, v in self.feeds.items()})
@@ -112,6 +115,11 @@ class LazyFeeds(Mapping):
         self._suppliers = suppliers
         self._ready: dict = {}
 
+    @property
+    def in_bounded_tasks(self) -> bool:
+        """Whether the rows of a task stay bounded as a feed grows."""
+        return self._suppliers is not None
+
     def __getitem__(self, name):
         if name not in self._ready:
             raw = self._raw[name]

@@ -68,6 +68,18 @@ def test_pipeline_runs_from_raw_files_and_reports_all_mapping_problems(spark, sc
         load_raw_inputs(spark, files | {"z": scratch}, sources(spark, ("z", "supplier_profile", "xml", 9, [])))
 
 
+def test_landing_a_raw_file_does_not_sort_all_of_it(spark, scratch, capsys):
+    # made-up rows: a missing name, and one row that comes twice
+    files = {"crm": write(f"{scratch}/crm", a_csv='name,Mail,tel\nBo,,\nAl,,1\n,,2\nBo,,\n')}
+    inputs = load_raw_inputs(spark, files, sources(spark).where("source_name = 'crm'"))
+    feed = inputs.by_supplier().feeds["crm"]
+    feed.explain()
+    assert "Sort" not in capsys.readouterr().out
+    Pipeline(inputs, LayerStore(spark, f"{scratch}/layers"), "b").land_bronze()
+    landed = spark.read.parquet(f"{scratch}/layers/bronze_crm").select("name", "tel").collect()
+    assert sorted(map(tuple, landed), key=str) == [("Al", "1"), ("Bo", None), ("Bo", None), (None, "2")]
+
+
 def test_extracts_can_be_read_back(spark, scratch):
     files = {"crm": write(f"{scratch}/crm", a_csv='name,Mail,tel\n"Acme, ""X""\nInc",,\n" Bo ",b@c.example,""\n')}
     inputs = load_raw_inputs(spark, files, sources(spark).where("source_name = 'crm'"))
